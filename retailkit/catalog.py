@@ -284,3 +284,148 @@ def order_status_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def out_of_order_updates(spark: SparkSession, folder: str) -> DataFrame:
     return audits.out_of_order_updates(T.valid_orders(spark, folder, keep=("received_at",)))
+
+
+# Batch jobs that write tables ----------------------------------------------------------------
+
+
+def initial_load_and_validate(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the initial-load files and write the raw and validated tables.
+
+    Tables go to a new run folder under the shared checkpoint folder; returns the row count
+    of each written table.
+    """
+    from retailkit.plans.layers import write_raw_and_valid
+    from retailkit.sources.landing import initial_files
+    from retailkit.sources.storage import new_run_folder
+
+    out = new_run_folder(spark, "initial_load")
+    return write_raw_and_valid(
+        spark, initial_files(T.customer_lines(spark, folder)),
+        initial_files(T.product_lines(spark, folder)), initial_files(T.order_docs(spark, folder)), out)
+
+
+def refresh_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild raw, validated and star tables from all landing files.
+
+    Returns the row count of each of the four star tables.
+    """
+    from retailkit.plans.layers import write_raw_and_valid, write_star
+    from retailkit.sources.storage import new_run_folder
+
+    out = new_run_folder(spark, "star_schema")
+    write_raw_and_valid(spark, T.customer_lines(spark, folder), T.product_lines(spark, folder),
+                        T.order_docs(spark, folder), out)
+    return write_star(spark, out)
+
+
+# Streaming jobs --------------------------------------------------------------------------------
+
+
+def ingest_new_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the three landing tables into raw tables, each landing file once.
+
+    Runs until all landed data is read, then returns the ingest log of accepted files.
+    """
+    from retailkit.sources.storage import new_run_folder
+    from retailkit.streaming import ingest
+
+    run = new_run_folder(spark, "ingest")
+    logs = []
+    for entity, table in ((ingest.CUSTOMERS, T.CUSTOMER_LANDING), (ingest.PRODUCTS, T.PRODUCT_LANDING),
+                          (ingest.ORDERS, T.ORDER_LANDING)):
+        out = f"{run}/{entity.name}"
+        ingest.start_ingest(spark, folder, table, entity, out).awaitTermination()
+        logs.append(ingest.ingest_log(spark, out))
+    present = [df for df in logs if df is not None]
+    out_df = present[0]
+    for df in present[1:]:
+        out_df = out_df.unionByName(df)
+    return out_df.select(*ingest.LOG_COLUMNS)
+
+
+def _run_merge(spark: SparkSession, folder: str, spec, landing_table: str) -> DataFrame:
+    from retailkit.sources.storage import new_run_folder
+    from retailkit.streaming import merge
+
+    run = new_run_folder(spark, spec.name)
+    merge.start_merge(spark, spec, folder, landing_table, run).awaitTermination()
+    return merge.current_target(spark, spec, run)
+
+
+def merge_customers_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """valid_customers after streaming every arriving customer file into it."""
+    from retailkit.streaming.merge import CUSTOMER_MERGE
+
+    return _run_merge(spark, folder, CUSTOMER_MERGE, T.CUSTOMER_LANDING)
+
+
+def merge_products_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """valid_products after streaming every arriving product file into it."""
+    from retailkit.streaming.merge import PRODUCT_MERGE
+
+    return _run_merge(spark, folder, PRODUCT_MERGE, T.PRODUCT_LANDING)
+
+
+def merge_orders_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """orders_clean after streaming every order file into it."""
+    from retailkit.streaming.merge import ORDER_MERGE
+
+    return _run_merge(spark, folder, ORDER_MERGE, T.ORDER_LANDING)
+
+
+def _run_live(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    from dataclasses import replace
+
+    from retailkit.sources import storage
+    from retailkit.streaming import live, merge
+
+    spec = replace(merge.ORDER_MERGE, hooks=(live.refresh_live_tables,))
+    run = storage.new_run_folder(spark, table)
+    merge.start_merge(spark, spec, folder, T.ORDER_LANDING, run).awaitTermination()
+    return storage.read_latest(spark, f"{run}/{table}")
+
+
+def live_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Order fact rebuilt from orders_clean after each merged batch; the latest version."""
+    from retailkit.streaming.live import LIVE_FACT
+
+    return _run_live(spark, folder, LIVE_FACT)
+
+
+def live_kpi_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline KPIs over orders_clean, refreshed after each merged batch; the latest."""
+    from retailkit.streaming.live import LIVE_KPIS
+
+    return _run_live(spark, folder, LIVE_KPIS)
+
+
+def streaming_orders_by_arrival_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Running per-arrival-day order counts and amounts, kept as order files stream in."""
+    from retailkit.sources.storage import new_run_folder
+    from retailkit.streaming import live
+
+    run = new_run_folder(spark, "arrivals")
+    live.start_arrival_counts(spark, folder, T.ORDER_LANDING, run).awaitTermination()
+    return live.arrival_counts(spark, run)
+
+
+def pending_customer_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer rows landed after the initial load, not yet merged."""
+    from retailkit.streaming.pending import pending_customer_changes as pending
+
+    return pending(T.customer_lines(spark, folder))
+
+
+def pending_product_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Product rows landed after the initial load, not yet merged."""
+    from retailkit.streaming.pending import pending_product_changes as pending
+
+    return pending(T.product_lines(spark, folder))
+
+
+def pending_order_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Order documents landed after the initial load, not yet merged."""
+    from retailkit.streaming.pending import pending_order_changes as pending
+
+    return pending(T.order_docs(spark, folder))
