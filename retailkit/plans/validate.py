@@ -29,14 +29,17 @@ VALID_ORDER_COLUMNS = [
 ]
 ORDERS_CLEAN_COLUMNS = [c for c in VALID_ORDER_COLUMNS if c not in ("city", "load_ts")]
 
-# Newest customer record first: latest created_at (NULL counts as latest), then the later
-# file, then the smallest line text.
-CUSTOMER_RECENCY = [
-    F.col("created_at").desc_nulls_first(),
-    F.col("received_at").desc(),
-    F.col("file_name").desc(),
-    F.col("line").asc(),
-]
+
+
+def customer_recency() -> list[Column]:
+    """Newest customer record first: latest created_at (NULL counts as latest), then the
+    later file, then the smallest line text."""
+    return [
+        F.col("created_at").desc_nulls_first(),
+        F.col("received_at").desc(),
+        F.col("file_name").desc(),
+        F.col("line").asc(),
+    ]
 
 
 def load_time(at: datetime | None = None) -> Column:
@@ -80,7 +83,7 @@ def build_valid_customers(raw: DataFrame, at: datetime | None = None) -> DataFra
 
     ``raw`` is the loaded raw table with its ``line`` column.
     """
-    latest = latest_per_key(clean_customers(raw, at), ["customer_id"], CUSTOMER_RECENCY)
+    latest = latest_per_key(clean_customers(raw, at), ["customer_id"], customer_recency())
     return latest.select(*VALID_CUSTOMER_COLUMNS)
 
 

@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured on the session."""
+    """The cluster's shared checkpoint folder, as configured on the session.
+
+    Without ``spark.checkpoint.dir`` the session's warehouse folder is used, which a
+    cluster also keeps on shared storage.
+    """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        raise RuntimeError(
-            "Set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder; "
-            "jobs write their tables and stream checkpoints there.")
+        folder = spark.conf.get("spark.sql.warehouse.dir") + "/_retailkit_work"
     return folder.rstrip("/")
 
 

@@ -22,7 +22,7 @@ from retailkit import settings as S
 from retailkit.operators.upsert import ordered_upsert
 from retailkit.plans import validate
 from retailkit.plans.validate import (
-    CUSTOMER_RECENCY,
+    customer_recency,
     ORDERS_CLEAN_COLUMNS,
     VALID_CUSTOMER_COLUMNS,
     VALID_PRODUCT_COLUMNS,
@@ -51,7 +51,7 @@ class MergeSpec:
     key: str
     columns: list[str]
     update_columns: list[str]
-    reduce_order: list[Column]
+    reduce_order: Callable[[], list[Column]]
     changes: Callable[[DataFrame], DataFrame]
     arrivals_only: bool
     hooks: Sequence[BatchHook] = field(default_factory=tuple)
@@ -78,13 +78,25 @@ def order_changes(docs: DataFrame) -> DataFrame:
     return validate.clean_order_changes(elements, keep=("file_name", "received_at", "position"))
 
 
+def product_tie_break() -> list[Column]:
+    """Several distinct rows of one id in one file: any may win; pick one deterministically."""
+    return [F.col(c).asc_nulls_first() for c in (
+        "product_name", "category", "price", "currency", "stock_quantity", "availability_status")]
+
+
+def order_recency() -> list[Column]:
+    """Latest updated_at (NULL first) inside a file; equal stamps fall back to the content."""
+    return [F.col("updated_at").desc_nulls_first(), F.col("status").asc_nulls_first(),
+            F.col("order_amount").desc_nulls_first(), F.col("position").desc()]
+
+
 CUSTOMER_MERGE = MergeSpec(
     name="valid_customers",
     landing_schema=CSV_LANDING_SCHEMA,
     key="customer_id",
     columns=VALID_CUSTOMER_COLUMNS,
     update_columns=["name", "email", "phone", "gender", "age", "country", "created_at", "load_ts"],
-    reduce_order=CUSTOMER_RECENCY,
+    reduce_order=customer_recency,
     changes=customer_changes,
     arrivals_only=True,
 )
@@ -95,9 +107,7 @@ PRODUCT_MERGE = MergeSpec(
     key="product_id",
     columns=VALID_PRODUCT_COLUMNS,
     update_columns=["product_name", "category", "price", "stock_quantity", "availability_status"],
-    # Several distinct rows of one id in one file: any may win; pick one deterministically.
-    reduce_order=[F.col(c).asc_nulls_first() for c in (
-        "product_name", "category", "price", "currency", "stock_quantity", "availability_status")],
+    reduce_order=product_tie_break,
     changes=product_changes,
     arrivals_only=True,
 )
@@ -108,9 +118,7 @@ ORDER_MERGE = MergeSpec(
     key="order_id",
     columns=ORDERS_CLEAN_COLUMNS,
     update_columns=["order_amount", "currency", "status", "updated_at"],
-    # Latest updated_at (NULL first) inside a file; equal stamps fall back to the content.
-    reduce_order=[F.col("updated_at").desc_nulls_first(), F.col("status").asc_nulls_first(),
-                  F.col("order_amount").desc_nulls_first(), F.col("position").desc()],
+    reduce_order=order_recency,
     changes=order_changes,
     arrivals_only=False,
 )
@@ -144,7 +152,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, spec: Merg
             return
         previous = storage.latest_version(spark, target_table, below=batch_id + 1)
         target = storage.read_version(spark, target_table, previous)
-        merged = ordered_upsert(target, changes, spec.key, spec.update_columns, spec.reduce_order)
+        merged = ordered_upsert(target, changes, spec.key, spec.update_columns, spec.reduce_order())
         storage.write_version(merged.select(*spec.columns), target_table, batch_id + 1)
         for hook in spec.hooks:
             hook(spark, storage.read_version(spark, target_table, batch_id + 1), batch_id + 1, folder)
