@@ -2,8 +2,9 @@
 
 Jobs write under the folder the session names in ``spark.checkpoint.dir`` (never a
 machine-local temporary folder). A streaming job writes one snapshot per micro-batch into
-``<table>/v=<n>``, overwriting only its own version, so a replayed batch rewrites the same
-files instead of adding to them; readers take the newest complete version.
+``<table>/v=<n>``. A version is complete once its ``_SUCCESS`` marker exists and is never
+rewritten: a replayed batch (same input, by the stream's checkpoint) finds it complete and
+skips it, and an interrupted write is redone in place. Readers take complete versions only.
 """
 
 from __future__ import annotations
@@ -56,15 +57,29 @@ def committed_versions(spark: SparkSession, table: str) -> list[int]:
     return sorted(out)
 
 
+def is_complete(spark: SparkSession, table: str, version: int) -> bool:
+    """The version's write finished."""
+    fs, p = _hadoop_path(spark, f"{version_path(table, version)}/_SUCCESS")
+    return bool(fs.exists(p))
+
+
 def version_path(table: str, version: int) -> str:
     return f"{table}/v={version}"
 
 
 def write_version(df: DataFrame, table: str, version: int) -> None:
-    """Write (or rewrite, on replay) one version of a snapshot table."""
+    """Write one version of a snapshot table, replacing any unfinished attempt."""
     df.write.mode("overwrite").parquet(version_path(table, version))
 
 
+def ensure_version(spark: SparkSession, df: DataFrame, table: str, version: int) -> bool:
+    """Write the version unless it is already complete; returns whether it wrote."""
+    if is_complete(spark, table, version):
+        return False
+    write_version(df, table, version)
+    return True
+
+
 def latest_version(spark: SparkSession, table: str, below: int | None = None) -> int | None:
     """The newest complete version, optionally only among versions below ``below``."""
     versions = [v for v in committed_versions(spark, table) if below is None or v < below]

@@ -40,9 +40,14 @@ ORDERS = Entity("orders", JSON_LANDING_SCHEMA, parse_order_documents, ORDER_DOCU
 
 def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, entity: Entity,
                  folder: str) -> None:
-    """Load one micro-batch of landing rows; safe to run again for the same batch id."""
+    """Load one micro-batch of landing rows; a replay of a finished batch changes nothing.
+
+    The log version is written last and marks the batch as done.
+    """
     raw_table, log_table, rejected_table = (
         f"{folder}/raw", f"{folder}/log", f"{folder}/rejected")
+    if storage.is_complete(spark, log_table, batch_id):
+        return
     parsed = entity.parse(batch).persist()
     try:
         files = parsed.groupBy("file_name").agg(

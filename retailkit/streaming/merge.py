@@ -143,21 +143,23 @@ def initial_target(spark: SparkSession, spec: MergeSpec, landing: DataFrame | No
 
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, spec: MergeSpec,
                 folder: str) -> None:
-    """Upsert one micro-batch into the target; safe to run again for the same batch id."""
+    """Upsert one micro-batch into the target; a replay of a finished batch changes nothing."""
     target_table = f"{folder}/{spec.name}"
-    rows = arrival_files(batch) if spec.arrivals_only else batch
-    changes = spec.changes(rows).persist()
-    try:
-        if changes.isEmpty():
-            return
-        previous = storage.latest_version(spark, target_table, below=batch_id + 1)
-        target = storage.read_version(spark, target_table, previous)
-        merged = ordered_upsert(target, changes, spec.key, spec.update_columns, spec.reduce_order())
-        storage.write_version(merged.select(*spec.columns), target_table, batch_id + 1)
-        for hook in spec.hooks:
-            hook(spark, storage.read_version(spark, target_table, batch_id + 1), batch_id + 1, folder)
-    finally:
-        changes.unpersist()
+    version = batch_id + 1
+    if not storage.is_complete(spark, target_table, version):
+        rows = arrival_files(batch) if spec.arrivals_only else batch
+        changes = spec.changes(rows).persist()
+        try:
+            if changes.isEmpty():
+                return
+            previous = storage.latest_version(spark, target_table, below=version)
+            target = storage.read_version(spark, target_table, previous)
+            merged = ordered_upsert(target, changes, spec.key, spec.update_columns, spec.reduce_order())
+            storage.write_version(merged.select(*spec.columns), target_table, version)
+        finally:
+            changes.unpersist()
+    for hook in spec.hooks:
+        hook(spark, storage.read_version(spark, target_table, version), version, folder)
 
 
 def prepare_target(spark: SparkSession, spec: MergeSpec, folder: str,
