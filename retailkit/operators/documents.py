@@ -37,6 +37,19 @@ def text(v: Column, key: str) -> Column:
     return F.try_variant_get(v, _path(key), "string")
 
 
+def raw_text(v: Column, key: str) -> Column:
+    """Text of a key as the document writes it: strings as they are, numbers in JSON form.
+
+    Integers keep their digits. A number written with a fraction (``47741.0``) is held as a
+    decimal whose text drops trailing zeros, so ``.0`` is put back when no fraction or
+    exponent is left. NULL when the key is missing or JSON null.
+    """
+    sub = F.variant_get(v, _path(key), "variant")
+    plain = F.try_variant_get(sub, "$", "string")
+    lost_fraction = F.schema_of_variant(sub).startswith("DECIMAL") & ~plain.rlike("[.eE]")
+    return F.when(lost_fraction, F.concat(plain, F.lit(".0"))).otherwise(plain)
+
+
 def number(v: Column, key: str) -> Column:
     """A number, or numeric text, as double; NULL if missing, null or not numeric."""
     return F.try_variant_get(v, _path(key), "double")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from retailkit import settings as S
 from retailkit.functions.text import title_case
 from retailkit.functions.timestamps import iso_date, iso_timestamp, ntz_micros
-from retailkit.operators.documents import has_key, is_json_null, number, text
+from retailkit.operators.documents import has_key, is_json_null, number, raw_text, text
 from retailkit.plans.validate import age_label
 
 
@@ -38,10 +38,10 @@ def flatten_order_documents(elements: DataFrame) -> DataFrame:
     v = F.col("element")
     return elements.select(
         "file_name", "received_at", F.col("position").cast("int").alias("position"),
-        *[text(v, k).alias(k) for k in (
+        *[raw_text(v, k).alias(k) for k in (
             "order_id", "customer_id", "product_id", "order_amount", "currency", "status",
             "order_timestamp")],
-        text(v, "shipping_address.city").alias("city"),
+        raw_text(v, "shipping_address.city").alias("city"),
     )
 
 
