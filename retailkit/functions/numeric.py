@@ -28,7 +28,7 @@ def exact_sum(c: Column | str) -> Column:
 def exact_avg(c: Column | str) -> Column:
     """Mean of doubles from an order-independent sum; NULL over no values."""
     c = _col(c)
-    return (F.sum(c.cast(MONEY_SUM_TYPE)) / F.count(c)).cast("double")
+    return F.sum(c.cast(MONEY_SUM_TYPE)).cast("double") / F.count(c)
 
 
 def percent(part: Column, whole: Column) -> Column:

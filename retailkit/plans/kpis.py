@@ -20,6 +20,19 @@ def completed(fact: DataFrame, status: str = S.COMPLETED) -> DataFrame:
     return fact.where(F.col("status") == F.lit(status))
 
 
+def completed_totals(fact: DataFrame, key: str) -> DataFrame:
+    """Per non-NULL key: completed rows ``n`` and their exact ``amount`` (decimal).
+
+    Joins with a dimension run on these totals, so a key owning a large share of the
+    orders reaches the join as one row; the partial aggregate runs before any shuffle.
+    """
+    return (
+        completed(fact).where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("order_amount").cast(S.MONEY_SUM_TYPE)).alias("amount"))
+    )
+
+
 def total_revenue(fact: DataFrame) -> DataFrame:
     """One row: sum of completed amounts, currencies mixed as stored; NULL if none."""
     return completed(fact).agg(exact_sum("order_amount").alias("total_revenue"))
@@ -41,11 +54,11 @@ def top_products(fact: DataFrame, products: DataFrame, k: int = 10) -> DataFrame
     several product rows counts once per row. Grouping is by name, so ids sharing a name
     merge.
     """
-    joined = completed(fact).select("product_id", "order_amount").join(
+    joined = completed_totals(fact, "product_id").join(
         products.select("product_id", "product_name"), "product_id")
     by_name = joined.groupBy("product_name").agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        exact_sum("order_amount").alias("revenue"),
+        F.sum("n").alias("total_orders"),
+        F.sum("amount").cast("double").alias("revenue"),
     )
     return top_k(by_name, [F.col("revenue").desc_nulls_last(), F.col("product_name").asc_nulls_first()], k)
 
@@ -77,10 +90,10 @@ def cart_abandonment_rate(fact: DataFrame) -> DataFrame:
 
 def revenue_by_country(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Completed revenue per customer country, highest first; unknown customers drop out."""
-    joined = completed(fact).select("customer_id", "order_amount").join(
+    joined = completed_totals(fact, "customer_id").join(
         customers.select("customer_id", "country"), "customer_id")
     return (
-        joined.groupBy("country").agg(exact_sum("order_amount").alias("revenue"))
+        joined.groupBy("country").agg(F.sum("amount").cast("double").alias("revenue"))
         .orderBy(F.col("revenue").desc_nulls_last(), F.col("country").asc_nulls_first())
     )
 

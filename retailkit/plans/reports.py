@@ -13,7 +13,7 @@ from retailkit import settings as S
 from retailkit.functions.numeric import exact_avg, exact_sum, percent
 from retailkit.functions.timestamps import days_between
 from retailkit.operators.aggregates import top_k, top_k_per_group
-from retailkit.plans.kpis import completed
+from retailkit.plans.kpis import completed, completed_totals
 
 _MONEY = S.MONEY_SUM_TYPE
 
@@ -82,10 +82,10 @@ def running_daily_revenue(fact: DataFrame) -> DataFrame:
 
 def revenue_by_category(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Completed orders and revenue per product category (repeated product ids multiply)."""
-    joined = completed(fact).select("product_id", "order_amount").join(
+    joined = completed_totals(fact, "product_id").join(
         products.select("product_id", "category"), "product_id")
     return joined.groupBy("category").agg(
-        _count().alias("orders"), exact_sum("order_amount").alias("revenue"))
+        F.sum("n").alias("orders"), F.sum("amount").cast("double").alias("revenue"))
 
 
 def revenue_by_city(valid_orders: DataFrame) -> DataFrame:
@@ -119,10 +119,10 @@ def top_customers_by_spend(fact: DataFrame, k: int = 10) -> DataFrame:
 
 def top_products_per_category(fact: DataFrame, products: DataFrame, k: int = 3) -> DataFrame:
     """The k product names with the highest completed revenue in each category."""
-    joined = completed(fact).select("product_id", "order_amount").join(
+    joined = completed_totals(fact, "product_id").join(
         products.select("product_id", "category", "product_name"), "product_id")
     revenue = joined.groupBy("category", "product_name").agg(
-        exact_sum("order_amount").alias("revenue"))
+        F.sum("amount").cast("double").alias("revenue"))
     ranked = top_k_per_group(
         revenue, ["category"],
         [F.col("revenue").desc_nulls_last(), F.col("product_name").asc_nulls_first()], k)
@@ -163,22 +163,30 @@ def product_sales_summary(fact: DataFrame) -> DataFrame:
 
 
 def _completed_with_customers(fact: DataFrame, customers: DataFrame, *cols: str) -> DataFrame:
+    """Completed fact rows joined to customer attributes (NULL or unknown ids drop out)."""
     return completed(fact).select("customer_id", "order_amount").join(
         customers.select("customer_id", *cols), "customer_id")
 
 
+def _customer_totals(fact: DataFrame, customers: DataFrame, *cols: str) -> DataFrame:
+    """Per known customer: completed rows ``n``, exact ``amount`` and attributes."""
+    return completed_totals(fact, "customer_id").join(
+        customers.select("customer_id", *cols), "customer_id")
+
+
 def average_order_value_by_country(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Completed orders and their mean amount per customer country."""
-    joined = _completed_with_customers(fact, customers, "country")
+    joined = _customer_totals(fact, customers, "country")
     return joined.groupBy("country").agg(
-        _count().alias("orders"), exact_avg("order_amount").alias("avg_order_value"))
+        F.sum("n").alias("orders"),
+        (F.sum("amount").cast("double") / F.sum("n")).alias("avg_order_value"))
 
 
 def revenue_by_gender(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Completed orders and revenue per cleaned customer gender."""
-    joined = _completed_with_customers(fact, customers, "gender")
+    joined = _customer_totals(fact, customers, "gender")
     return joined.groupBy("gender").agg(
-        _count().alias("orders"), exact_sum("order_amount").alias("revenue"))
+        F.sum("n").alias("orders"), F.sum("amount").cast("double").alias("revenue"))
 
 
 def age_band(age: Column, bands: list[tuple[str, int, int | None]] = S.AGE_BANDS) -> Column:
@@ -192,11 +200,11 @@ def age_band(age: Column, bands: list[tuple[str, int, int | None]] = S.AGE_BANDS
 
 def revenue_by_age_band(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Completed revenue, orders and distinct customers per customer age band."""
-    joined = _completed_with_customers(fact, customers, "age")
+    joined = _customer_totals(fact, customers, "age")
     return joined.groupBy(age_band(F.col("age")).alias("age_band")).agg(
-        F.countDistinct("customer_id").alias("customers"),
-        _count().alias("orders"),
-        exact_sum("order_amount").alias("revenue"),
+        _count().alias("customers"),
+        F.sum("n").alias("orders"),
+        F.sum("amount").cast("double").alias("revenue"),
     )
 
 

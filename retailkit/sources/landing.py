@@ -18,9 +18,23 @@ CSV_LANDING_SCHEMA = "file_name string, received_at timestamp, line string"
 JSON_LANDING_SCHEMA = "file_name string, received_at timestamp, body string"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when the input has fewer partitions than cores.
+
+    A landing table stored as a few large Parquet files with one row group each is read by
+    one task per file, which would parse every line and document of the file alone. Rows are
+    then dealt round-robin, which no file or repeated row can skew. Input already split
+    into enough partitions (many files, as at scale) is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
     """Batch read of a landing table stored as Parquet (a file or a folder of files)."""
-    return spark.read.parquet(path)
+    return spread(spark.read.parquet(path))
 
 
 def landing_stream(spark: SparkSession, folder: str, pattern: str, schema: str,

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from retailkit.sources import storage
 from retailkit.sources.csv_files import CUSTOMER_COLUMNS, PRODUCT_COLUMNS, parse_customer_lines, parse_product_lines
 from retailkit.sources.json_docs import ORDER_DOCUMENT_COLUMNS, parse_order_documents
-from retailkit.sources.landing import CSV_LANDING_SCHEMA, JSON_LANDING_SCHEMA, landing_stream
+from retailkit.sources.landing import CSV_LANDING_SCHEMA, JSON_LANDING_SCHEMA, landing_stream, spread
 
 LOG_COLUMNS = ["entity", "file_name", "received_at", "record_count"]
 
@@ -48,7 +48,7 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, entity: E
         f"{folder}/raw", f"{folder}/log", f"{folder}/rejected")
     if storage.is_complete(spark, log_table, batch_id):
         return
-    parsed = entity.parse(batch).persist()
+    parsed = entity.parse(spread(batch)).persist()
     try:
         files = parsed.groupBy("file_name").agg(
             F.min("received_at").alias("received_at"),

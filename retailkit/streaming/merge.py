@@ -37,6 +37,7 @@ from retailkit.sources.landing import (
     arrival_files,
     initial_files,
     landing_stream,
+    spread,
 )
 
 BatchHook = Callable[[SparkSession, DataFrame, int, str], None]
@@ -147,7 +148,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, spec: Merg
     target_table = f"{folder}/{spec.name}"
     version = batch_id + 1
     if not storage.is_complete(spark, target_table, version):
-        rows = arrival_files(batch) if spec.arrivals_only else batch
+        rows = spread(arrival_files(batch) if spec.arrivals_only else batch)
         changes = spec.changes(rows).persist()
         try:
             if changes.isEmpty():
