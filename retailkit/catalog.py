@@ -429,3 +429,21 @@ def pending_order_changes(spark: SparkSession, folder: str) -> DataFrame:
     from retailkit.streaming.pending import pending_order_changes as pending
 
     return pending(T.order_docs(spark, folder))
+
+
+# Model -----------------------------------------------------------------------------------------
+
+
+def order_cancellation_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the cancellation model on orders in a final state; return a prediction per order.
+
+    Columns: order_id, cancelled, cancel_probability, predicted_cancelled, holdout.
+    """
+    from retailkit.plans import model
+
+    latest = audits.latest_order_state(
+        T.valid_orders(spark, folder, keep=("file_name", "received_at", "position")),
+        columns=("customer_id", "order_amount", "payment_method", "city", "status", "updated_at"))
+    rows = model.training_rows(latest, T.dim_customers(spark, folder)).persist()
+    fitted = model.fit(rows)
+    return model.predictions(fitted, rows)

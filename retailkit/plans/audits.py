@@ -219,7 +219,13 @@ def negative_delivery_spans(fact: DataFrame) -> DataFrame:
         F.datediff("delivery_date", F.to_date("order_timestamp")).alias("days"))
 
 
-def latest_order_state(valid_orders: DataFrame) -> DataFrame:
+LATEST_STATE_COLUMNS = (
+    "customer_id", "product_id", "order_amount", "currency", "status", "order_timestamp",
+    "delivery_date", "updated_at",
+)
+
+
+def latest_order_state(valid_orders: DataFrame, columns: tuple[str, ...] = LATEST_STATE_COLUMNS) -> DataFrame:
     """Newest cleaned version per order id, and how many versions there were.
 
     Newest: latest updated_at (NULL counts as latest), then the later file. One
@@ -229,9 +235,7 @@ def latest_order_state(valid_orders: DataFrame) -> DataFrame:
     recency = F.struct(
         F.col("updated_at").isNull(), F.col("updated_at"), F.col("received_at"),
         F.col("file_name"), F.col("position"), F.col("status"), F.col("order_amount"))
-    state = F.struct(*[F.col(c) for c in (
-        "customer_id", "product_id", "order_amount", "currency", "status",
-        "order_timestamp", "delivery_date", "updated_at")])
+    state = F.struct(*[F.col(c) for c in columns])
     return rows.groupBy("order_id").agg(
         F.max_by(state, recency).alias("s"), _count().alias("versions")
     ).select("order_id", "s.*", "versions")
