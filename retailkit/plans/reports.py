@@ -327,8 +327,12 @@ def out_of_stock_with_demand(fact: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def inactive_customers(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    """Customers of the dimension without any completed order."""
-    buyers = completed(fact).select("customer_id").where(F.col("customer_id").isNotNull())
+    """Customers of the dimension without any completed order.
+
+    Buyer ids are made distinct (combined map-side) before the anti-join, so a customer
+    with very many orders sends one row per task.
+    """
+    buyers = completed(fact).select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
     return customers.where(F.col("customer_id").isNotNull()) \
         .join(buyers, "customer_id", "left_anti") \
         .select("customer_id", "name", "country", "created_at")
@@ -336,7 +340,7 @@ def inactive_customers(fact: DataFrame, customers: DataFrame) -> DataFrame:
 
 def unsold_products(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Catalog product ids never seen in a fact row, with their number of catalog rows."""
-    sold = fact.select("product_id").where(F.col("product_id").isNotNull())
+    sold = fact.select("product_id").where(F.col("product_id").isNotNull()).distinct()
     return products.where(F.col("product_id").isNotNull()) \
         .groupBy("product_id").agg(_count().alias("rows")) \
         .join(sold, "product_id", "left_anti")

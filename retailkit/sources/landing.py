@@ -18,18 +18,41 @@ CSV_LANDING_SCHEMA = "file_name string, received_at timestamp, line string"
 JSON_LANDING_SCHEMA = "file_name string, received_at timestamp, body string"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster when the input has fewer partitions than cores.
+# Compressed input bytes one parsing task should take at least before rows are spread.
+SPREAD_BYTES_PER_TASK = 2 * 1024 * 1024
+
+
+def input_bytes(df: DataFrame) -> int | None:
+    """Total size of the files a DataFrame reads; None when they are not known
+    (a stream micro-batch does not list its files)."""
+    names = df.inputFiles()
+    if not names:
+        return None
+    sc = df.sparkSession.sparkContext
+    conf = sc._jsc.hadoopConfiguration()
+    total = 0
+    for name in names:
+        path = sc._jvm.org.apache.hadoop.fs.Path(name)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
+
+
+def spread(df: DataFrame, bytes_per_task: int = SPREAD_BYTES_PER_TASK) -> DataFrame:
+    """Spread rows over more tasks when a few large files would be parsed by a few tasks.
 
     A landing table stored as a few large Parquet files with one row group each is read by
     one task per file, which would parse every line and document of the file alone. Rows are
-    then dealt round-robin, which no file or repeated row can skew. Input already split
-    into enough partitions (many files, as at scale) is left as it is.
+    then dealt round-robin (no file or repeated row can skew that) into one task per
+    ``bytes_per_task`` of input, at most one per core. Input already split into enough
+    partitions (many files, as at scale) is left as it is.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    partitions = df.rdd.getNumPartitions()
+    if partitions >= cores:
+        return df
+    size = input_bytes(df)
+    wanted = cores if size is None else min(cores, size // bytes_per_task)
+    return df.repartition(wanted) if wanted > partitions else df
 
 
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
