@@ -1,7 +1,14 @@
 """Column functions: each takes and returns a Spark Column built from built-in expressions."""
 
 from retailkit.functions.numeric import clamp_non_negative, convert_currency, exact_sum, exact_avg, percent
-from retailkit.functions.text import ascii_trim, default_if_blank, normalize_text, title_case
+from retailkit.functions.text import (
+    ascii_trim,
+    default_if_blank,
+    default_if_null,
+    normalize_text,
+    sentinel_to_null,
+    title_case,
+)
 from retailkit.functions.timestamps import (
     days_between,
     iso_date,
@@ -16,6 +23,7 @@ __all__ = [
     "convert_currency",
     "days_between",
     "default_if_blank",
+    "default_if_null",
     "exact_avg",
     "exact_sum",
     "iso_date",
@@ -23,6 +31,7 @@ __all__ = [
     "normalize_text",
     "ntz_micros",
     "percent",
+    "sentinel_to_null",
     "title_case",
     "utc_date",
 ]

@@ -30,6 +30,16 @@ def normalize_text(c: Column | str, case: str | None = None) -> Column:
     raise ValueError(f"case must be 'upper', 'lower' or None, not {case!r}")
 
 
+def default_if_null(c: Column, default: str) -> Column:
+    """Replace NULL only; an empty or blank string stays as it is."""
+    return F.coalesce(c, F.lit(default))
+
+
+def sentinel_to_null(c: Column, sentinel: str) -> Column:
+    """NULL where the text is exactly ``sentinel`` (untrimmed, case-sensitive); the row stays."""
+    return F.when(c != F.lit(sentinel), c)
+
+
 def default_if_blank(c: Column, default: str) -> Column:
     """Replace NULL or an empty string with a default; a blank string is empty once trimmed."""
     return F.coalesce(F.nullif(c, F.lit("")), F.lit(default))

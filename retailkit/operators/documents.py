@@ -27,6 +27,14 @@ def has_key(v: Column, key: str) -> Column:
     return F.variant_get(v, _path(key), "variant").isNotNull()
 
 
+def require_json_keys(df: DataFrame, v: Column, keys: list[str]) -> DataFrame:
+    """Rows whose variant has every key (a key holding JSON null counts as present)."""
+    cond = None
+    for key in keys:
+        cond = has_key(v, key) if cond is None else cond & has_key(v, key)
+    return df if cond is None else df.where(cond)
+
+
 def is_json_null(v: Column, key: str) -> Column:
     """The key is present and holds JSON null."""
     return F.coalesce(F.is_variant_null(F.variant_get(v, _path(key), "variant")), F.lit(False))

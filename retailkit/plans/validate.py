@@ -9,9 +9,22 @@ from pyspark.sql import functions as F
 
 from retailkit import settings as S
 from retailkit.functions.numeric import clamp_non_negative, convert_currency
-from retailkit.functions.text import default_if_blank, normalize_text, title_case
+from retailkit.functions.text import (
+    default_if_blank,
+    default_if_null,
+    normalize_text,
+    sentinel_to_null,
+    title_case,
+)
 from retailkit.functions.timestamps import iso_date, iso_timestamp
-from retailkit.operators.documents import flatten_documents, has_key, number, subdocument, text
+from retailkit.operators.documents import (
+    flatten_documents,
+    has_key,
+    number,
+    require_json_keys,
+    subdocument,
+    text,
+)
 from retailkit.operators.latest import latest_per_key
 
 VALID_CUSTOMER_COLUMNS = [
@@ -93,11 +106,11 @@ def clean_products(raw: DataFrame) -> DataFrame:
     return raw.select(
         "product_id",
         title_case("product_name").alias("product_name"),
-        F.coalesce(F.col("category"), F.lit(S.UNKNOWN)).alias("category"),
+        default_if_null(F.col("category"), S.UNKNOWN).alias("category"),
         clamp_non_negative(F.col("price")).cast("double").alias("price"),
         "currency",
         clamp_non_negative(F.col("stock_quantity")).cast("int").alias("stock_quantity"),
-        F.coalesce(F.col("availability_status"), F.lit(S.UNKNOWN)).alias("availability_status"),
+        default_if_null(F.col("availability_status"), S.UNKNOWN).alias("availability_status"),
         *extra,
     )
 
@@ -114,23 +127,22 @@ def order_elements(raw_orders: DataFrame) -> DataFrame:
 
 
 def _status_text(v: Column, key: str) -> Column:
-    return F.coalesce(normalize_text(text(v, key), "upper"), F.lit(S.UNKNOWN))
+    return default_if_null(normalize_text(text(v, key), "upper"), S.UNKNOWN)
 
 
 def clean_order_elements(elements: DataFrame, at: datetime | None = None,
                          keep: tuple[str, ...] = ()) -> DataFrame:
     """Batch cleaning of order elements that have an order_id key (JSON null included)."""
     v = F.col("element")
-    customer = text(v, "customer_id")
-    return elements.where(has_key(v, "order_id")).select(
+    return require_json_keys(elements, v, ["order_id"]).select(
         text(v, "order_id").alias("order_id"),
-        F.when(customer != F.lit(S.INVALID_CUSTOMER), customer).alias("customer_id"),
+        sentinel_to_null(text(v, "customer_id"), S.INVALID_CUSTOMER).alias("customer_id"),
         text(v, "product_id").alias("product_id"),
         clamp_non_negative(number(v, "order_amount")).cast("double").alias("order_amount"),
         text(v, "currency").alias("currency"),
         _status_text(v, "payment_method").alias("payment_method"),
         subdocument(v, "shipping_address").alias("shipping_address"),
-        F.coalesce(text(v, "shipping_address.city"), F.lit(S.UNKNOWN)).alias("city"),
+        default_if_null(text(v, "shipping_address.city"), S.UNKNOWN).alias("city"),
         iso_timestamp(text(v, "order_timestamp")).alias("order_timestamp"),
         iso_date(text(v, "delivery_date")).alias("delivery_date"),
         iso_timestamp(text(v, "created_at")).alias("created_at"),
@@ -161,11 +173,10 @@ def clean_order_changes(elements: DataFrame, rates: dict[str, float] | None = No
     """
     rates = S.CONVERSION_RATES if rates is None else rates
     v = F.col("element")
-    customer = text(v, "customer_id")
     amount = number(v, "order_amount")
-    return elements.where(has_key(v, "order_id") & has_key(v, "product_id")).select(
+    return require_json_keys(elements, v, ["order_id", "product_id"]).select(
         text(v, "order_id").alias("order_id"),
-        F.when(customer != F.lit(S.INVALID_CUSTOMER), customer).alias("customer_id"),
+        sentinel_to_null(text(v, "customer_id"), S.INVALID_CUSTOMER).alias("customer_id"),
         text(v, "product_id").alias("product_id"),
         convert_currency(amount, text(v, "currency"), has_key(v, "order_amount"), rates)
         .cast("double").alias("order_amount"),

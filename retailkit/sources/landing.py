@@ -73,6 +73,43 @@ def landing_stream(spark: SparkSession, folder: str, pattern: str, schema: str,
     return reader.parquet(folder)
 
 
+def _from_text(reader_df: DataFrame, column: str) -> DataFrame:
+    rows = reader_df.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("value").alias(column),
+    )
+    if column == "body":
+        # A JSON Lines file may end in blank lines; they hold no document.
+        rows = rows.where(F.trim(F.col("body")) != "")
+    return rows
+
+
+def landing_from_files(spark: SparkSession, folder: str, pattern: str = "*",
+                       documents: bool = False, whole_files: bool = False) -> DataFrame:
+    """Landing rows read straight from landed text files in ``folder``.
+
+    CSV files give one ``line`` per text line. With ``documents``, JSON files give one
+    ``body`` per line (JSON Lines), or one per file with ``whole_files`` (a document spread
+    over several lines). ``file_name`` is the file's path and ``received_at`` its
+    modification time, when the landing process wrote it.
+    """
+    reader = spark.read.option("pathGlobFilter", pattern)
+    df = reader.text(folder, wholetext=whole_files)
+    return _from_text(df, "body" if documents else "line")
+
+
+def landing_stream_from_files(spark: SparkSession, folder: str, pattern: str = "*",
+                              documents: bool = False, whole_files: bool = False,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming version of :func:`landing_from_files`: each new file is read once."""
+    reader = spark.readStream.option("pathGlobFilter", pattern)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    df = reader.text(folder, wholetext=whole_files)
+    return _from_text(df, "body" if documents else "line")
+
+
 def initial_files(df: DataFrame, cutoff: datetime = INITIAL_LOAD_END) -> DataFrame:
     """Rows of files received before the cut-off instant."""
     return df.where(F.col("received_at") < F.lit(cutoff))

@@ -79,13 +79,15 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, entity: E
 
 def start_ingest(spark: SparkSession, landing_folder: str, pattern: str, entity: Entity,
                  folder: str, available_now: bool = True, max_files_per_trigger: int | None = None,
-                 processing_time: str = "1 minute"):
+                 processing_time: str = "1 minute", source: DataFrame | None = None):
     """Start the ingest stream of one entity; returns the running ``StreamingQuery``.
 
     ``folder`` holds the raw table, the ingest log, the rejection list and the checkpoint.
+    The landing rows come from the Parquet landing table in ``landing_folder``, or from
+    ``source``, any streaming DataFrame of landing rows (such as landed text files).
     """
-    stream = landing_stream(spark, landing_folder, pattern, entity.landing_schema,
-                            max_files_per_trigger)
+    stream = source if source is not None else landing_stream(
+        spark, landing_folder, pattern, entity.landing_schema, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(
         lambda df, bid: ingest_batch(spark, df, bid, entity, folder)
     ).option("checkpointLocation", f"{folder}/_checkpoint")

@@ -175,14 +175,19 @@ def prepare_target(spark: SparkSession, spec: MergeSpec, folder: str,
 
 def start_merge(spark: SparkSession, spec: MergeSpec, landing_folder: str, pattern: str,
                 folder: str, available_now: bool = True, max_files_per_trigger: int | None = None,
-                processing_time: str = "1 minute"):
+                processing_time: str = "1 minute", source: DataFrame | None = None,
+                initial: DataFrame | None = None):
     """Start the continuous upsert of one entity; returns the running ``StreamingQuery``.
 
     The initial target is built first from the batch landing table (initial-load files).
+    ``source`` and ``initial`` replace the Parquet landing table with any streaming and
+    batch DataFrames of landing rows (such as landed text files).
     """
-    landing = spark.read.schema(spec.landing_schema).option("pathGlobFilter", pattern).parquet(landing_folder)
+    landing = initial if initial is not None else spark.read.schema(spec.landing_schema) \
+        .option("pathGlobFilter", pattern).parquet(landing_folder)
     prepare_target(spark, spec, folder, landing)
-    stream = landing_stream(spark, landing_folder, pattern, spec.landing_schema, max_files_per_trigger)
+    stream = source if source is not None else landing_stream(
+        spark, landing_folder, pattern, spec.landing_schema, max_files_per_trigger)
     if spec.arrivals_only:
         stream = stream.where(F.col("received_at") >= F.lit(S.INITIAL_LOAD_END))
     writer = stream.writeStream.foreachBatch(
