@@ -14,7 +14,7 @@ def _read(name: str) -> str:
     return resources.files(__package__).joinpath(name).read_text()
 
 
-def oracle_queries() -> dict[str, str]:
+def reference_queries() -> dict[str, str]:
     """Job name to standalone DuckDB SQL."""
     out = {}
     layers = None

@@ -11,9 +11,9 @@ import duckdb
 import pytest
 
 from retailkit import catalog
-from retailkit.plans.sql import oracle_queries
+from retailkit.plans.sql import reference_queries
 
-QUERIES = oracle_queries()
+QUERIES = reference_queries()
 LANDING = ("customer_csv", "product_csv", "order_docs")
 
 
