@@ -147,8 +147,8 @@ valid_customers AS (
                                ORDER BY created_at DESC NULLS FIRST, received_at DESC,
                                         file_name DESC, line ASC) = 1
 ),
-valid_products AS (
-    SELECT DISTINCT product_id,
+products_clean AS (
+    SELECT product_id,
            array_to_string(list_transform(string_split(lower(trim(product_name, ' ')), ''), lambda c, i: CASE
                WHEN i = 1 THEN upper(c)
                WHEN regexp_full_match(string_split(lower(trim(product_name, ' ')), '')[i - 1], '[\s\p{P}]')
@@ -158,9 +158,14 @@ valid_products AS (
            CASE WHEN price IS NULL OR price < 0 THEN 0.0 ELSE price END AS price,
            currency,
            CASE WHEN stock_quantity IS NULL OR stock_quantity < 0 THEN 0 ELSE stock_quantity END AS stock_quantity,
-           coalesce(availability_status, 'UNKNOWN') AS availability_status
+           coalesce(availability_status, 'UNKNOWN') AS availability_status,
+           received_at, file_name
     FROM raw_products
 ),
+valid_products AS (
+    SELECT DISTINCT product_id, product_name, category, price, currency, stock_quantity, availability_status
+    FROM products_clean
+),
 fact_orders AS (
     SELECT order_id, customer_id, product_id, CAST(order_timestamp AS DATE) AS date_id,
            order_amount, currency, payment_method, status, order_timestamp, delivery_date
@@ -177,3 +182,46 @@ dim_products AS (
 completed AS (
     SELECT * FROM fact_orders WHERE status = 'COMPLETED'
 ),
+orders_changes AS (
+    SELECT order_id_text AS order_id,
+           CASE WHEN customer_text = 'INVALID' THEN NULL ELSE customer_text END AS customer_id,
+           product_id,
+           CASE WHEN currency = 'USD' THEN amount * 83
+                WHEN amount < 0 OR NOT json_exists(e, '$.order_amount') THEN 0.0
+                ELSE amount END AS order_amount,
+           'INR' AS currency,
+           coalesce(upper(trim(payment_text, ' ')), 'UNKNOWN') AS payment_method,
+           order_timestamp, delivery_date, created_at, updated_at,
+           coalesce(upper(trim(status_text, ' ')), 'UNKNOWN') AS status,
+           file_name, received_at, position
+    FROM order_parsed
+    WHERE json_exists(e, '$.order_id') AND json_exists(e, '$.product_id')
+),
+orders_per_file AS (
+    SELECT * FROM orders_changes WHERE order_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY order_id, received_at, file_name
+                               ORDER BY updated_at DESC NULLS FIRST, status ASC NULLS FIRST,
+                                        order_amount DESC NULLS FIRST, position DESC) = 1
+),
+orders_first AS (
+    SELECT * FROM orders_per_file
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY received_at, file_name) = 1
+),
+orders_last AS (
+    SELECT * FROM orders_per_file
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY received_at DESC, file_name DESC) = 1
+),
+orders_clean AS (
+    SELECT f.order_id, f.customer_id, f.product_id, l.order_amount, l.currency, f.payment_method,
+           f.order_timestamp, f.delivery_date, f.created_at, l.updated_at, l.status
+    FROM orders_first f JOIN orders_last l USING (order_id)
+    UNION ALL
+    SELECT order_id, customer_id, product_id, order_amount, currency, payment_method,
+           order_timestamp, delivery_date, created_at, updated_at, status
+    FROM orders_changes WHERE order_id IS NULL
+),
+live_fact AS (
+    SELECT order_id, customer_id, product_id, CAST(order_timestamp AS DATE) AS date_id,
+           order_amount, currency, payment_method, status, order_timestamp, delivery_date
+    FROM orders_clean WHERE order_timestamp IS NOT NULL
+),
