@@ -1,4 +1,7 @@
-"""Each job against its DuckDB reference SQL over the same landing tables (sf0.01)."""
+"""Each job against its DuckDB reference SQL over the same landing tables.
+
+Run over sf0.01 and over the small copy with nulls, repeated rows and repeated keys.
+"""
 
 from __future__ import annotations
 
@@ -17,9 +20,12 @@ QUERIES = reference_queries()
 LANDING = ("customer_csv", "product_csv", "order_docs")
 
 
-@pytest.fixture(scope="module")
-def folder(data_dir):
-    return os.path.join(data_dir, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_dir):
+    path = os.path.join(data_dir, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
 
 
 @pytest.fixture(scope="module")
