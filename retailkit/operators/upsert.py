@@ -9,8 +9,9 @@ A change batch is one landed file. Applying files one by one in order of
   ``update_columns`` of its last file (later files update what the first one inserted);
 * rows with a NULL key never match and are always inserted.
 
-So a whole stream micro-batch, holding any number of files, merges with one shuffle of the
-changes and one join with the target, instead of one merge per file.
+So any number of files (a micro-batch, or all change batches since the last snapshot)
+merge with one shuffle of the changes and one join with the target, instead of one merge
+per file. ``batch_order`` names the columns that order the batches.
 """
 
 from __future__ import annotations

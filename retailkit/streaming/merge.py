@@ -1,12 +1,13 @@
 """Keep the validated tables current with streaming upserts.
 
 Each landing table is read as a stream; every micro-batch cleans the rows of its accepted
-files with the same rules as the batch build and upserts them into the target (see
-``operators.upsert``: the files of a batch are applied in order of received_at, then
-file_name, as one set-based merge). The target is a snapshot table: batch ``n`` reads the
-newest complete version below ``n + 1`` and writes version ``n + 1``. Version 0 is the
-initial target. A replayed batch therefore rewrites its own version from the same input,
-and NULL keys (always inserted) are not inserted twice.
+files with the same rules as the batch build. The target is kept merge-on-read: base
+snapshots (version 0 is the initial target) plus one change version per micro-batch. The
+current target is the newest base upserted with the later changes in order of batch,
+received_at and file_name, as one set-based merge (see ``operators.upsert``), which equals
+applying every file's MERGE one after another. A micro-batch therefore writes only its own
+rows; compaction every few batches writes a new base. A replayed batch finds its change
+version complete and writes nothing, so NULL keys (always inserted) never repeat.
 """
 
 from __future__ import annotations
@@ -142,46 +143,79 @@ def initial_target(spark: SparkSession, spec: MergeSpec, landing: DataFrame | No
     return empty_target(spark, spec)
 
 
+VERSION = "_version"
+CHANGE_ORDER = (VERSION, "received_at", "file_name")
+
+
+def _tables(spec: MergeSpec, folder: str) -> tuple[str, str]:
+    """The target's base snapshots and the per-batch change table."""
+    return f"{folder}/{spec.name}", f"{folder}/{spec.name}_changes"
+
+
+def current_target(spark: SparkSession, spec: MergeSpec, folder: str,
+                   as_of: int | None = None) -> DataFrame:
+    """The target after batch version ``as_of`` (default: the newest).
+
+    The newest base snapshot at or before ``as_of`` is merged with the change versions
+    written after it, in version order, as one set-based upsert.
+    """
+    base_table, changes_table = _tables(spec, folder)
+    base_version = storage.latest_version(spark, base_table, below=None if as_of is None else as_of + 1)
+    base = storage.read_version(spark, base_table, base_version)
+    versions = [v for v in storage.committed_versions(spark, changes_table)
+                if v > base_version and (as_of is None or v <= as_of)]
+    if not versions:
+        return base
+    changes = spark.read.parquet(*[storage.version_path(changes_table, v) for v in versions])
+    merged = ordered_upsert(base, changes, spec.key, spec.update_columns, spec.reduce_order(),
+                            batch_order=CHANGE_ORDER)
+    return merged.select(*spec.columns)
+
+
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, spec: MergeSpec,
-                folder: str) -> None:
-    """Upsert one micro-batch into the target; a replay of a finished batch changes nothing."""
-    target_table = f"{folder}/{spec.name}"
+                folder: str, compact_every: int = 20) -> None:
+    """Record one micro-batch's cleaned changes; a replay of a finished batch changes nothing.
+
+    Only the batch's own rows are written (version ``batch_id + 1`` of the change table), so
+    a batch costs what it carries, not the size of the target. Every ``compact_every``
+    versions the current target is written as a new base snapshot, which bounds the changes
+    a reader merges.
+    """
+    base_table, changes_table = _tables(spec, folder)
     version = batch_id + 1
-    if not storage.is_complete(spark, target_table, version):
+    if not storage.is_complete(spark, changes_table, version):
         rows = spread(arrival_files(batch) if spec.arrivals_only else batch)
-        changes = spec.changes(rows).persist()
-        try:
-            if changes.isEmpty():
-                return
-            previous = storage.latest_version(spark, target_table, below=version)
-            target = storage.read_version(spark, target_table, previous)
-            merged = ordered_upsert(target, changes, spec.key, spec.update_columns, spec.reduce_order())
-            storage.write_version(merged.select(*spec.columns), target_table, version)
-        finally:
-            changes.unpersist()
-    for hook in spec.hooks:
-        hook(spark, storage.read_version(spark, target_table, version), version, folder)
+        changes = spec.changes(rows).withColumn(VERSION, F.lit(version))
+        storage.write_version(changes, changes_table, version)
+    if version % compact_every == 0:
+        storage.ensure_version(spark, current_target(spark, spec, folder, as_of=version),
+                               base_table, version)
+    if spec.hooks:
+        target = current_target(spark, spec, folder, as_of=version)
+        for hook in spec.hooks:
+            hook(spark, target, version, folder)
 
 
 def prepare_target(spark: SparkSession, spec: MergeSpec, folder: str,
                    landing: DataFrame | None = None) -> None:
-    """Write version 0 of the target once; an existing one is kept on restart."""
-    target_table = f"{folder}/{spec.name}"
-    if storage.latest_version(spark, target_table) is None:
-        storage.write_version(initial_target(spark, spec, landing).select(*spec.columns), target_table, 0)
+    """Write base version 0 of the target once; an existing one is kept on restart."""
+    base_table, _ = _tables(spec, folder)
+    if storage.latest_version(spark, base_table) is None:
+        storage.write_version(initial_target(spark, spec, landing).select(*spec.columns), base_table, 0)
         for hook in spec.hooks:
-            hook(spark, storage.read_version(spark, target_table, 0), 0, folder)
+            hook(spark, storage.read_version(spark, base_table, 0), 0, folder)
 
 
 def start_merge(spark: SparkSession, spec: MergeSpec, landing_folder: str, pattern: str,
                 folder: str, available_now: bool = True, max_files_per_trigger: int | None = None,
                 processing_time: str = "1 minute", source: DataFrame | None = None,
-                initial: DataFrame | None = None):
+                initial: DataFrame | None = None, compact_every: int = 20):
     """Start the continuous upsert of one entity; returns the running ``StreamingQuery``.
 
     The initial target is built first from the batch landing table (initial-load files).
     ``source`` and ``initial`` replace the Parquet landing table with any streaming and
-    batch DataFrames of landing rows (such as landed text files).
+    batch DataFrames of landing rows (such as landed text files). A new base snapshot is
+    written every ``compact_every`` batches.
     """
     landing = initial if initial is not None else spark.read.schema(spec.landing_schema) \
         .option("pathGlobFilter", pattern).parquet(landing_folder)
@@ -191,12 +225,8 @@ def start_merge(spark: SparkSession, spec: MergeSpec, landing_folder: str, patte
     if spec.arrivals_only:
         stream = stream.where(F.col("received_at") >= F.lit(S.INITIAL_LOAD_END))
     writer = stream.writeStream.foreachBatch(
-        lambda df, bid: merge_batch(spark, df, bid, spec, folder)
+        lambda df, bid: merge_batch(spark, df, bid, spec, folder, compact_every)
     ).option("checkpointLocation", f"{folder}/_checkpoint_{spec.name}")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
-
-def current_target(spark: SparkSession, spec: MergeSpec, folder: str) -> DataFrame:
-    """The newest complete version of the target."""
-    return storage.read_latest(spark, f"{folder}/{spec.name}")

@@ -57,11 +57,12 @@ def test_order_merge_restart_and_replay(spark, data_dir, scratch):
     got = merge.current_target(spark, spec, out)
     assert canon(got) == canon(expected)
 
-    # Replaying the last batch rewrites its version with the same rows.
-    last = storage.latest_version(spark, f"{out}/orders_clean")
+    # Replaying the last batch changes nothing: its change version is already complete.
+    last = storage.latest_version(spark, f"{out}/orders_clean_changes")
     last_part = spark.read.parquet(f"{landing}/orders_{len(parts) - 1:03d}.parquet")
     merge.merge_batch(spark, last_part, last - 1, spec, out)
     assert canon(merge.current_target(spark, spec, out)) == canon(expected)
+    assert storage.latest_version(spark, f"{out}/orders_clean_changes") == last
 
     # The live fact and KPI follow the merged table.
     fact = storage.read_latest(spark, f"{out}/live_fact_orders")
@@ -73,10 +74,13 @@ def test_order_merge_restart_and_replay(spark, data_dir, scratch):
 def test_customer_merge_equals_batch_composition(spark, data_dir, scratch):
     lines = spark.read.parquet(f"{data_dir}/sf0.001/customer_csv.parquet")
     landing, out = f"{scratch}/landing", f"{scratch}/state"
-    for i, part in enumerate(chunks(lines, 3)):
+    for i, part in enumerate(chunks(lines, 5)):
         write_chunk(part, landing, f"customers_{i:03d}.parquet")
     spec = merge.CUSTOMER_MERGE
-    merge.start_merge(spark, spec, landing, "*.parquet", out, max_files_per_trigger=1).awaitTermination()
+    # Compacting every second batch: the base snapshots and the changes after them agree.
+    merge.start_merge(spark, spec, landing, "*.parquet", out, max_files_per_trigger=1,
+                      compact_every=2).awaitTermination()
+    assert len(storage.committed_versions(spark, f"{out}/valid_customers")) >= 2
     from retailkit.sources.landing import arrival_files
     initial = merge.initial_target(spark, spec, lines)
     expected = ordered_upsert(initial, merge.customer_changes(arrival_files(lines)), "customer_id",
