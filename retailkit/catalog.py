@@ -447,3 +447,17 @@ def order_cancellation_model(spark: SparkSession, folder: str) -> DataFrame:
     rows = model.training_rows(latest, T.dim_customers(spark, folder)).persist()
     fitted = model.fit(rows)
     return model.predictions(fitted, rows)
+
+
+# Added reports ---------------------------------------------------------------------------------
+
+
+def purchase_interval_by_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: completed orders, first and last order, mean days between orders."""
+    return reports.purchase_interval_by_customer(T.fact_orders(spark, folder))
+
+
+def landing_file_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per entity: files landed, accepted and rejected, records loaded, arrival range."""
+    return audits.landing_file_summary(
+        T.customer_lines(spark, folder), T.product_lines(spark, folder), T.order_docs(spark, folder))

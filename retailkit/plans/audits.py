@@ -279,3 +279,36 @@ def out_of_order_updates(valid_orders: DataFrame) -> DataFrame:
     return rows.distinct().join(newest_before, ["order_id", "received_at"]) \
         .where(F.col("newer_updated_at") > F.col("updated_at")) \
         .select("order_id", "updated_at", "received_at", "newer_updated_at")
+
+
+def landing_file_summary(customer_lines: DataFrame, product_lines: DataFrame,
+                         order_docs: DataFrame) -> DataFrame:
+    """Per entity: landed, accepted and rejected files, records loaded, and arrival range.
+
+    Each landing table is reduced to one row per file (map-side combined) before anything
+    else, so the summary costs one pass over the landing rows per entity.
+    """
+    from retailkit.sources.csv_files import parse_customer_lines, parse_product_lines
+    from retailkit.sources.json_docs import parse_order_documents
+
+    def per_entity(parsed: DataFrame, entity: str) -> DataFrame:
+        files = parsed.groupBy("file_name").agg(
+            F.min("received_at").alias("received_at"),
+            _count().alias("records"),
+            F.count("bad_reason").alias("bad"),
+        )
+        ok = F.col("bad") == 0
+        return files.agg(
+            _count().alias("files"),
+            _count_if(ok).alias("accepted_files"),
+            _count_if(~ok).alias("rejected_files"),
+            F.coalesce(F.sum(F.when(ok, F.col("records"))), F.lit(0)).cast("long").alias("records_loaded"),
+            F.min("received_at").alias("first_received"),
+            F.max("received_at").alias("last_received"),
+        ).select(F.lit(entity).alias("entity"), "*")
+
+    return (
+        per_entity(parse_customer_lines(customer_lines), "customers")
+        .unionByName(per_entity(parse_product_lines(product_lines), "products"))
+        .unionByName(per_entity(parse_order_documents(order_docs), "orders"))
+    )

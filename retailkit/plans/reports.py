@@ -375,3 +375,26 @@ def approx_order_amount_quantiles(fact: DataFrame, customers: DataFrame,
     q = F.percentile_approx("order_amount", [0.5, 0.9], accuracy)
     return joined.groupBy("country").agg(_count().alias("orders"), q.alias("q")).select(
         "country", "orders", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
+
+
+def purchase_interval_by_customer(fact: DataFrame) -> DataFrame:
+    """Per customer with completed orders: count, first and last order time, and the mean
+    number of days between consecutive completed orders (NULL with a single order).
+
+    The mean of consecutive gaps equals (last - first) / (orders - 1), so no per-customer
+    ordered window is needed and a very active customer stays a map-side aggregate.
+    """
+    from retailkit.functions.timestamps import ntz_micros
+
+    per_customer = (
+        completed(fact).where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(
+            _count().alias("orders"),
+            F.min("order_timestamp").alias("first_order"),
+            F.max("order_timestamp").alias("last_order"),
+        )
+    )
+    span_days = (ntz_micros("last_order") - ntz_micros("first_order")) / F.lit(86_400_000_000.0)
+    return per_customer.withColumn(
+        "avg_days_between", F.when(F.col("orders") > 1, span_days / (F.col("orders") - 1)))
