@@ -271,6 +271,8 @@ def _completed_by_month(fact: DataFrame) -> DataFrame:
 def new_vs_returning_customers_monthly(fact: DataFrame) -> DataFrame:
     """Per month: customers in their first buying month and their revenue, and the others.
 
+    A revenue over no customers is NULL, as a SQL sum.
+
     Rows are first reduced to one per customer and month, so the join with each customer's
     first month carries one row per active customer-month.
     """
@@ -283,9 +285,9 @@ def new_vs_returning_customers_monthly(fact: DataFrame) -> DataFrame:
     new = F.col("is_new")
     return tagged.groupBy("month_start").agg(
         _count_if(new).alias("new_customers"),
-        F.coalesce(F.sum(F.when(new, F.col("rev"))).cast("double"), F.lit(0.0)).alias("new_revenue"),
+        F.sum(F.when(new, F.col("rev"))).cast("double").alias("new_revenue"),
         _count_if(~new).alias("returning_customers"),
-        F.coalesce(F.sum(F.when(~new, F.col("rev"))).cast("double"), F.lit(0.0)).alias("returning_revenue"),
+        F.sum(F.when(~new, F.col("rev"))).cast("double").alias("returning_revenue"),
     ).select(
         F.year("month_start").alias("year"), F.month("month_start").alias("month"),
         "new_customers", "new_revenue", "returning_customers", "returning_revenue",

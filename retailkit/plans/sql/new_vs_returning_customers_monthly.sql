@@ -7,7 +7,7 @@
 )
 SELECT CAST(year(ms) AS INTEGER) AS year, CAST(month(ms) AS INTEGER) AS month,
        count(*) FILTER (WHERE is_new) AS new_customers,
-       coalesce(CAST(sum(rev) FILTER (WHERE is_new) AS DOUBLE), 0.0) AS new_revenue,
+       CAST(sum(rev) FILTER (WHERE is_new) AS DOUBLE) AS new_revenue,
        count(*) FILTER (WHERE NOT is_new) AS returning_customers,
-       coalesce(CAST(sum(rev) FILTER (WHERE NOT is_new) AS DOUBLE), 0.0) AS returning_revenue
+       CAST(sum(rev) FILTER (WHERE NOT is_new) AS DOUBLE) AS returning_revenue
 FROM t GROUP BY ms
