@@ -400,6 +400,13 @@ def live_kpi_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return _run_live(spark, folder, LIVE_KPIS)
 
 
+def kpi_history_by_arrival_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline KPIs of orders_clean as of the end of each arrival date, for trend charts."""
+    from retailkit.streaming.live import kpi_history
+
+    return kpi_history(T.order_docs(spark, folder))
+
+
 def streaming_orders_by_arrival_day(spark: SparkSession, folder: str) -> DataFrame:
     """Running per-arrival-day order counts and amounts, kept as order files stream in."""
     from retailkit.sources.storage import new_run_folder

@@ -19,7 +19,7 @@ JSON_LANDING_SCHEMA = "file_name string, received_at timestamp, body string"
 
 
 # Compressed input bytes one parsing task should take at least before rows are spread.
-SPREAD_BYTES_PER_TASK = 2 * 1024 * 1024
+SPREAD_BYTES_PER_TASK = 256 * 1024
 
 
 def input_bytes(df: DataFrame) -> int | None:

@@ -217,8 +217,9 @@ def start_merge(spark: SparkSession, spec: MergeSpec, landing_folder: str, patte
     batch DataFrames of landing rows (such as landed text files). A new base snapshot is
     written every ``compact_every`` batches.
     """
-    landing = initial if initial is not None else spark.read.schema(spec.landing_schema) \
-        .option("pathGlobFilter", pattern).parquet(landing_folder)
+    landing = initial if initial is not None else spread(spark.read.schema(spec.landing_schema)
+                                                         .option("pathGlobFilter", pattern)
+                                                         .parquet(landing_folder))
     prepare_target(spark, spec, folder, landing)
     stream = source if source is not None else landing_stream(
         spark, landing_folder, pattern, spec.landing_schema, max_files_per_trigger)
