@@ -22,11 +22,16 @@ JSON_LANDING_SCHEMA = "file_name string, received_at timestamp, body string"
 SPREAD_BYTES_PER_TASK = 256 * 1024
 
 
-def input_bytes(df: DataFrame) -> int | None:
-    """Total size of the files a DataFrame reads; None when they are not known
-    (a stream micro-batch does not list its files)."""
+# Most files whose sizes are looked up one by one on the driver.
+MAX_SIZED_FILES = 64
+
+
+def input_bytes(df: DataFrame, max_files: int = MAX_SIZED_FILES) -> int | None:
+    """Total size of the files a DataFrame reads; None when they are not known (a stream
+    micro-batch does not list its files) or are more than ``max_files``, so the driver never
+    asks the file system about more than a few files."""
     names = df.inputFiles()
-    if not names:
+    if not names or len(names) > max_files:
         return None
     sc = df.sparkSession.sparkContext
     conf = sc._jsc.hadoopConfiguration()
