@@ -5,6 +5,9 @@ skips files already loaded in an earlier batch (by file name), rejects files wit
 record, appends the rest to the raw table and records them in an ingest log. Each batch
 writes its own version of the raw table, log and rejection list, so a replayed batch
 rewrites them and a restarted query resumes from its checkpoint without loading twice.
+Every few batches the names of all loaded files are written as one compacted list, so a
+batch checks its files against that list and the few log versions after it, however long
+the stream has run.
 """
 
 from __future__ import annotations
@@ -38,16 +41,42 @@ PRODUCTS = Entity("products", CSV_LANDING_SCHEMA, parse_product_lines, [*PRODUCT
 ORDERS = Entity("orders", JSON_LANDING_SCHEMA, parse_order_documents, ORDER_DOCUMENT_COLUMNS)
 
 
+def loaded_files(spark: SparkSession, folder: str, below: int) -> DataFrame | None:
+    """Names of the files loaded by batches before ``below``.
+
+    The newest compacted list before ``below`` plus the log versions written after it.
+    """
+    log_table, compact_table = f"{folder}/log", f"{folder}/loaded"
+    base = storage.latest_version(spark, compact_table, below=below)
+    first = 0 if base is None else base + 1
+    versions = [v for v in range(first, below) if storage.is_complete(spark, log_table, v)]
+    parts = [storage.read_version(spark, compact_table, base)] if base is not None else []
+    if versions:
+        parts.append(spark.read.parquet(*[storage.version_path(log_table, v) for v in versions])
+                     .select("file_name"))
+    if not parts:
+        return None
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
 def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, entity: Entity,
-                 folder: str) -> None:
+                 folder: str, compact_every: int = 20) -> None:
     """Load one micro-batch of landing rows; a replay of a finished batch changes nothing.
 
-    The log version is written last and marks the batch as done.
+    The log version is written last and marks the batch as done. Every ``compact_every``
+    batches the loaded file names so far are written as one compacted list.
     """
     raw_table, log_table, rejected_table = (
         f"{folder}/raw", f"{folder}/log", f"{folder}/rejected")
-    if storage.is_complete(spark, log_table, batch_id):
-        return
+    if not storage.is_complete(spark, log_table, batch_id):
+        _load_batch(spark, batch, batch_id, entity, raw_table, log_table, rejected_table, folder)
+    if (batch_id + 1) % compact_every == 0:
+        storage.ensure_version(spark, loaded_files(spark, folder, batch_id + 1),
+                               f"{folder}/loaded", batch_id)
+
+
+def _load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, entity: Entity,
+                raw_table: str, log_table: str, rejected_table: str, folder: str) -> None:
     parsed = entity.parse(spread(batch)).persist()
     try:
         files = parsed.groupBy("file_name").agg(
@@ -56,9 +85,9 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, entity: E
             F.count("bad_reason").alias("bad_records"),
             F.min("bad_reason").alias("first_reason"),
         )
-        earlier = storage.read_all_versions(spark, log_table, below=batch_id)
+        earlier = loaded_files(spark, folder, batch_id)
         if earlier is not None:
-            files = files.join(earlier.select("file_name"), "file_name", "left_anti")
+            files = files.join(earlier, "file_name", "left_anti")
         files = files.persist()
         accepted = files.where(F.col("bad_records") == 0)
         rows = parsed.join(accepted.select("file_name"), "file_name", "left_semi")
@@ -79,17 +108,19 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, entity: E
 
 def start_ingest(spark: SparkSession, landing_folder: str, pattern: str, entity: Entity,
                  folder: str, available_now: bool = True, max_files_per_trigger: int | None = None,
-                 processing_time: str = "1 minute", source: DataFrame | None = None):
+                 processing_time: str = "1 minute", source: DataFrame | None = None,
+                 compact_every: int = 20):
     """Start the ingest stream of one entity; returns the running ``StreamingQuery``.
 
     ``folder`` holds the raw table, the ingest log, the rejection list and the checkpoint.
     The landing rows come from the Parquet landing table in ``landing_folder``, or from
-    ``source``, any streaming DataFrame of landing rows (such as landed text files).
+    ``source``, any streaming DataFrame of landing rows (such as landed text files). The
+    loaded file names are compacted into one list every ``compact_every`` batches.
     """
     stream = source if source is not None else landing_stream(
         spark, landing_folder, pattern, entity.landing_schema, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(
-        lambda df, bid: ingest_batch(spark, df, bid, entity, folder)
+        lambda df, bid: ingest_batch(spark, df, bid, entity, folder, compact_every)
     ).option("checkpointLocation", f"{folder}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()

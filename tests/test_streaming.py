@@ -112,6 +112,26 @@ def test_ingest_loads_each_file_once(spark, data_dir, scratch):
     assert counts == by_file
 
 
+def test_ingest_skips_loaded_files_across_compacted_lists(spark, data_dir, scratch):
+    docs = spark.read.parquet(f"{data_dir}/sf0.001/order_docs.parquet")
+    landing, out = f"{scratch}/landing", f"{scratch}/state"
+    parts = chunks(docs, 4)
+    for i, part in enumerate(parts):
+        write_chunk(part, landing, f"orders_{i:03d}.parquet")
+    # Every landing file once more, after the lists of loaded files have been compacted.
+    write_chunk(docs, landing, f"orders_{len(parts):03d}.parquet")
+    ingest.start_ingest(spark, landing, "*.parquet", ingest.ORDERS, out,
+                        max_files_per_trigger=1, compact_every=2).awaitTermination()
+
+    assert storage.committed_versions(spark, f"{out}/loaded") == [1, 3]
+    log = ingest.ingest_log(spark, out)
+    assert log.count() == log.select("file_name").distinct().count()
+    expected = load.load_order_documents(docs)
+    assert ingest.raw_table(spark, out).count() == expected.count()
+    loaded = ingest.loaded_files(spark, out, len(parts) + 1)
+    assert sorted(r.file_name for r in loaded.collect()) == sorted(r.file_name for r in log.collect())
+
+
 def test_arrival_counts_restart(spark, data_dir, scratch):
     docs = spark.read.parquet(f"{data_dir}/sf0.001/order_docs.parquet")
     landing, out = f"{scratch}/landing", f"{scratch}/state"
