@@ -43,17 +43,20 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 
 def committed_versions(spark: SparkSession, table: str) -> list[int]:
-    """Versions of a snapshot table whose write completed (a ``_SUCCESS`` marker exists)."""
-    fs, root = _hadoop_path(spark, table)
-    if not fs.exists(root):
+    """Versions of a snapshot table whose write completed (a ``_SUCCESS`` marker exists).
+
+    One glob listing finds every marker, so the cost does not grow by a storage call per
+    version as a long-running stream adds versions.
+    """
+    fs, markers = _hadoop_path(spark, f"{table}/v=*/_SUCCESS")
+    found = fs.globStatus(markers)
+    if found is None:
         return []
-    jvm = spark.sparkContext._jvm
     out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
+    for status in found:
+        name = status.getPath().getParent().getName()
+        if name[2:].isdigit():
+            out.append(int(name[2:]))
     return sorted(out)
 
 

@@ -144,3 +144,17 @@ def test_arrival_counts_restart(spark, data_dir, scratch):
     got = canon(live.arrival_counts(spark, out))
     expected = live.arrival_day_counts(docs).withColumn("amount", F.col("amount").cast("double"))
     assert got == canon(expected)
+
+
+def test_committed_versions_skip_unfinished_writes(spark, scratch):
+    table = f"{scratch}/table"
+    assert storage.committed_versions(spark, table) == []
+    df = spark.range(3)
+    for v in (0, 2, 11):
+        storage.write_version(df, table, v)
+    # A version folder without its success marker, as an interrupted write leaves it.
+    os.makedirs(f"{table}/v=5")
+    open(f"{table}/v=5/part-00000.parquet", "wb").close()
+    assert storage.committed_versions(spark, table) == [0, 2, 11]
+    assert storage.latest_version(spark, table, below=11) == 2
+    assert not storage.is_complete(spark, table, 5)
