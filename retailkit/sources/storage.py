@@ -10,6 +10,8 @@ skips it, and an interrupted write is redone in place. Readers take complete ver
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,6 +38,29 @@ def replace_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def run_together(steps: Sequence[Callable[[], None]], parallelism: int = 4) -> None:
+    """Run independent write steps as concurrent Spark jobs; re-raises the first failure.
+
+    Each step submits its own jobs; running them side by side lets small tables fill the
+    executors while a large one is still writing, instead of leaving them idle between
+    jobs. Every step runs to its end before this returns.
+    """
+    if len(steps) <= 1:
+        for step in steps:
+            step()
+        return
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(steps))) as pool:
+        futures = [pool.submit(step) for step in steps]
+    for future in futures:
+        future.result()
+
+
+def replace_tables(tables: Sequence[tuple[DataFrame, str]], parallelism: int = 4) -> None:
+    """Write several independent tables (DataFrame, path) concurrently."""
+    run_together([lambda df=df, path=path: replace_table(df, path) for df, path in tables],
+                 parallelism)
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -7,6 +7,7 @@ import os
 import tempfile
 from dataclasses import replace
 
+import pytest
 from pyspark.sql import functions as F
 
 from retailkit.operators.upsert import ordered_upsert
@@ -158,3 +159,18 @@ def test_committed_versions_skip_unfinished_writes(spark, scratch):
     assert storage.committed_versions(spark, table) == [0, 2, 11]
     assert storage.latest_version(spark, table, below=11) == 2
     assert not storage.is_complete(spark, table, 5)
+
+
+def test_tables_written_together_and_failures_raised(spark, scratch):
+    tables = [(spark.range(n), f"{scratch}/t{n}") for n in (1, 10, 100)]
+    storage.replace_tables(tables)
+    assert [spark.read.parquet(path).count() for _, path in tables] == [1, 10, 100]
+
+    done = []
+
+    def fails():
+        raise ValueError("write failed")
+
+    with pytest.raises(ValueError, match="write failed"):
+        storage.run_together([lambda: done.append(1), fails, lambda: done.append(2)])
+    assert sorted(done) == [1, 2]
