@@ -1,10 +1,12 @@
 """Tables written by the jobs: versioned snapshots in the cluster's shared folder.
 
 Jobs write under the folder the session names in ``spark.checkpoint.dir`` (never a
-machine-local temporary folder). A streaming job writes one snapshot per micro-batch into
-``<table>/v=<n>``. A version is complete once its ``_SUCCESS`` marker exists and is never
-rewritten: a replayed batch (same input, by the stream's checkpoint) finds it complete and
-skips it, and an interrupted write is redone in place. Readers take complete versions only.
+machine-local temporary folder). A streaming job writes one snapshot per micro-batch; each
+write attempt goes to a new folder ``<table>/v=<n>.<attempt>``. A version is complete once one
+of its attempts has its ``_SUCCESS`` marker, and is never rewritten: a replayed batch (same
+input, by the stream's checkpoint) finds it complete and skips it, and an interrupted write is
+redone in a fresh attempt folder, so no write ever replaces or removes files. Readers take the
+first complete attempt of each version only.
 """
 
 from __future__ import annotations
@@ -33,9 +35,13 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/retailkit/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Materialize a DataFrame as Parquet, replacing earlier contents."""
-    df.write.mode("overwrite").parquet(path)
+def write_new_table(df: DataFrame, path: str) -> None:
+    """Materialize a DataFrame as Parquet at a path that must not exist yet.
+
+    Tables of a job go to a folder of their own, so an existing path means a caller pointed
+    the job at data it did not write; that data is left alone and the write fails.
+    """
+    df.write.mode("errorifexists").parquet(path)
 
 
 def run_together(steps: Sequence[Callable[[], None]], parallelism: int = 4) -> None:
@@ -55,9 +61,9 @@ def run_together(steps: Sequence[Callable[[], None]], parallelism: int = 4) -> N
         future.result()
 
 
-def replace_tables(tables: Sequence[tuple[DataFrame, str]], parallelism: int = 4) -> None:
-    """Write several independent tables (DataFrame, path) concurrently."""
-    run_together([lambda df=df, path=path: replace_table(df, path) for df, path in tables],
+def write_new_tables(tables: Sequence[tuple[DataFrame, str]], parallelism: int = 4) -> None:
+    """Write several independent new tables (DataFrame, path) concurrently."""
+    run_together([lambda df=df, path=path: write_new_table(df, path) for df, path in tables],
                  parallelism)
 
 
@@ -67,37 +73,55 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def committed_versions(spark: SparkSession, table: str) -> list[int]:
-    """Versions of a snapshot table whose write completed (a ``_SUCCESS`` marker exists).
+def _complete_attempts(spark: SparkSession, table: str, version: str = "*") -> dict[int, str]:
+    """Folder of the first complete attempt of each version, by version.
 
     One glob listing finds every marker, so the cost does not grow by a storage call per
     version as a long-running stream adds versions.
     """
-    fs, markers = _hadoop_path(spark, f"{table}/v=*/_SUCCESS")
+    fs, markers = _hadoop_path(spark, f"{table}/v={version}.*/_SUCCESS")
     found = fs.globStatus(markers)
-    if found is None:
-        return []
-    out = []
-    for status in found:
+    out: dict[int, str] = {}
+    for status in found or []:
         name = status.getPath().getParent().getName()
-        if name[2:].isdigit():
-            out.append(int(name[2:]))
-    return sorted(out)
+        number, _, attempt = name[2:].partition(".")
+        if number.isdigit() and attempt:
+            v = int(number)
+            if v not in out or name < out[v]:
+                out[v] = name
+    return {v: f"{table}/{name}" for v, name in out.items()}
+
+
+def committed_versions(spark: SparkSession, table: str) -> list[int]:
+    """Versions of a snapshot table whose write completed (a ``_SUCCESS`` marker exists)."""
+    return sorted(_complete_attempts(spark, table))
 
 
 def is_complete(spark: SparkSession, table: str, version: int) -> bool:
     """The version's write finished."""
-    fs, p = _hadoop_path(spark, f"{version_path(table, version)}/_SUCCESS")
-    return bool(fs.exists(p))
+    return version in _complete_attempts(spark, table, str(version))
 
 
-def version_path(table: str, version: int) -> str:
-    return f"{table}/v={version}"
+def version_path(spark: SparkSession, table: str, version: int) -> str:
+    """Folder of the complete version; raises if no attempt finished."""
+    found = _complete_attempts(spark, table, str(version))
+    if version not in found:
+        raise FileNotFoundError(f"version {version} of {table} is not complete")
+    return found[version]
+
+
+def version_paths(spark: SparkSession, table: str, versions: Sequence[int]) -> list[str]:
+    """Folders of several complete versions, found with one listing."""
+    found = _complete_attempts(spark, table)
+    return [found[v] for v in versions]
 
 
 def write_version(df: DataFrame, table: str, version: int) -> None:
-    """Write one version of a snapshot table, replacing any unfinished attempt."""
-    df.write.mode("overwrite").parquet(version_path(table, version))
+    """Write one version of a snapshot table into a new attempt folder.
+
+    An earlier unfinished attempt is left as it is; readers skip it for lack of a marker.
+    """
+    df.write.mode("errorifexists").parquet(f"{table}/v={version}.{uuid.uuid4().hex[:12]}")
 
 
 def ensure_version(spark: SparkSession, df: DataFrame, table: str, version: int) -> bool:
@@ -115,7 +139,7 @@ def latest_version(spark: SparkSession, table: str, below: int | None = None) ->
 
 
 def read_version(spark: SparkSession, table: str, version: int) -> DataFrame:
-    return spark.read.parquet(version_path(table, version))
+    return spark.read.parquet(version_path(spark, table, version))
 
 
 def read_latest(spark: SparkSession, table: str) -> DataFrame:
@@ -128,7 +152,8 @@ def read_latest(spark: SparkSession, table: str) -> DataFrame:
 
 def read_all_versions(spark: SparkSession, table: str, below: int | None = None) -> DataFrame | None:
     """Union of the complete versions (an append-only table kept one version per batch)."""
-    versions = [v for v in committed_versions(spark, table) if below is None or v < below]
+    found = _complete_attempts(spark, table)
+    versions = sorted(v for v in found if below is None or v < below)
     if not versions:
         return None
-    return spark.read.parquet(*[version_path(table, v) for v in versions])
+    return spark.read.parquet(*[found[v] for v in versions])

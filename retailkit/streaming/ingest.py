@@ -49,10 +49,10 @@ def loaded_files(spark: SparkSession, folder: str, below: int) -> DataFrame | No
     log_table, compact_table = f"{folder}/log", f"{folder}/loaded"
     base = storage.latest_version(spark, compact_table, below=below)
     first = 0 if base is None else base + 1
-    versions = [v for v in range(first, below) if storage.is_complete(spark, log_table, v)]
+    versions = [v for v in storage.committed_versions(spark, log_table) if first <= v < below]
     parts = [storage.read_version(spark, compact_table, base)] if base is not None else []
     if versions:
-        parts.append(spark.read.parquet(*[storage.version_path(log_table, v) for v in versions])
+        parts.append(spark.read.parquet(*storage.version_paths(spark, log_table, versions))
                      .select("file_name"))
     if not parts:
         return None

@@ -166,7 +166,7 @@ def current_target(spark: SparkSession, spec: MergeSpec, folder: str,
                 if v > base_version and (as_of is None or v <= as_of)]
     if not versions:
         return base
-    changes = spark.read.parquet(*[storage.version_path(changes_table, v) for v in versions])
+    changes = spark.read.parquet(*storage.version_paths(spark, changes_table, versions))
     merged = ordered_upsert(base, changes, spec.key, spec.update_columns, spec.reduce_order(),
                             batch_order=CHANGE_ORDER)
     return merged.select(*spec.columns)

@@ -154,16 +154,24 @@ def test_committed_versions_skip_unfinished_writes(spark, scratch):
     for v in (0, 2, 11):
         storage.write_version(df, table, v)
     # A version folder without its success marker, as an interrupted write leaves it.
-    os.makedirs(f"{table}/v=5")
-    open(f"{table}/v=5/part-00000.parquet", "wb").close()
+    os.makedirs(f"{table}/v=5.unfinished")
+    open(f"{table}/v=5.unfinished/part-00000.parquet", "wb").close()
     assert storage.committed_versions(spark, table) == [0, 2, 11]
     assert storage.latest_version(spark, table, below=11) == 2
     assert not storage.is_complete(spark, table, 5)
 
+    # Redoing the version writes a new attempt and leaves the unfinished one in place.
+    assert storage.ensure_version(spark, spark.range(4), table, 5)
+    assert not storage.ensure_version(spark, spark.range(9), table, 5)
+    assert os.path.exists(f"{table}/v=5.unfinished/part-00000.parquet")
+    assert storage.committed_versions(spark, table) == [0, 2, 5, 11]
+    assert storage.read_version(spark, table, 5).count() == 4
+    assert storage.read_all_versions(spark, table, below=6).count() == 3 + 3 + 4
+
 
 def test_tables_written_together_and_failures_raised(spark, scratch):
     tables = [(spark.range(n), f"{scratch}/t{n}") for n in (1, 10, 100)]
-    storage.replace_tables(tables)
+    storage.write_new_tables(tables)
     assert [spark.read.parquet(path).count() for _, path in tables] == [1, 10, 100]
 
     done = []
