@@ -125,7 +125,7 @@ def shared_lines(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
         left.append(link[0])
         right.append(link[1])
         link = link[2]
-    return left, right
+    return left[::-1], right[::-1]
 
 
 def _hash(line: str) -> int:
