@@ -22,7 +22,7 @@ from retailkit.llm.staging import staged
 from retailkit.llm.windows import NO_ID, PLACE, Tokens, covered, keyed, listed, repeated_windows, repeats, with_places
 
 #: A minimiser with more different stretches than this is compared window by window instead.
-MOST_RIVALS = 1000
+MOST_RIVALS = 5000
 
 #: Bytes that one run-length index covers, give or take the stretches of one minimiser.
 INDEX_BYTES = 1_000_000
@@ -32,21 +32,28 @@ def _bytes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return BYTE_VALUES[texts.data], texts.offsets
 
 
+#: Symbols that fit into one sort key, at nine bits each.
+PACKED = 7
+
+
 def _suffix_ranks(text: np.ndarray) -> list[np.ndarray]:
-    """Ranks of all suffixes by their first 1, 2, 4, ... symbols, until every suffix has its own."""
-    ranks = [np.unique(text, return_inverse=True)[1].astype(np.uint64)]
+    """Ranks of all suffixes by their first 7, 14, 28, ... symbols, until every suffix has its own."""
+    keys = np.zeros(len(text), dtype=np.uint64)
+    for k in range(PACKED):
+        keys[: len(text) - k] |= text[k:].astype(np.uint64) << np.uint64(9 * (PACKED - 1 - k))
+    ranks = [np.unique(keys, return_inverse=True)[1].astype(np.uint32)]
     while ranks[-1].max() < len(text) - 1:
-        step = 1 << (len(ranks) - 1)
-        after = np.zeros(len(text), dtype=np.uint64)
-        after[:-step] = ranks[-1][step:] + np.uint64(1)
-        ranks.append(np.unique(ranks[-1] << np.uint64(32) | after, return_inverse=True)[1].astype(np.uint64))
+        step = PACKED << (len(ranks) - 1)
+        keys = ranks[-1].astype(np.uint64) << np.uint64(32)
+        keys[:-step] |= ranks[-1][step:].astype(np.uint64) + np.uint64(1)
+        ranks.append(np.unique(keys, return_inverse=True)[1].astype(np.uint32))
     return ranks
 
 
 def long_matches(text: np.ndarray, length: int) -> np.ndarray:
     """True for each position whose next `length` symbols also start at another position.
 
-    text: small integers; strings are kept apart by a 0 after each of them, and a window that
+    text: integers below 512; strings are kept apart by a 0 after each of them, and a window that
     reaches over a 0 says nothing. The match with the suffix before is computed at the heads of the
     runs of the transform alone. Any other position continues the match of the position to its
     left, which is one symbol longer.
@@ -64,10 +71,11 @@ def long_matches(text: np.ndarray, length: int) -> np.ndarray:
     sampled = sampled[sampled > 0]
     a, b = order[sampled], order[sampled - 1]
     match = np.zeros(len(sampled), dtype=np.int64)
-    for level in reversed(range(len(ranks))):
-        inside = np.maximum(a, b) + match + (1 << level) <= n
+    steps = [(r, PACKED << k) for k, r in enumerate(ranks)][::-1] + [(text, 1)] * (PACKED - 1)
+    for values, width in steps:
+        inside = np.maximum(a, b) + match + width <= n
         i, j = np.where(inside, a + match, 0), np.where(inside, b + match, 0)
-        match += (inside & (ranks[level][i] == ranks[level][j])) << level
+        match += (inside & (values[i] == values[j])) * width
     before = np.full(n, -1, dtype=np.int64)  # match with the suffix before, at the sampled positions
     before[a] = match
     before[order[0]] = 0
