@@ -10,23 +10,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retailkit import tables as T
 from retailkit.plans import audits, kpis, load, reports
+from retailkit.sources import storage
+from retailkit.sources.csv_files import CUSTOMER_COLUMNS, PRODUCT_COLUMNS, parse_customer_lines, parse_product_lines
+from retailkit.sources.files import accepted_rows, rejected_files
+from retailkit.sources.json_docs import ORDER_DOCUMENT_COLUMNS, parse_order_documents
 
 # Raw layer -------------------------------------------------------------------------------
 
 
+def _write(df: DataFrame, name: str) -> DataFrame:
+    """Replace the contents of the named table, and return them as written."""
+    return storage.replace_table(df, storage.table_folder(df.sparkSession, name))
+
+
+def _load(parsed: DataFrame, entity: str, columns: list[str]) -> DataFrame:
+    """Write the tables rejected_<entity> and raw_<entity>; returns the second."""
+    rejected = _write(rejected_files(parsed, entity), f"rejected_{entity}")
+    return _write(accepted_rows(parsed, rejected).select(*columns), f"raw_{entity}")
+
+
 def load_customer_files(spark: SparkSession, folder: str) -> DataFrame:
     """Typed raw customer records of accepted landing files."""
-    return T.raw_customers(spark, folder)
+    return _load(parse_customer_lines(T.customer_lines(spark, folder)), "customers", CUSTOMER_COLUMNS)
 
 
 def load_product_files(spark: SparkSession, folder: str) -> DataFrame:
     """Typed raw product records of accepted landing files."""
-    return T.raw_products(spark, folder)
+    return _load(parse_product_lines(T.product_lines(spark, folder)), "products", PRODUCT_COLUMNS)
 
 
 def load_order_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Raw order documents (variant) of accepted landing files."""
-    return T.raw_orders(spark, folder)
+    return _load(parse_order_documents(T.order_docs(spark, folder)), "orders", ORDER_DOCUMENT_COLUMNS)
 
 
 def rejected_landing_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,37 +55,37 @@ def rejected_landing_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_valid_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned customers, newest record per id."""
-    return T.valid_customers(spark, folder)
+    return _write(T.valid_customers(spark, folder), "valid_customers")
 
 
 def build_valid_products(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct cleaned product rows."""
-    return T.valid_products(spark, folder)
+    return _write(T.valid_products(spark, folder), "valid_products")
 
 
 def build_valid_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned order rows, one per order element with an order_id key."""
-    return T.valid_orders(spark, folder)
+    return _write(T.valid_orders(spark, folder), "valid_orders")
 
 
 def build_dim_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Customer dimension."""
-    return T.dim_customers(spark, folder)
+    return _write(T.dim_customers(spark, folder), "dim_customers")
 
 
 def build_dim_products(spark: SparkSession, folder: str) -> DataFrame:
     """Product dimension."""
-    return T.dim_products(spark, folder)
+    return _write(T.dim_products(spark, folder), "dim_products")
 
 
 def build_dim_date(spark: SparkSession, folder: str) -> DataFrame:
     """Date dimension of order dates."""
-    return T.dim_date(spark, folder)
+    return _write(T.dim_date(spark, folder), "dim_date")
 
 
 def build_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Order fact."""
-    return T.fact_orders(spark, folder)
+    return _write(T.fact_orders(spark, folder), "fact_orders")
 
 
 # KPIs --------------------------------------------------------------------------------------
@@ -243,8 +258,9 @@ def order_timestamp_parse_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validation_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.validation_quality_report(
+    report = audits.validation_quality_report(
         T.raw_customers(spark, folder), T.raw_products(spark, folder), T.order_elements(spark, folder))
+    return _write(report, "validation_quality_report")
 
 
 def orphan_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -292,17 +308,18 @@ def out_of_order_updates(spark: SparkSession, folder: str) -> DataFrame:
 def initial_load_and_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Load the initial-load files and write the raw and validated tables.
 
-    Tables go to a new run folder under the shared checkpoint folder; returns the row count
-    of each written table.
+    Tables go to a new run folder under the shared checkpoint folder, which replaces the one
+    before for ``layers.current_table``; returns the row count of each written table.
     """
-    from retailkit.plans.layers import write_raw_and_valid
+    from retailkit.plans.layers import set_current, write_raw_and_valid
     from retailkit.sources.landing import initial_files
-    from retailkit.sources.storage import new_run_folder
 
-    out = new_run_folder(spark, "initial_load")
-    return write_raw_and_valid(
+    out = storage.new_run_folder(spark, "initial_load")
+    counts = write_raw_and_valid(
         spark, initial_files(T.customer_lines(spark, folder)),
         initial_files(T.product_lines(spark, folder)), initial_files(T.order_docs(spark, folder)), out)
+    set_current(spark, "initial_load", out)
+    return counts
 
 
 def refresh_star_schema(spark: SparkSession, folder: str) -> DataFrame:
@@ -310,27 +327,31 @@ def refresh_star_schema(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns the row count of each of the four star tables.
     """
-    from retailkit.plans.layers import write_raw_and_valid, write_star
-    from retailkit.sources.storage import new_run_folder
+    from retailkit.plans.layers import set_current, write_raw_and_valid, write_star
 
-    out = new_run_folder(spark, "star_schema")
+    out = storage.new_run_folder(spark, "star_schema")
     write_raw_and_valid(spark, T.customer_lines(spark, folder), T.product_lines(spark, folder),
                         T.order_docs(spark, folder), out)
-    return write_star(spark, out)
+    counts = write_star(spark, out)
+    set_current(spark, "star_schema", out)
+    return counts
 
 
 # Streaming jobs --------------------------------------------------------------------------------
 
 
-def ingest_new_files(spark: SparkSession, folder: str) -> DataFrame:
+# ``state`` is the folder that holds a stream's tables and checkpoint. Called again with the same
+# one, a job reads only what has landed since; without it, it starts anew in a folder of its own.
+
+
+def ingest_new_files(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Stream the three landing tables into raw tables, each landing file once.
 
     Runs until all landed data is read, then returns the ingest log of accepted files.
     """
-    from retailkit.sources.storage import new_run_folder
     from retailkit.streaming import ingest
 
-    run = new_run_folder(spark, "ingest")
+    run = state or storage.new_run_folder(spark, "ingest")
     logs = []
     for entity, table in ((ingest.CUSTOMERS, T.CUSTOMER_LANDING), (ingest.PRODUCTS, T.PRODUCT_LANDING),
                           (ingest.ORDERS, T.ORDER_LANDING)):
@@ -344,60 +365,58 @@ def ingest_new_files(spark: SparkSession, folder: str) -> DataFrame:
     return out_df.select(*ingest.LOG_COLUMNS)
 
 
-def _run_merge(spark: SparkSession, folder: str, spec, landing_table: str) -> DataFrame:
-    from retailkit.sources.storage import new_run_folder
+def _run_merge(spark: SparkSession, folder: str, spec, landing_table: str, state: str | None) -> DataFrame:
     from retailkit.streaming import merge
 
-    run = new_run_folder(spark, spec.name)
+    run = state or storage.new_run_folder(spark, spec.name)
     merge.start_merge(spark, spec, folder, landing_table, run).awaitTermination()
-    return merge.current_target(spark, spec, run)
+    return merge.write_target(spark, spec, run)
 
 
-def merge_customers_stream(spark: SparkSession, folder: str) -> DataFrame:
+def merge_customers_stream(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """valid_customers after streaming every arriving customer file into it."""
     from retailkit.streaming.merge import CUSTOMER_MERGE
 
-    return _run_merge(spark, folder, CUSTOMER_MERGE, T.CUSTOMER_LANDING)
+    return _run_merge(spark, folder, CUSTOMER_MERGE, T.CUSTOMER_LANDING, state)
 
 
-def merge_products_stream(spark: SparkSession, folder: str) -> DataFrame:
+def merge_products_stream(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """valid_products after streaming every arriving product file into it."""
     from retailkit.streaming.merge import PRODUCT_MERGE
 
-    return _run_merge(spark, folder, PRODUCT_MERGE, T.PRODUCT_LANDING)
+    return _run_merge(spark, folder, PRODUCT_MERGE, T.PRODUCT_LANDING, state)
 
 
-def merge_orders_stream(spark: SparkSession, folder: str) -> DataFrame:
+def merge_orders_stream(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """orders_clean after streaming every order file into it."""
     from retailkit.streaming.merge import ORDER_MERGE
 
-    return _run_merge(spark, folder, ORDER_MERGE, T.ORDER_LANDING)
+    return _run_merge(spark, folder, ORDER_MERGE, T.ORDER_LANDING, state)
 
 
-def _run_live(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def _run_live(spark: SparkSession, folder: str, table: str, state: str | None) -> DataFrame:
     from dataclasses import replace
 
-    from retailkit.sources import storage
     from retailkit.streaming import live, merge
 
     spec = replace(merge.ORDER_MERGE, hooks=(live.refresh_live_tables,))
-    run = storage.new_run_folder(spark, table)
+    run = state or storage.new_run_folder(spark, table)
     merge.start_merge(spark, spec, folder, T.ORDER_LANDING, run).awaitTermination()
     return storage.read_latest(spark, f"{run}/{table}")
 
 
-def live_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
+def live_fact_orders(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Order fact rebuilt from orders_clean after each merged batch; the latest version."""
     from retailkit.streaming.live import LIVE_FACT
 
-    return _run_live(spark, folder, LIVE_FACT)
+    return _run_live(spark, folder, LIVE_FACT, state)
 
 
-def live_kpi_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+def live_kpi_snapshot(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Headline KPIs over orders_clean, refreshed after each merged batch; the latest."""
     from retailkit.streaming.live import LIVE_KPIS
 
-    return _run_live(spark, folder, LIVE_KPIS)
+    return _run_live(spark, folder, LIVE_KPIS, state)
 
 
 def kpi_history_by_arrival_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -407,12 +426,11 @@ def kpi_history_by_arrival_day(spark: SparkSession, folder: str) -> DataFrame:
     return kpi_history(T.order_docs(spark, folder))
 
 
-def streaming_orders_by_arrival_day(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_orders_by_arrival_day(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Running per-arrival-day order counts and amounts, kept as order files stream in."""
-    from retailkit.sources.storage import new_run_folder
     from retailkit.streaming import live
 
-    run = new_run_folder(spark, "arrivals")
+    run = state or storage.new_run_folder(spark, "arrivals")
     live.start_arrival_counts(spark, folder, T.ORDER_LANDING, run).awaitTermination()
     return live.arrival_counts(spark, run)
 
@@ -451,7 +469,9 @@ def order_cancellation_model(spark: SparkSession, folder: str) -> DataFrame:
     latest = audits.latest_order_state(
         T.valid_orders(spark, folder, keep=("file_name", "received_at", "position")),
         columns=("customer_id", "order_amount", "payment_method", "city", "status", "updated_at"))
-    rows = model.training_rows(latest, T.dim_customers(spark, folder)).persist()
+    path = storage.new_run_folder(spark, "cancellation_rows")
+    storage.write_new_table(model.training_rows(latest, T.dim_customers(spark, folder)), path)
+    rows = spark.read.parquet(path)
     fitted = model.fit(rows)
     return model.predictions(fitted, rows)
 

@@ -63,7 +63,8 @@ def ordered_upsert(target: DataFrame, changes: DataFrame, key: str,
         *[F.col(c).alias(f"_new_{c}") for c in update_columns],
         F.lit(True).alias("_matched"),
     )
-    joined = target.join(updates, F.col(key) == F.col("_key"), "left")
+    # Target rows without a key match nothing; they stay out of the join and of its hot NULL key.
+    joined = target.where(F.col(key).isNotNull()).join(updates, F.col(key) == F.col("_key"), "left")
     updated = joined.select(*[
         F.when(F.col("_matched"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
         if c in update_columns else F.col(c)
@@ -73,4 +74,5 @@ def ordered_upsert(target: DataFrame, changes: DataFrame, key: str,
     target_keys = target.select(F.col(key).alias("_key")).where(F.col("_key").isNotNull())
     inserted = final.join(target_keys, F.col(key) == F.col("_key"), "left_anti")
     null_keys = changes.where(F.col(key).isNull()).select(*columns)
-    return updated.unionByName(inserted.select(*columns)).unionByName(null_keys)
+    kept = target.where(F.col(key).isNull())
+    return updated.unionByName(kept).unionByName(inserted.select(*columns)).unionByName(null_keys)

@@ -145,8 +145,11 @@ def orphan_fact_keys(fact: DataFrame, customers: DataFrame, products: DataFrame)
         .distinct().withColumn("_has_customer", F.lit(True))
     prod_keys = products.select("product_id").where(F.col("product_id").isNotNull()) \
         .distinct().withColumn("_has_product", F.lit(True))
-    flagged = fact.select("order_id", "customer_id", "product_id") \
-        .join(cust_keys, "customer_id", "left").join(prod_keys, "product_id", "left")
+    keys = fact.select("order_id", "customer_id", "product_id")
+    # Rows without a customer match nothing, so they stay out of that join and its hot NULL key.
+    known = keys.where(F.col("customer_id").isNotNull()).join(cust_keys, "customer_id", "left")
+    unknown = keys.where(F.col("customer_id").isNull()).withColumn("_has_customer", F.lit(None).cast("boolean"))
+    flagged = known.unionByName(unknown).join(prod_keys, "product_id", "left")
     missing_c = F.col("_has_customer").isNull()
     missing_p = F.col("_has_product").isNull()
     return flagged.where(missing_c | missing_p).select(
@@ -164,17 +167,14 @@ def duplicate_product_ids(valid_products: DataFrame) -> DataFrame:
 def duplicate_order_ids(valid_orders: DataFrame) -> DataFrame:
     """Order ids on two or more validated rows: rows, distinct statuses, distinct files.
 
-    ``valid_orders`` carries file_name. Distinct counts are taken over (order_id, value)
-    pairs reduced map-side, so an order repeated very often is not collected anywhere.
+    ``valid_orders`` carries file_name. Rows are first counted per order, status and file.
     """
-    rows = valid_orders.where(F.col("order_id").isNotNull())
-    counts = rows.groupBy("order_id").agg(_count().alias("rows")).where(F.col("rows") >= 2)
-    statuses = rows.select("order_id", "status").distinct() \
-        .groupBy("order_id").agg(_count().alias("statuses"))
-    files = rows.select("order_id", "file_name").distinct() \
-        .groupBy("order_id").agg(_count().alias("files"))
-    return counts.join(statuses, "order_id").join(files, "order_id") \
-        .select("order_id", "rows", "statuses", "files")
+    seen = valid_orders.where(F.col("order_id").isNotNull()) \
+        .groupBy("order_id", "status", "file_name").agg(_count().alias("n"))
+    return seen.groupBy("order_id").agg(
+        F.sum("n").alias("rows"), F.count_distinct("status").alias("statuses"),
+        F.count_distinct("file_name").alias("files"),
+    ).where(F.col("rows") >= 2)
 
 
 def customer_version_audit(raw_customers: DataFrame) -> DataFrame:
@@ -266,17 +266,14 @@ def order_status_history(valid_orders: DataFrame) -> DataFrame:
 def out_of_order_updates(valid_orders: DataFrame) -> DataFrame:
     """Order versions received after a version of the same order with a later updated_at.
 
-    Versions are reduced to one row per order and arrival instant first; each arrival is
-    then compared with the latest updated_at of all earlier arrivals.
+    Repeats are dropped first; each version is then compared with the latest updated_at of all
+    earlier arrivals.
     """
     rows = valid_orders.where(F.col("order_id").isNotNull() & F.col("updated_at").isNotNull()) \
-        .select("order_id", "updated_at", "received_at")
-    per_arrival = rows.groupBy("order_id", "received_at").agg(F.max("updated_at").alias("hi"))
-    earlier = Window.partitionBy("order_id").orderBy("received_at") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    newest_before = per_arrival.select(
-        "order_id", "received_at", F.max("hi").over(earlier).alias("newer_updated_at"))
-    return rows.distinct().join(newest_before, ["order_id", "received_at"]) \
+        .select("order_id", "updated_at", "received_at").distinct()
+    earlier = Window.partitionBy("order_id").orderBy(F.unix_micros("received_at")) \
+        .rangeBetween(Window.unboundedPreceding, -1)
+    return rows.withColumn("newer_updated_at", F.max("updated_at").over(earlier)) \
         .where(F.col("newer_updated_at") > F.col("updated_at")) \
         .select("order_id", "updated_at", "received_at", "newer_updated_at")
 
@@ -289,26 +286,23 @@ def landing_file_summary(customer_lines: DataFrame, product_lines: DataFrame,
     else, so the summary costs one pass over the landing rows per entity.
     """
     from retailkit.sources.csv_files import parse_customer_lines, parse_product_lines
+    from retailkit.sources.files import file_parts
     from retailkit.sources.json_docs import parse_order_documents
 
-    def per_entity(parsed: DataFrame, entity: str) -> DataFrame:
-        files = parsed.groupBy("file_name").agg(
-            F.min("received_at").alias("received_at"),
-            _count().alias("records"),
-            F.count("bad_reason").alias("bad"),
-        )
-        ok = F.col("bad") == 0
+    def per_entity(landing: DataFrame, parsed: DataFrame, entity: str) -> DataFrame:
+        files = file_parts(landing, parsed)
+        ok = F.col("bad_records") == 0
         return files.agg(
             _count().alias("files"),
             _count_if(ok).alias("accepted_files"),
             _count_if(~ok).alias("rejected_files"),
-            F.coalesce(F.sum(F.when(ok, F.col("records"))), F.lit(0)).cast("long").alias("records_loaded"),
+            F.coalesce(F.sum(F.when(ok, F.col("record_count"))), F.lit(0)).cast("long").alias("records_loaded"),
             F.min("received_at").alias("first_received"),
             F.max("received_at").alias("last_received"),
         ).select(F.lit(entity).alias("entity"), "*")
 
     return (
-        per_entity(parse_customer_lines(customer_lines), "customers")
-        .unionByName(per_entity(parse_product_lines(product_lines), "products"))
-        .unionByName(per_entity(parse_order_documents(order_docs), "orders"))
+        per_entity(customer_lines, parse_customer_lines(customer_lines), "customers")
+        .unionByName(per_entity(product_lines, parse_product_lines(product_lines), "products"))
+        .unionByName(per_entity(order_docs, parse_order_documents(order_docs), "orders"))
     )

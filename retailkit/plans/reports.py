@@ -258,9 +258,9 @@ def repeat_purchase_rate(fact: DataFrame) -> DataFrame:
     ).withColumn("repeat_rate", percent(F.col("repeat_buyers"), F.col("buyers")))
 
 
-def _first_months(done: DataFrame) -> DataFrame:
-    """Per customer, the first month of its completed rows (first day of that month)."""
-    return done.groupBy("customer_id").agg(F.min("month_start").alias("first_month"))
+def _first_month() -> Column:
+    """The customer's first month, over rows that hold each of its months once."""
+    return F.min("month_start").over(Window.partitionBy("customer_id"))
 
 
 def _completed_by_month(fact: DataFrame) -> DataFrame:
@@ -273,15 +273,13 @@ def new_vs_returning_customers_monthly(fact: DataFrame) -> DataFrame:
 
     A revenue over no customers is NULL, as a SQL sum.
 
-    Rows are first reduced to one per customer and month, so the join with each customer's
-    first month carries one row per active customer-month.
+    Rows are first reduced to one per customer and month, so the window that finds each
+    customer's first month holds its months, not its orders.
     """
     done = _completed_by_month(fact)
     per_month = done.groupBy("customer_id", "month_start").agg(
         F.sum(F.col("order_amount").cast(_MONEY)).alias("rev"))
-    first = _first_months(per_month)
-    tagged = per_month.join(first, "customer_id") \
-        .withColumn("is_new", F.col("month_start") == F.col("first_month"))
+    tagged = per_month.withColumn("is_new", F.col("month_start") == _first_month())
     new = F.col("is_new")
     return tagged.groupBy("month_start").agg(
         _count_if(new).alias("new_customers"),
@@ -298,19 +296,18 @@ def cohort_retention_monthly(fact: DataFrame) -> DataFrame:
     """Per first-purchase month (cohort) and months since: active members and cohort size."""
     done = _completed_by_month(fact)
     active = done.select("customer_id", "month_start").distinct()
-    first = _first_months(active)
-    sizes = first.groupBy("first_month").agg(_count().alias("cohort_size"))
-    months_after = F.months_between("month_start", "first_month").cast("int")
-    counts = active.join(first, "customer_id") \
-        .groupBy("first_month", months_after.alias("months_after")) \
+    months_after = F.months_between("month_start", "cohort_month").cast("int")
+    counts = active.withColumn("cohort_month", _first_month()) \
+        .groupBy("cohort_month", months_after.alias("months_after")) \
         .agg(_count().alias("active"))
-    return counts.join(sizes, "first_month").select(
-        F.col("first_month").alias("cohort_month"), "months_after", "active", "cohort_size")
+    # Every member is active in month 0.
+    size = F.max(F.when(F.col("months_after") == 0, F.col("active"))).over(Window.partitionBy("cohort_month"))
+    return counts.select("cohort_month", "months_after", "active", size.alias("cohort_size"))
 
 
 def stock_value_by_category(products: DataFrame) -> DataFrame:
     """Distinct products, units in stock and stock value (price times units) per category."""
-    value = F.col("price").cast(_MONEY) * F.col("stock_quantity").cast(_MONEY)
+    value = (F.col("price") * F.col("stock_quantity")).cast(_MONEY)
     return products.groupBy("category").agg(
         F.countDistinct("product_id").alias("products"),
         F.sum("stock_quantity").cast("long").alias("units"),
@@ -323,9 +320,9 @@ def out_of_stock_with_demand(fact: DataFrame, products: DataFrame) -> DataFrame:
     out = products.where(
         (F.col("availability_status") == F.lit(S.OUT_OF_STOCK)) | (F.col("stock_quantity") == 0)
     ).select("product_id").distinct()
-    pending = fact.where(F.col("status") == F.lit(S.PENDING)).join(out, "product_id", "left_semi")
-    return pending.groupBy("product_id").agg(
+    pending = fact.where(F.col("status") == F.lit(S.PENDING)).groupBy("product_id").agg(
         _count().alias("pending_orders"), exact_sum("order_amount").alias("pending_amount"))
+    return pending.join(out, "product_id", "left_semi")
 
 
 def inactive_customers(fact: DataFrame, customers: DataFrame) -> DataFrame:
@@ -348,22 +345,14 @@ def unsold_products(fact: DataFrame, products: DataFrame) -> DataFrame:
         .join(sold, "product_id", "left_anti")
 
 
-def approx_daily_active_customers(fact: DataFrame, rsd: float = 0.01,
-                                  exact_below: int = 200) -> DataFrame:
-    """Distinct customers with a completed order per date, from a HyperLogLog++ sketch.
+def approx_daily_active_customers(fact: DataFrame) -> DataFrame:
+    """Distinct customers with a completed order per date.
 
-    Sketches are merged map-side, so a busy day costs one sketch per task. Dates whose
-    estimate is below ``exact_below`` (small days, which hold few rows) are recounted
-    exactly, so small counts carry no sketch error.
+    Small days must be exact, so all are: the distinct pairs of date and customer are combined
+    map-side and counted.
     """
-    active = completed(fact).where(F.col("customer_id").isNotNull()).select("date_id", "customer_id")
-    estimate = active.groupBy("date_id").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("active_customers"))
-    small = estimate.where(F.col("active_customers") < exact_below).select("date_id")
-    exact = active.join(small, "date_id", "left_semi").groupBy("date_id") \
-        .agg(F.countDistinct("customer_id").alias("active_customers"))
-    large = estimate.where(F.col("active_customers") >= exact_below)
-    return large.unionByName(exact).select("date_id", F.col("active_customers").cast("long"))
+    active = completed(fact).where(F.col("customer_id").isNotNull()).select("date_id", "customer_id").distinct()
+    return active.groupBy("date_id").agg(_count().alias("active_customers"))
 
 
 def approx_order_amount_quantiles(fact: DataFrame, customers: DataFrame,

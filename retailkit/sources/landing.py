@@ -13,69 +13,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailkit.settings import INITIAL_LOAD_END
+from retailkit.sources.storage import is_folder
 
 CSV_LANDING_SCHEMA = "file_name string, received_at timestamp, line string"
 JSON_LANDING_SCHEMA = "file_name string, received_at timestamp, body string"
 
 
-# Compressed input bytes one parsing task should take at least before rows are spread.
-SPREAD_BYTES_PER_TASK = 256 * 1024
+def read_landing(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
+    """Batch read of a landing table stored as Parquet (a file or a folder of files).
 
-
-# Most files whose sizes are looked up one by one on the driver.
-MAX_SIZED_FILES = 64
-
-
-def input_bytes(df: DataFrame, max_files: int = MAX_SIZED_FILES) -> int | None:
-    """Total size of the files a DataFrame reads; None when they are not known (a stream
-    micro-batch does not list its files) or are more than ``max_files``, so the driver never
-    asks the file system about more than a few files."""
-    names = df.inputFiles()
-    if not names or len(names) > max_files:
-        return None
-    sc = df.sparkSession.sparkContext
-    conf = sc._jsc.hadoopConfiguration()
-    total = 0
-    for name in names:
-        path = sc._jvm.org.apache.hadoop.fs.Path(name)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    return total
-
-
-def spread(df: DataFrame, bytes_per_task: int = SPREAD_BYTES_PER_TASK) -> DataFrame:
-    """Spread rows over more tasks when a few large files would be parsed by a few tasks.
-
-    A landing table stored as a few large Parquet files with one row group each is read by
-    one task per file, which would parse every line and document of the file alone. Rows are
-    then dealt round-robin (no file or repeated row can skew that) into one task per
-    ``bytes_per_task`` of input, at most one per core. Input already split into enough
-    partitions (many files, as at scale) is left as it is.
+    Spark splits the files by size. A table stored as one large row group is parsed by one
+    task; ``partitions`` deals its rows out to that many, at the cost of a shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    partitions = df.rdd.getNumPartitions()
-    if partitions >= cores:
-        return df
-    size = input_bytes(df)
-    wanted = cores if size is None else min(cores, size // bytes_per_task)
-    return df.repartition(wanted) if wanted > partitions else df
-
-
-def read_landing(spark: SparkSession, path: str) -> DataFrame:
-    """Batch read of a landing table stored as Parquet (a file or a folder of files)."""
-    return spread(spark.read.parquet(path))
+    df = spark.read.parquet(path)
+    return df.repartition(partitions) if partitions else df
 
 
 def landing_stream(spark: SparkSession, folder: str, pattern: str, schema: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of the Parquet files in ``folder`` whose names match ``pattern``.
+    """Streaming read of a landing table: the Parquet files in the folder ``folder/pattern``,
+    or, if there is no such folder, the files in ``folder`` whose names match ``pattern``.
 
     Each new Parquet file is picked up once; the query's checkpoint records which files
     were read, so a restarted query resumes after the last committed batch.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    table = f"{folder.rstrip('/')}/{pattern}"
+    if is_folder(spark, table):
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", pattern).parquet(folder)
 
 
 def _from_text(reader_df: DataFrame, column: str) -> DataFrame:

@@ -73,6 +73,12 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """The path exists and is a folder."""
+    fs, p = _hadoop_path(spark, path)
+    return fs.isDirectory(p)
+
+
 def _complete_attempts(spark: SparkSession, table: str, version: str = "*") -> dict[int, str]:
     """Folder of the first complete attempt of each version, by version.
 
@@ -116,12 +122,30 @@ def version_paths(spark: SparkSession, table: str, versions: Sequence[int]) -> l
     return [found[v] for v in versions]
 
 
-def write_version(df: DataFrame, table: str, version: int) -> None:
-    """Write one version of a snapshot table into a new attempt folder.
+def write_version(df: DataFrame, table: str, version: int) -> str:
+    """Write one version of a snapshot table into a new attempt folder; returns that folder.
 
     An earlier unfinished attempt is left as it is; readers skip it for lack of a marker.
     """
-    df.write.mode("errorifexists").parquet(f"{table}/v={version}.{uuid.uuid4().hex[:12]}")
+    path = f"{table}/v={version}.{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def table_folder(spark: SparkSession, name: str) -> str:
+    """Where the batch jobs keep the versions of a named table, the same in every run."""
+    return f"{shared_folder(spark)}/retailkit/tables/{name}"
+
+
+def replace_table(df: DataFrame, table: str) -> DataFrame:
+    """Write the rows as the newest version of a table, and return them read back.
+
+    Readers of the table see the earlier contents until the write is complete, then these.
+    """
+    spark = df.sparkSession
+    newest = latest_version(spark, table)
+    path = write_version(df, table, 0 if newest is None else newest + 1)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def ensure_version(spark: SparkSession, df: DataFrame, table: str, version: int) -> bool:

@@ -1,10 +1,11 @@
 """Keep the validated tables current with streaming upserts.
 
-Each landing table is read as a stream; every micro-batch cleans the rows of its accepted
-files with the same rules as the batch build. The target is kept merge-on-read: base
+Each landing table is read as a stream; every micro-batch cleans its good records with the
+same rules as the batch build and lists the files it saw. A file may come in parts over several
+batches: it counts as one, and is left out if any part has a bad record. The target is kept merge-on-read: base
 snapshots (version 0 is the initial target) plus one change version per micro-batch. The
-current target is the newest base upserted with the later changes in order of batch,
-received_at and file_name, as one set-based merge (see ``operators.upsert``), which equals
+current target is the newest base upserted with the later changes in order of
+batch, received_at and file_name, as one set-based merge (see ``operators.upsert``), which equals
 applying every file's MERGE one after another. A micro-batch therefore writes only its own
 rows; compaction every few batches writes a new base. A replayed batch finds its change
 version complete and writes nothing, so NULL keys (always inserted) never repeat.
@@ -38,7 +39,6 @@ from retailkit.sources.landing import (
     arrival_files,
     initial_files,
     landing_stream,
-    spread,
 )
 
 BatchHook = Callable[[SparkSession, DataFrame, int, str], None]
@@ -54,32 +54,40 @@ class MergeSpec:
     columns: list[str]
     update_columns: list[str]
     reduce_order: Callable[[], list[Column]]
-    changes: Callable[[DataFrame], DataFrame]
+    parse: Callable[[DataFrame], DataFrame]
+    clean: Callable[[DataFrame], DataFrame]
     arrivals_only: bool
     hooks: Sequence[BatchHook] = field(default_factory=tuple)
 
 
-def customer_changes(lines: DataFrame, at: datetime | None = None) -> DataFrame:
-    """Cleaned customer rows of accepted files, with file order and line for tie-breaks."""
-    raw = accepted_rows(parse_customer_lines(lines))
+def clean_customers(raw: DataFrame, at: datetime | None = None) -> DataFrame:
+    """Cleaned customer rows, with file order and line for tie-breaks."""
     return validate.clean_customers(raw, at).select(
         *VALID_CUSTOMER_COLUMNS, "received_at", "file_name", "line")
 
 
-def product_changes(lines: DataFrame) -> DataFrame:
-    """Distinct cleaned product rows of each accepted file."""
-    raw = accepted_rows(parse_product_lines(lines))
+def clean_products(raw: DataFrame) -> DataFrame:
+    """Distinct cleaned product rows of each file."""
     return validate.clean_products(raw.select(*VALID_PRODUCT_COLUMNS, "received_at", "file_name")) \
         .select(*VALID_PRODUCT_COLUMNS, "received_at", "file_name").distinct()
 
 
-def order_changes(docs: DataFrame) -> DataFrame:
-    """Incrementally cleaned order rows (USD converted, all INR) of accepted files."""
-    raw = accepted_rows(parse_order_documents(docs))
+def clean_orders(raw: DataFrame) -> DataFrame:
+    """Incrementally cleaned order rows (USD converted, all INR)."""
     elements = validate.order_elements(raw)
     return validate.clean_order_changes(elements, keep=("file_name", "received_at", "position"))
 
 
+def customer_changes(lines: DataFrame) -> DataFrame:
+    """Cleaned customer rows of accepted files."""
+    return clean_customers(accepted_rows(parse_customer_lines(lines)))
+
+
+def order_changes(docs: DataFrame) -> DataFrame:
+    """Incrementally cleaned order rows of accepted files."""
+    return clean_orders(accepted_rows(parse_order_documents(docs)))
+
+
 def product_tie_break() -> list[Column]:
     """Several distinct rows of one id in one file: any may win; pick one deterministically."""
     return [F.col(c).asc_nulls_first() for c in (
@@ -99,7 +107,8 @@ CUSTOMER_MERGE = MergeSpec(
     columns=VALID_CUSTOMER_COLUMNS,
     update_columns=["name", "email", "phone", "gender", "age", "country", "created_at", "load_ts"],
     reduce_order=customer_recency,
-    changes=customer_changes,
+    parse=parse_customer_lines,
+    clean=clean_customers,
     arrivals_only=True,
 )
 
@@ -110,7 +119,8 @@ PRODUCT_MERGE = MergeSpec(
     columns=VALID_PRODUCT_COLUMNS,
     update_columns=["product_name", "category", "price", "stock_quantity", "availability_status"],
     reduce_order=product_tie_break,
-    changes=product_changes,
+    parse=parse_product_lines,
+    clean=clean_products,
     arrivals_only=True,
 )
 
@@ -121,14 +131,16 @@ ORDER_MERGE = MergeSpec(
     columns=ORDERS_CLEAN_COLUMNS,
     update_columns=["order_amount", "currency", "status", "updated_at"],
     reduce_order=order_recency,
-    changes=order_changes,
+    parse=parse_order_documents,
+    clean=clean_orders,
     arrivals_only=False,
 )
 
 
 def empty_target(spark: SparkSession, spec: MergeSpec) -> DataFrame:
     """A target with the right columns and no rows."""
-    schema = order_changes(spark.createDataFrame([], JSON_LANDING_SCHEMA)).select(*spec.columns).schema
+    nothing = spec.parse(spark.createDataFrame([], spec.landing_schema))
+    schema = spec.clean(nothing).select(*spec.columns).schema
     return spark.createDataFrame([], schema)
 
 
@@ -147,9 +159,9 @@ VERSION = "_version"
 CHANGE_ORDER = (VERSION, "received_at", "file_name")
 
 
-def _tables(spec: MergeSpec, folder: str) -> tuple[str, str]:
-    """The target's base snapshots and the per-batch change table."""
-    return f"{folder}/{spec.name}", f"{folder}/{spec.name}_changes"
+def _tables(spec: MergeSpec, folder: str) -> tuple[str, str, str]:
+    """The target's base snapshots, and the changes and files of each batch."""
+    return f"{folder}/{spec.name}", f"{folder}/{spec.name}_changes", f"{folder}/{spec.name}_files"
 
 
 def current_target(spark: SparkSession, spec: MergeSpec, folder: str,
@@ -157,16 +169,23 @@ def current_target(spark: SparkSession, spec: MergeSpec, folder: str,
     """The target after batch version ``as_of`` (default: the newest).
 
     The newest base snapshot at or before ``as_of`` is merged with the change versions
-    written after it, in version order, as one set-based upsert.
+    written after it, in version order, as one set-based upsert. A base that was written
+    between two parts of one file is passed over for an older one.
     """
-    base_table, changes_table = _tables(spec, folder)
-    base_version = storage.latest_version(spark, base_table, below=None if as_of is None else as_of + 1)
-    base = storage.read_version(spark, base_table, base_version)
-    versions = [v for v in storage.committed_versions(spark, changes_table)
-                if v > base_version and (as_of is None or v <= as_of)]
-    if not versions:
-        return base
-    changes = spark.read.parquet(*storage.version_paths(spark, changes_table, versions))
+    base_table, changes_table, files_table = _tables(spec, folder)
+    below = None if as_of is None else as_of + 1
+    bases = [v for v in storage.committed_versions(spark, base_table) if below is None or v < below]
+    versions = [v for v in storage.committed_versions(spark, changes_table) if below is None or v < below]
+    if not versions or versions[-1] <= bases[-1]:
+        return storage.read_version(spark, base_table, bases[-1])
+    parts = spark.read.parquet(*storage.version_paths(spark, files_table, versions))
+    files = parts.groupBy("file_name").agg(
+        F.min(VERSION).alias(VERSION), F.max(VERSION).alias("last"), F.max("bad").alias("bad"))
+    while not files.where((F.col(VERSION) <= bases[-1]) & (F.col("last") > bases[-1])).isEmpty():
+        bases.pop()
+    base = storage.read_version(spark, base_table, bases[-1])
+    later = storage.version_paths(spark, changes_table, [v for v in versions if v > bases[-1]])
+    changes = spark.read.parquet(*later).join(files.where(~F.col("bad")).select("file_name", VERSION), "file_name")
     merged = ordered_upsert(base, changes, spec.key, spec.update_columns, spec.reduce_order(),
                             batch_order=CHANGE_ORDER)
     return merged.select(*spec.columns)
@@ -181,12 +200,14 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, spec: Merg
     versions the current target is written as a new base snapshot, which bounds the changes
     a reader merges.
     """
-    base_table, changes_table = _tables(spec, folder)
+    base_table, changes_table, files_table = _tables(spec, folder)
     version = batch_id + 1
     if not storage.is_complete(spark, changes_table, version):
-        rows = spread(arrival_files(batch) if spec.arrivals_only else batch)
-        changes = spec.changes(rows).withColumn(VERSION, F.lit(version))
-        storage.write_version(changes, changes_table, version)
+        parsed = spec.parse(arrival_files(batch) if spec.arrivals_only else batch)
+        files = parsed.groupBy("file_name").agg((F.count("bad_reason") > 0).alias("bad"))
+        storage.ensure_version(spark, files.withColumn(VERSION, F.lit(version)), files_table, version)
+        good = parsed.where(F.col("bad_reason").isNull())
+        storage.write_version(spec.clean(good), changes_table, version)
     if version % compact_every == 0:
         storage.ensure_version(spark, current_target(spark, spec, folder, as_of=version),
                                base_table, version)
@@ -196,10 +217,18 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, spec: Merg
             hook(spark, target, version, folder)
 
 
+def write_target(spark: SparkSession, spec: MergeSpec, folder: str) -> DataFrame:
+    """Write the current target as a base snapshot, unless it is one already; returns it."""
+    base_table, changes_table, _ = _tables(spec, folder)
+    version = storage.latest_version(spark, changes_table) or 0
+    storage.ensure_version(spark, current_target(spark, spec, folder), base_table, version)
+    return storage.read_latest(spark, base_table)
+
+
 def prepare_target(spark: SparkSession, spec: MergeSpec, folder: str,
                    landing: DataFrame | None = None) -> None:
     """Write base version 0 of the target once; an existing one is kept on restart."""
-    base_table, _ = _tables(spec, folder)
+    base_table = _tables(spec, folder)[0]
     if storage.latest_version(spark, base_table) is None:
         storage.write_version(initial_target(spark, spec, landing).select(*spec.columns), base_table, 0)
         for hook in spec.hooks:
@@ -217,9 +246,8 @@ def start_merge(spark: SparkSession, spec: MergeSpec, landing_folder: str, patte
     batch DataFrames of landing rows (such as landed text files). A new base snapshot is
     written every ``compact_every`` batches.
     """
-    landing = initial if initial is not None else spread(spark.read.schema(spec.landing_schema)
-                                                         .option("pathGlobFilter", pattern)
-                                                         .parquet(landing_folder))
+    landing = initial if initial is not None else spark.read.schema(spec.landing_schema).parquet(
+        f"{landing_folder.rstrip('/')}/{pattern}")
     prepare_target(spark, spec, folder, landing)
     stream = source if source is not None else landing_stream(
         spark, landing_folder, pattern, spec.landing_schema, max_files_per_trigger)

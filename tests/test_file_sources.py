@@ -51,27 +51,3 @@ def test_stream_ingest_from_files(spark, scratch):
     log = ingest.ingest_log(spark, out).collect()
     assert sorted(os.path.basename(r.file_name) for r in log) == ["customers_1.csv", "customers_2.csv"]
     assert sorted(r.customer_id for r in ingest.raw_table(spark, out).collect()) == ["C1", "C2"]
-
-
-def test_spread_keeps_rows_and_bounds_size_lookups(spark, scratch):
-    from retailkit.sources.landing import input_bytes, spread
-
-    one = os.path.join(scratch, "one")
-    data = [(f"f{i % 3}.csv", None, f"line {i}") for i in range(5000)]
-    df = spark.createDataFrame(data, "file_name string, received_at timestamp, line string")
-    df.coalesce(1).write.parquet(one)
-    single = spark.read.parquet(one)
-    assert single.rdd.getNumPartitions() == 1
-    size = input_bytes(single)
-    assert size and size > 0
-    cores = spark.sparkContext.defaultParallelism
-    spread_out = spread(single, bytes_per_task=max(1, size // cores))
-    assert spread_out.rdd.getNumPartitions() == cores
-    assert sorted(spread_out.collect()) == sorted(single.collect())
-    # A whole task's worth of bytes or more: left as it is.
-    assert spread(single, bytes_per_task=size + 1).rdd.getNumPartitions() == 1
-
-    many = os.path.join(scratch, "many")
-    df.repartition(6).write.parquet(many)
-    assert input_bytes(spark.read.parquet(many), max_files=3) is None
-    assert input_bytes(spark.read.parquet(many), max_files=6) > 0

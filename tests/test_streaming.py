@@ -182,3 +182,73 @@ def test_tables_written_together_and_failures_raised(spark, scratch):
     with pytest.raises(ValueError, match="write failed"):
         storage.run_together([lambda: done.append(1), fails, lambda: done.append(2)])
     assert sorted(done) == [1, 2]
+
+
+def split_files(spark, folder: str) -> None:
+    """A landing table of two part files. Three made-up order files span both: one is good, one
+    has its broken document in the second part, one is a lone document."""
+    at = "timestamp'2025-02-01 00:00:00'"
+    bodies = [("good.json", '[{"order_id": "A", "product_id": "P", "order_amount": 1, "updated_at": "2025-01-01 00:00:00"}]'),
+              ("bad.json", '[{"order_id": "B", "product_id": "P", "order_amount": 2}]'),
+              ("good.json", '[{"order_id": "C", "product_id": "P", "order_amount": 3}]'),
+              ("bad.json", '[{"order_id": '),
+              ("last.json", '[{"order_id": "A", "product_id": "P", "order_amount": 9, "updated_at": "2025-01-02 00:00:00"}]')]
+    for name, part in (("part-0.parquet", bodies[:2]), ("part-1.parquet", bodies[2:])):
+        df = spark.createDataFrame(part, "file_name string, body string").selectExpr("file_name", f"{at} as received_at", "body")
+        write_chunk(df, f"{folder}/order_docs.parquet", name)
+
+
+def test_files_in_parts_are_judged_whole(spark, scratch):
+    split_files(spark, scratch)
+    one = {"max_files_per_trigger": 1}
+    ingest.start_ingest(spark, scratch, "order_docs.parquet", ingest.ORDERS, f"{scratch}/in", **one).awaitTermination()
+    log = {r.file_name: r.record_count for r in ingest.ingest_log(spark, f"{scratch}/in").collect()}
+    assert log == {"good.json": 2, "last.json": 1}
+    assert [r.file_name for r in ingest.rejected_files(spark, f"{scratch}/in").collect()] == ["bad.json"]
+    assert ingest.raw_table(spark, f"{scratch}/in").count() == 3
+
+    # With a base snapshot after every batch, the one between the parts is passed over.
+    for every in (20, 1):
+        out = f"{scratch}/merge{every}"
+        merge.start_merge(spark, merge.ORDER_MERGE, scratch, "order_docs.parquet", out, compact_every=every, **one).awaitTermination()
+        rows = merge.current_target(spark, merge.ORDER_MERGE, out).collect()
+        assert sorted((r.order_id, r.order_amount) for r in rows) == [("A", 9.0), ("C", 3.0)]
+
+    live.start_arrival_counts(spark, scratch, "order_docs.parquet", f"{scratch}/days", **one).awaitTermination()
+    assert [(r.orders, r.amount) for r in live.arrival_counts(spark, f"{scratch}/days").collect()] == [(3, 13.0)]
+
+
+def test_header_only_file_is_logged(spark, scratch):
+    from retailkit.settings import CUSTOMER_HEADER
+
+    df = spark.createDataFrame([("empty.csv", CUSTOMER_HEADER)], "file_name string, line string") \
+        .selectExpr("file_name", "timestamp'2025-02-01 00:00:00' as received_at", "line")
+    write_chunk(df, f"{scratch}/landing", "customers.parquet")
+    ingest.start_ingest(spark, f"{scratch}/landing", "*.parquet", ingest.CUSTOMERS, f"{scratch}/in").awaitTermination()
+    assert [(r.file_name, r.record_count) for r in ingest.ingest_log(spark, f"{scratch}/in").collect()] == [("empty.csv", 0)]
+
+
+def test_jobs_resume_from_their_state(spark, data_dir, scratch):
+    from retailkit import catalog
+
+    docs = spark.read.parquet(f"{data_dir}/sf0.001/order_docs.parquet")
+    parts = chunks(docs, 2)
+    write_chunk(parts[0], f"{scratch}/order_docs.parquet", "part-0.parquet")
+    catalog.merge_orders_stream(spark, scratch, f"{scratch}/state")
+    write_chunk(parts[1], f"{scratch}/order_docs.parquet", "part-1.parquet")
+    got = canon(catalog.merge_orders_stream(spark, scratch, f"{scratch}/state"))
+    assert storage.committed_versions(spark, f"{scratch}/state/orders_clean_changes") == [1, 2]
+    assert got == canon(catalog.merge_orders_stream(spark, f"{data_dir}/sf0.001"))
+
+
+def test_written_tables_are_replaced(spark, data_dir):
+    from retailkit import catalog
+    from retailkit.plans import kpis, layers
+
+    for size in ("odd", "sf0.001"):
+        written = catalog.build_valid_products(spark, f"{data_dir}/{size}")
+    table = storage.table_folder(spark, "valid_products")
+    assert canon(storage.read_latest(spark, table)) == canon(written)
+    catalog.refresh_star_schema(spark, f"{data_dir}/sf0.001")
+    stored = kpis.total_revenue(layers.current_table(spark, "star_schema", "fact_orders")).first()
+    assert stored == catalog.kpi_total_revenue(spark, f"{data_dir}/sf0.001").first()
