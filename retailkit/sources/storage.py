@@ -11,6 +11,7 @@ first complete attempt of each version only.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -21,11 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as configured on the session.
 
-    Without ``spark.checkpoint.dir`` the session's warehouse folder is used, which a
-    cluster also keeps on shared storage.
+    A local session without ``spark.checkpoint.dir`` uses its warehouse folder; on a cluster
+    the setting is required, as a folder on one machine would lose what the others write.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         folder = spark.conf.get("spark.sql.warehouse.dir") + "/_retailkit_work"
     return folder.rstrip("/")
 
