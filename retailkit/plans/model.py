@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,10 @@ from pyspark.sql import functions as F
 from retailkit import settings as S
 
 FINAL_STATUSES = (S.COMPLETED, S.CANCELLED, S.RETURNED, "FAILED")
-CATEGORICAL = ("payment_method", "city", "gender", "country")
+CATEGORICAL = ("payment_method", "gender", "country")
+
+#: City is free text with any number of values; it is hashed to a vector of this width.
+CITY_WIDTH = 1 << 12
 NUMERIC = ("log_amount", "age")
 
 
@@ -50,17 +53,18 @@ def training_rows(latest_orders: DataFrame, customers: DataFrame, holdout_share:
 
 
 def cancellation_pipeline(reg_param: float = 0.01) -> Pipeline:
-    """Indexing, one-hot encoding, imputation and a logistic regression."""
+    """Indexing, one-hot encoding, hashing, imputation and a logistic regression."""
+    hasher = FeatureHasher(inputCols=["city"], outputCol="city_vec", numFeatures=CITY_WIDTH)
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
                             outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
     imputer = Imputer(inputCols=list(NUMERIC), outputCols=[f"{c}_filled" for c in NUMERIC])
     assembler = VectorAssembler(
-        inputCols=[f"{c}_vec" for c in CATEGORICAL] + [f"{c}_filled" for c in NUMERIC],
+        inputCols=[f"{c}_vec" for c in (*CATEGORICAL, "city")] + [f"{c}_filled" for c in NUMERIC],
         outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
                             maxIter=50)
-    return Pipeline(stages=[*indexers, encoder, imputer, assembler, lr])
+    return Pipeline(stages=[*indexers, encoder, hasher, imputer, assembler, lr])
 
 
 def fit(rows: DataFrame, reg_param: float = 0.01) -> PipelineModel:
