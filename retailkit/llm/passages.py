@@ -25,7 +25,7 @@ def _words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def remove_earlier_passages(documents: DataFrame, window: int = 50, gram: int = 16) -> DataFrame:
-    """Per document: doc_id, kept (the text without the removed words), n_words and n_removed.
+    """Per document: doc_id, version (hash of its text), kept (the text without the removed words), n_words and n_removed.
 
     documents: doc_id and text; other columns are ignored. Words are runs of characters other than
     ASCII white space. Windows are judged on the input, not on what is left. kept has the white
@@ -54,11 +54,11 @@ def remove_earlier_passages(documents: DataFrame, window: int = 50, gram: int =
             kept = pa.LargeStringArray.from_buffers(len(part.offsets) - 1, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(part.data[keep]))
             counts = np.diff(words.bounds)
             gone = np.diff(np.append(0, np.cumsum(out))[words.bounds])
-            columns = [part.batch.column("doc_id"), kept.cast(pa.string()), pa.array(counts), pa.array(gone)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "kept", "n_words", "n_removed"])
+            columns = [*(part.batch.column(c) for c in ("doc_id", "version")), kept.cast(pa.string()), pa.array(counts), pa.array(gone)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "version", "kept", "n_words", "n_removed"])
 
     held = with_places(texts, staged(places, "places"), ["start", "windows"], "left")
-    cut = held.mapInArrow(run, "doc_id bigint, kept string, n_words bigint, n_removed bigint")
+    cut = held.mapInArrow(run, "doc_id bigint, version bigint, kept string, n_words bigint, n_removed bigint")
     return cut.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
@@ -71,9 +71,9 @@ def passage_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 def cut_earlier_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents without passages of earlier ones; a document of which nothing is left goes."""
-    cleaned = remove_earlier_passages(docs).select(F.col("doc_id").alias("id"), "kept", "n_removed", (F.col("n_words") > F.col("n_removed")).alias("left"))
-    changed = cleaned.filter("n_removed > 0")
-    joined = docs.join(changed, F.col("doc_id") == F.col("id"), "left").filter("left is null or left")
-    text = F.coalesce("kept", "text")
-    values = {"text": text, "n_chars": F.when(F.col("id").isNull(), F.col("n_chars")).otherwise(F.length("kept"))}
-    return joined.select(*[values.get(c, F.col(c)).alias(c) for c in docs.columns])
+    changed = remove_earlier_passages(docs).filter("n_removed > 0").dropDuplicates(["doc_id", "version"])
+    # The text tells rows apart that repeat an id.
+    same = F.expr("d.doc_id = c.doc_id and xxhash64(d.text) = c.version")
+    joined = docs.alias("d").join(changed.alias("c"), same, "left").filter("c.doc_id is null or c.n_words > c.n_removed")
+    changes = {"text": "coalesce(c.kept, d.text)", "n_chars": "if(c.doc_id is null, d.n_chars, length(c.kept))"}
+    return joined.select(*[F.expr(changes.get(c, f"d.`{c}`")).alias(c) for c in docs.columns])

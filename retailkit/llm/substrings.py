@@ -40,7 +40,8 @@ def _suffix_ranks(text: np.ndarray) -> list[np.ndarray]:
     """Ranks of all suffixes by their first 7, 14, 28, ... symbols, until every suffix has its own."""
     keys = np.zeros(len(text), dtype=np.uint64)
     for k in range(PACKED):
-        keys[: len(text) - k] |= text[k:].astype(np.uint64) << np.uint64(9 * (PACKED - 1 - k))
+        # One more than the symbol, as 0 stands for the end of the text.
+        keys[: max(0, len(text) - k)] |= (text[k:] + 1).astype(np.uint64) << np.uint64(9 * (PACKED - 1 - k))
     ranks = [np.unique(keys, return_inverse=True)[1].astype(np.uint32)]
     while ranks[-1].max() < len(text) - 1:
         step = PACKED << (len(ranks) - 1)
@@ -53,7 +54,7 @@ def _suffix_ranks(text: np.ndarray) -> list[np.ndarray]:
 def long_matches(text: np.ndarray, length: int) -> np.ndarray:
     """True for each position whose next `length` symbols also start at another position.
 
-    text: integers below 512; strings are kept apart by a 0 after each of them, and a window that
+    text: integers below 511; strings are kept apart by a 0 after each of them, and a window that
     reaches over a 0 says nothing. The match with the suffix before is computed at the heads of the
     runs of the transform alone. Any other position continues the match of the position to its
     left, which is one symbol longer.

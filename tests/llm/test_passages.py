@@ -8,7 +8,7 @@ import pytest
 
 from corpus import documents, prose
 from retailkit.llm import substrings
-from retailkit.llm.passages import remove_earlier_passages
+from retailkit.llm.passages import cut_earlier_passages, remove_earlier_passages
 from retailkit.llm.substrings import long_matches, remove_repeated_strings
 
 
@@ -54,6 +54,14 @@ def test_text_without_earlier_passages_is_unchanged(spark):
     assert kept == texts
 
 
+def test_documents_without_earlier_passages(spark):
+    a, b, c = (" ".join(prose(seed, 60)) for seed in (1, 2, 3))
+    rows = [(1, a, "x"), (2, a, "y"), (3, b + " " + a, "x"), (3, c + " " + a, "y"), (3, c + " " + a, "y"), (4, "", None), (None, a, "x")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, kept string")
+    kept = [(1, a, "x"), (3, b + " ", "x"), (3, c + " ", "y"), (3, c + " ", "y"), (4, "", None), (None, a, "x")]
+    assert sorted(map(str, map(tuple, cut_earlier_passages(spark, docs, "").collect()))) == sorted(map(str, kept))
+
+
 @pytest.mark.parametrize("rivals", [1000, 0])
 def test_repeated_strings_match_brute_force(spark, monkeypatch, rivals):
     monkeypatch.setattr(substrings, "MOST_RIVALS", rivals)
