@@ -1,6 +1,6 @@
 """Search for test items in training documents, also for edited copies.
 
-Rare word n-grams of the items are the seeds. Where a document has a seed, the passage around it is
+Word n-grams of the items are the seeds, except those that are common in the documents. Where a document has a seed, the passage around it is
 aligned with the item by Smith-Waterman local alignment over words, so a copy with some words
 replaced, dropped or added still scores high.
 """
@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,10 @@ from retailkit.llm.staging import staged
 #: Items searched in one pass over the documents; a longer list takes more passes.
 ITEMS_PER_PASS = 20_000
 
+#: An n-gram is common if it occurs more often than this, and more than once in 100,000 words.
+COMMON_TIMES = 100
+COMMON_RATE = 1e-5
+
 #: Cells of one alignment step.
 CELLS = 2_000_000
 
@@ -65,26 +70,27 @@ def _seed_hits(texts, items: Items, gram: int):
 
 
 def _rare(documents: DataFrame, items: Items, gram: int) -> Items:
-    """The items with the rarer half of each one's seeds, counted over all documents (at least eight)."""
+    """The items without the seeds that are common in the documents as a whole.
+
+    An item of which more than a quarter would go keeps all its seeds. Replacing every fifth word
+    destroys three in five seeds of three words, so such a copy still has one that is searched for.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(items)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in text_slices(batches, "text"):
-            seed, count = np.unique(_seed_hits(texts, shared.value, gram)[3], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(seed.view(np.int64)), pa.array(count)], ["seed", "n"])
+            words, _, _, hits = _seed_hits(texts, shared.value, gram)
+            seed, count = np.unique(hits, return_counts=True)
+            # The row without a seed has the number of words.
+            columns = [pa.array([*seed.view(np.int64).tolist(), None], pa.int64()), pa.array([*count.tolist(), len(words.hash)], pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["seed", "n"])
 
     counted = documents.select("text").mapInArrow(run, "seed bigint, n bigint").groupBy("seed").agg(F.sum("n").alias("n")).toArrow()
-    seed = counted.column("seed").to_numpy().view(np.uint64)
-    times = np.zeros(len(items.seeds), dtype=np.int64)
-    order = np.argsort(seed)
-    if len(seed):
-        at = np.minimum(np.searchsorted(seed[order], items.seeds), len(seed) - 1)
-        times = np.where(seed[order][at] == items.seeds, counted.column("n").to_numpy()[order][at], 0)
-    by_item = np.lexsort((items.seeds, times, items.seed_item))
-    sizes = np.bincount(items.seed_item, minlength=len(items.ids))
-    rank = np.empty(len(by_item), dtype=np.int64)
-    rank[by_item] = np.arange(len(by_item)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    keep = rank < np.maximum(8, (sizes + 1) // 2)[items.seed_item]
+    words = pc.sum(counted.filter(pc.is_null(counted["seed"]))["n"]).as_py() or 0
+    often = counted.filter(pc.and_(pc.is_valid(counted["seed"]), pc.greater(counted["n"], max(COMMON_TIMES, words * COMMON_RATE))))
+    rare = ~np.isin(items.seeds, often["seed"].to_numpy().view(np.uint64))
+    sizes, left = (np.bincount(x, minlength=len(items.ids)) for x in (items.seed_item, items.seed_item[rare]))
+    keep = rare | (left * 4 < sizes * 3)[items.seed_item]
     return items._replace(seeds=items.seeds[keep], seed_item=items.seed_item[keep], seed_at=items.seed_at[keep])
 
 

@@ -46,6 +46,24 @@ def test_exact_and_edited_copies_of_items_are_found(spark):
     assert contaminated(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_copies_with_every_fifth_word_replaced_are_found(spark):
+    # Edited copies made up for the test; each begins its replacements at another word.
+    items = {k: prose(k, 15 + k) for k in range(30)}
+    texts = {k: " ".join(prose(k + 50, 40) + ["other" if at % 5 == k % 5 else w for at, w in enumerate(words)] + prose(k + 90, 40)) for k, words in items.items()}
+    benchmark = spark.createDataFrame([(k, " ".join(w)) for k, w in items.items()], "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id) for r in contaminated(documents(spark, texts), benchmark).collect()}
+    assert found == {(k, k) for k in items}
+
+
+def test_common_phrases_do_not_hide_edited_copies(spark):
+    # The item consists of phrases that many documents have; the edited copy is made up for the test.
+    item = prose(1, 30)
+    texts = {k: " ".join(item[k % 10 * 3 : k % 10 * 3 + 4] + prose(k + 50, 20)) for k in range(1200)}
+    texts[5000] = " ".join("other" if at % 5 == 4 else w for at, w in enumerate(item))
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string")
+    assert [r.doc_id for r in contaminated(documents(spark, texts), benchmark).collect()] == [5000]
+
+
 def _odd_texts():
     pick = random.Random(1)
     texts = ["", " ", "  a  b \n\n\tc", "漢字 x", "a" * 500, "\0x", "é" * 70 + " " * 40, "🙂" * 60]
