@@ -27,6 +27,11 @@ ITEMS_PER_PASS = 20_000
 COMMON_TIMES = 100
 COMMON_RATE = 1e-5
 
+#: Least score of a copy in words, and the share of the item that is enough where it is shorter.
+#: A phrase that a short item has in common with other texts is no copy of it.
+LEAST_WORDS = 7.5
+SHORT_SHARE = 0.9
+
 #: Cells of one alignment step.
 CELLS = 2_000_000
 
@@ -118,7 +123,7 @@ def _matrix(values: np.ndarray, start: np.ndarray, end: np.ndarray, fill: int) -
 
 
 def _matches(texts, items: Items, gram: int, least: float):
-    """Row, item number, score and first word of the best passage, for each pair of at least that score."""
+    """Row, item number, score and first word of the best passage, for each pair that scores enough for a copy."""
     words, row, at, seed = _seed_hits(texts, items, gram)
     first = np.searchsorted(items.seeds, seed)
     times = np.searchsorted(items.seeds, seed, side="right") - first
@@ -139,7 +144,7 @@ def _matches(texts, items: Items, gram: int, least: float):
         start = np.clip(words.bounds[row] + (place - 1) * step, words.bounds[row], words.bounds[row + 1])
         end = np.clip(words.bounds[row] + (place + 2) * step + length, start, words.bounds[row + 1])
         score = align(_matrix(words.hash, start, end, 0), _matrix(items.words, items.bounds[item], items.bounds[item + 1], 1)) / length
-        good = score >= least
+        good = score >= np.maximum(least, np.minimum(SHORT_SHARE, LEAST_WORDS / length))
         out.append(np.stack([row, item, -score * 1e6, start - words.bounds[row]])[:, good])
     found = np.concatenate(out, axis=1) if out else np.zeros((4, 0))
     found = found[:, np.lexsort(found[::-1])]
@@ -154,8 +159,10 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, gram: int = 3, leas
 
     documents: doc_id and text; benchmark: item_id and text; other columns are ignored. score is the
     best alignment score over the item's number of words, 1 for an exact copy; first_word says where
-    the aligned passage begins. Words are compared without case and punctuation. Items with fewer
-    words than a seed, and NULL texts, match nothing. A repeated row is reported again.
+    the aligned passage begins. A copy scores at least least; of items under 15 words it must be more
+    complete, and of items up to 8 words it must have every word. Words are compared without case and
+    punctuation. Items with fewer words than a seed, and NULL texts, match nothing. A repeated row is
+    reported again.
     """
     documents = documents.select("doc_id", "text")
     benchmark = benchmark.select("item_id", "text").filter("item_id is not null and text is not null").distinct()

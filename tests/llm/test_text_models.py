@@ -64,6 +64,20 @@ def test_common_phrases_do_not_hide_edited_copies(spark):
     assert [r.doc_id for r in contaminated(documents(spark, texts), benchmark).collect()] == [5000]
 
 
+def test_a_phrase_of_a_short_item_is_no_copy(spark):
+    # Questions and documents are made up for the test.
+    benchmark = spark.createDataFrame([(1, "What is the capital of Freedonia?"), (2, "Which of these ten rivers flows through the old town?")], "item_id bigint, text string")
+    texts = {
+        1: "Nobody knows what is the best way to cook rice.",
+        2: "They asked: what is the capital of Sylvania?",
+        3: "They asked: what is the capital of Freedonia? Nobody knew.",
+        4: "Tell me which of these ten hats you like.",
+        5: "Quiz: which of these ten streams flows through the old town?",
+    }
+    found = contaminated(documents(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(3, 1), (5, 2)}
+
+
 def _odd_texts():
     pick = random.Random(1)
     texts = ["", " ", "  a  b \n\n\tc", "漢字 x", "a" * 500, "\0x", "é" * 70 + " " * 40, "🙂" * 60]
