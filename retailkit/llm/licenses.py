@@ -2,8 +2,13 @@
 
 Texts are cut into sentences and lines, which are compared in a normalised form (lower case, letters
 and digits only) with known sentences of licence texts and notices. The identifiers of the sentences
-found, in their order in the document, are then matched with the rules of each licence. Everything
-runs as built-in column functions.
+found, in their order in the document, are then matched with the rules of each licence. Lines with
+an SPDX-License-Identifier name their licences themselves. Everything runs as built-in column functions.
+
+Recognised by wording: Apache-2.0, MIT, BSD with two, three and four clauses, 0BSD, ISC, MPL-2.0,
+GPL-2.0 and 3.0, LGPL-2.0, 2.1 and 3.0, AGPL-3.0 (each -only or -or-later), Unlicense, CC0-1.0 and the
+Creative Commons licences 3.0 and 4.0. An SPDX line may name any licence. "All rights reserved." grants
+nothing and is no licence.
 """
 
 from __future__ import annotations
@@ -13,13 +18,9 @@ from pyspark.sql import functions as F
 
 #: Identifier and wording of known sentences from licence texts and notices.
 SENTENCES = [
-    ("apache-notice", "Licensed under the Apache License, Version 2.0."),
     ("apache-notice", 'Licensed under the Apache License, Version 2.0 (the "License");'),
     ("apache-comply", "you may not use this file except in compliance with the License."),
     ("apache-copy", "You may obtain a copy of the License at"),
-    ("mit-notice", "Released under the MIT License."),
-    ("mit-notice", "Licensed under the MIT License."),
-    ("mit-notice", "This project is licensed under the MIT License."),
     ("mit-title", "MIT License"),
     ("mit-title", "The MIT License (MIT)"),
     (
@@ -33,49 +34,133 @@ SENTENCES = [
         "mit-condition",
         "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
     ),
-    ("gpl3-notice", "This work is licensed under the GNU General Public License, version 3."),
-    ("gpl3-notice", "Licensed under the GNU General Public License, version 3."),
     ("gpl-free", "This program is free software:"),
-    (
-        "gpl3-later",
-        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free "
-        "Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    ),
-    ("cc-by-nc-notice", "Licensed under CC BY-NC 4.0."),
-    ("cc-by-notice", "Licensed under CC BY 4.0."),
-    ("cc-by-sa-notice", "Licensed under CC BY-SA 4.0."),
     (
         "bsd-grant",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
         "following conditions are met:",
     ),
+    # The name before "nor" is the holder's own; texts are cut there.
     (
         "bsd-endorse",
-        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
-        "derived from this software without specific prior written permission.",
+        "nor the names of its contributors may be used to endorse or promote products derived from this software without specific "
+        "prior written permission.",
     ),
+    (
+        "bsd-endorse",
+        "The name of the author may not be used to endorse or promote products derived from this software without specific prior "
+        "written permission.",
+    ),
+    ("bsd-advert", "All advertising materials mentioning features or use of this software must display the following acknowledgement:"),
+    *(
+        (
+            "isc-grant",
+            f"Permission to use, copy, modify, {word} distribute this software for any purpose with or without fee is hereby granted, "
+            "provided that the above copyright notice and this permission notice appear in all copies.",
+        )
+        for word in ("and", "and/or")
+    ),
+    ("0bsd-grant", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."),
+    ("unlicense", "This is free and unencumbered software released into the public domain."),
+    # Cut after "v."; only version 2.0 speaks of a Source Code Form.
+    ("mpl2", "This Source Code Form is subject to the terms of the Mozilla Public License, v."),
+    *(("mpl2", f"If a copy of the MPL was not distributed with this file, You can obtain one at {x}://mozilla.org/MPL/2.0/.") for x in ("http", "https")),
+    ("mpl2", "Mozilla Public License Version 2.0"),
+    ("cc0", "CC0 1.0 Universal"),
+    ("cc0", "Creative Commons CC0 1.0 Universal"),
+]
+
+#: GNU licences: identifier, name and version.
+GNU = [
+    ("GPL-2.0", "GNU General Public License", "2"),
+    ("GPL-3.0", "GNU General Public License", "3"),
+    ("LGPL-2.0", "GNU Library General Public License", "2"),
+    ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "3"),
+    ("AGPL-3.0", "GNU Affero General Public License", "3"),
 ]
 
+#: Names by which short notices call a licence.
+NAMES = {
+    "Apache-2.0": ["Apache 2.0", "the Apache 2.0 License", "the Apache License 2.0", "the Apache License, Version 2.0"],
+    "MIT": ["MIT", "the MIT License"],
+    "BSD-2-Clause": ["BSD-2-Clause", "the BSD 2-Clause License", "the Simplified BSD License"],
+    "BSD-3-Clause": ["BSD-3-Clause", "the BSD 3-Clause License", "the New BSD License"],
+    "ISC": ["ISC", "the ISC License"],
+    "MPL-2.0": ["MPL 2.0", "the MPL 2.0", "the Mozilla Public License 2.0", "the Mozilla Public License, version 2.0", "the Mozilla Public License, v. 2.0"],
+    "Unlicense": ["the Unlicense"],
+    "CC0-1.0": ["CC0", "CC0 1.0", "CC0 1.0 Universal"],
+}
+for _id, _name, _version in GNU:
+    _short = _id.split("-")[0]
+    NAMES[f"{_id}-only"] = [_id, f"the {_id}", f"the {_short}v{_version}", f"{_short}v{_version}", *(f"the {_name}{x}{_version}" for x in (" ", " v", ", version "))]
+    NAMES[f"{_id}-or-later"] = [f"{_id}-or-later", f"the {_name}, version {_version} or later", f"the {_name}, version {_version} or any later version"]
+for _code, _name in {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}.items():
+    for _version, _scope in (("4.0", "International"), ("3.0", "Unported")):
+        _full = f"Creative Commons {_name} {_version}"
+        NAMES[f"CC-{_code}-{_version}"] = [f"CC {_code} {_version}", _full, f"{_full} {_scope}", f"a {_full} {_scope} License", f"the {_full} {_scope} License"]
+
+SENTENCES += [
+    (f"notice-{licence}", f"{start} under {name}.")
+    for licence, names in NAMES.items()
+    for name in names
+    for start in ("Licensed", "Released", "Distributed", *(f"This {x} is {y}" for x in ("project", "work", "software", "program", "library", "file") for y in ("licensed", "released", "distributed")))
+]
+
+_TERMS = "you can redistribute it and/or modify it under the terms of the"
+_PUBLISHED = "as published by the Free Software Foundation"
+for _id, _name, _version in GNU:
+    SENTENCES += [(f"terms-{_id}-or-later", f"{_TERMS} {_name} {_PUBLISHED}, either version {_version}{x}, or (at your option) any later version.") for x in ("", " of the License")]
+    SENTENCES += [(f"terms-{_id}-only", f"{_TERMS} {_name} {_PUBLISHED}, version {_version}{x}.") for x in ("", " of the License")]
+    SENTENCES += [(f"terms-{_id}-only", f"{_TERMS} {_name}{x}{_version} {_PUBLISHED}.") for x in (" version ", ", version ")]
+
 #: Licence and the sentence identifiers that name it, in order; other sentences may stand between them.
 RULES = [
     ("Apache-2.0", ["apache-notice"]),
     ("Apache-2.0", ["apache-comply", "apache-copy"]),
-    ("MIT", ["mit-notice"]),
     ("MIT", ["mit-grant", "mit-condition"]),
-    ("GPL-3.0-only", ["gpl3-notice"]),
-    ("GPL-3.0-or-later", ["gpl-free", "gpl3-later"]),
-    ("CC-BY-NC-4.0", ["cc-by-nc-notice"]),
-    ("CC-BY-4.0", ["cc-by-notice"]),
-    ("CC-BY-SA-4.0", ["cc-by-sa-notice"]),
-    ("BSD-3-Clause", ["bsd-grant", "bsd-endorse"]),
+    # The longer BSD licences have all sentences of the shorter ones.
+    ("BSD-4-Clause", ["bsd-grant", "bsd-advert", "bsd-endorse"]),
+    ("BSD-3-Clause", ["bsd-grant(?! (.* )?bsd-advert )", "bsd-endorse"]),
+    ("BSD-2-Clause", ["bsd-grant(?! (.* )?bsd-(advert|endorse) )"]),
+    ("0BSD", ["0bsd-grant"]),
+    ("ISC", ["isc-grant"]),
+    ("MPL-2.0", ["mpl2"]),
+    ("Unlicense", ["unlicense"]),
+    ("CC0-1.0", ["cc0"]),
+    *((licence, [f"notice-{licence}"]) for licence in NAMES),
+    *((f"{x}{end}", [f"terms-{x}{end}"]) for x, _, _ in GNU for end in ("-only", "-or-later")),
 ]
 
+#: One licence in an SPDX expression: with a digit in its name, or one of the common names without.
+SPDX_ID = r"(?:(?=[A-Za-z.-]*[0-9])[A-Za-z0-9]+(?:[.-][A-Za-z0-9]+)*\+?|LicenseRef-[A-Za-z0-9.-]+|(?:MIT|ISC|Unlicense|Zlib|NCSA|PostgreSQL|OpenSSL|WTFPL|Ruby|Vim|curl|JSON|Libpng|FTL|IJG|TCL|HPND)\b)"
+SPDX = rf"SPDX-License-Identifier:[ \t]*(\(*{SPDX_ID}(?:[ \t]+WITH[ \t]+[A-Za-z0-9.-]+)?\)*(?:[ \t]+(?:AND|OR)[ \t]+\(*{SPDX_ID}(?:[ \t]+WITH[ \t]+[A-Za-z0-9.-]+)?\)*)*)"
+
 
 def normalised(text):
     """Letters and digits in lower case, with one space between words."""
     return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
 
 
+def _spdx_lines(documents: DataFrame) -> DataFrame:
+    """doc_id, version, identifier ("spdx=" and the licence) and at, for each licence in an SPDX line."""
+    lines = documents.filter(F.col("text").contains("SPDX-License-Identifier:")).select(
+        "doc_id", F.xxhash64("text").alias("version"), "text", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(SPDX), F.lit(1)))).alias("line")
+    )
+    names = F.split(F.regexp_replace("line", r"\s+WITH\s+[A-Za-z0-9.-]+|[()]", ""), r"\s+(?:AND|OR)\s+")
+    at = F.regexp_instr("text", F.concat(F.lit(r"SPDX-License-Identifier:[ \t]*\Q"), "line", F.lit(r"\E")))
+    # Older names of the GNU licences: GPL-2.0 and GPL-2.0+.
+    name = F.regexp_replace(F.regexp_replace("name", r"^([AL]?GPL-\d\.\d)$", "$1-only"), r"^([AL]?GPL-\d\.\d)\+$", "$1-or-later")
+    return lines.select("doc_id", "version", at.alias("at"), F.explode(names).alias("name")).select("doc_id", "version", F.concat(F.lit("spdx="), name).alias("identifier"), "at")
+
+
 def licences(documents: DataFrame, sentences: list[tuple[str, str]] = SENTENCES, rules: list[tuple[str, list[str]]] = RULES) -> DataFrame:
     """doc_id, licence, n_sentences (known ones in the text) and first_at (character where the first begins).
 
@@ -86,21 +171,24 @@ def licences(documents: DataFrame, sentences: list[tuple[str, str]] = SENTENCES,
     spark = documents.sparkSession
     known = spark.createDataFrame(sentences, "identifier string, wording string").select("identifier", normalised(F.col("wording")).alias("words"))
     # Cut at sentence ends and at line ends: a notice may stand on its own line, or be wrapped.
-    by_sentence = F.split("text", r"(?<=[.!?;:])\s+|\n\s*\n")
+    # GNU notices go on after "Foundation;" with the version.
+    by_sentence = F.split("text", r"(?<=[.!?;:])(?<!Foundation;)\s+|\n\s*\n|\s+(?=nor\s+the\s+names\s+of\s)")
     by_line = F.split("text", r"\n")
     parts = documents.select("doc_id", F.xxhash64("text").alias("version"), "text", F.explode(F.array_distinct(F.concat(by_sentence, by_line))).alias("part"))
     found = (
         parts.withColumn("words", normalised(F.col("part")))
         .join(F.broadcast(known.distinct()), "words")  # the fixed list above
         .select("doc_id", "version", "identifier", F.instr("text", F.col("part")).alias("at"))
+        .union(_spdx_lines(documents))
         .groupBy("doc_id", "version")
         .agg(F.sort_array(F.collect_set(F.struct("at", "identifier"))).alias("found"))
     )
     order = F.concat(F.lit(" "), F.array_join("found.identifier", " "), F.lit(" "))
     named = [F.when(order.rlike(".* " + " (.* )?".join(ids) + " .*"), F.lit(name)) for name, ids in rules]
+    own = F.transform(F.filter("found.identifier", lambda x: x.startswith("spdx=")), lambda x: F.substring(x, 6, 1000))
     return found.select(
         "doc_id",
-        F.explode(F.array_distinct(F.array_compact(F.array(*named)))).alias("licence"),
+        F.explode(F.array_distinct(F.concat(F.array_compact(F.array(*named)), own))).alias("licence"),
         F.size("found").alias("n_sentences"),
         F.col("found")[0]["at"].alias("first_at"),
     ).distinct()

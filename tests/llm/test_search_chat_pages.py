@@ -45,6 +45,37 @@ def test_licences_by_notice_and_by_wrapped_text(spark):
     assert found == [(1, "MIT"), (2, "MIT"), (6, "Apache-2.0"), (6, "CC-BY-NC-4.0")]
 
 
+def test_licences_of_source_files(spark):
+    # File headers as projects write them; the holders are made up for the test.
+    gnu = " * Copyright (C) 2020 Some One\n *\n * This {0} is free software{1} you can redistribute it and/or modify\n * it under the terms of the GNU {2} as published by\n * the Free Software Foundation{3} version {4} of the License{5}.\n"
+    later = ", or\n * (at your option) any later version"
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice.\n"
+    endorse = "3. Neither the name of Some Firm Inc. nor the names of its\n   contributors may be used to endorse or promote products derived from\n   this software without specific prior written permission.\n"
+    advert = "3. All advertising materials mentioning features or use of this software\n   must display the following acknowledgement:\n   This product has parts by Some Firm.\n"
+    cases = [
+        (gnu.format("program", ";", "General Public License", "; either", "2", later), {"GPL-2.0-or-later"}),
+        (gnu.format("program", ":", "General Public License", ", either", "3", later), {"GPL-3.0-or-later"}),
+        (gnu.format("program", ";", "General Public License", ";", "2", ""), {"GPL-2.0-only"}),
+        (gnu.format("library", ";", "Lesser General Public License", "; either", "2.1", later), {"LGPL-2.1-or-later"}),
+        (gnu.format("program", ":", "Affero General Public License", ", either", "3", later), {"AGPL-3.0-or-later"}),
+        ("This work is licensed under the GNU General Public License, version 3.", {"GPL-3.0-only"}),
+        ("/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this\n * file, You can obtain one at https://mozilla.org/MPL/2.0/. */", {"MPL-2.0"}),
+        (bsd, {"BSD-2-Clause"}),
+        (bsd + endorse, {"BSD-3-Clause"}),
+        (bsd + advert + endorse, {"BSD-4-Clause"}),
+        ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.", {"ISC"}),
+        ("This is free and unencumbered software released into the public domain.\n\nAnyone is free", {"Unlicense"}),
+        ("Creative Commons Legal Code\n\nCC0 1.0 Universal\n", {"CC0-1.0"}),
+        ("# SPDX-License-Identifier: MIT\nimport os", {"MIT"}),
+        ("/* SPDX-License-Identifier: (GPL-2.0 WITH Linux-syscall-note) OR BSD-2-Clause */", {"GPL-2.0-only", "BSD-2-Clause"}),
+        ("// SPDX-License-Identifier: LGPL-2.1+ and more", {"LGPL-2.1-or-later"}),
+        ("Each file has an SPDX-License-Identifier: line. All rights reserved.", set()),
+    ]
+    found = [(r.doc_id, r.licence) for r in licences(documents(spark, {k: text for k, (text, _) in enumerate(cases)})).collect()]
+    assert {k: {x for i, x in found if i == k} for k in range(len(cases))} == {k: names for k, (_, names) in enumerate(cases)}
+    assert len(found) == len(set(found))
+
+
 def test_blocks_of_malformed_pages():
     page = '<head><title>t</title></head><nav>menu</nav><article><h1>A &amp;\n b</h1><p><b>one<br>two<p>three<script>"</p>"</script></article><footer>f'
     assert [x.text for x in lines(page) if x.main and not x.aside] == ["A & b", "one two", "three"]
