@@ -54,26 +54,27 @@ LEAVES = {"p", "li", "dt", "dd", "tr", "td", "th", "hr", "h1", "h2", "h3", "h4",
 
 
 class Line(NamedTuple):
-    """One block of text: inside an article, and set aside by markup."""
+    """One block of text: inside an article or main element, set aside by markup, and inside an article."""
 
     text: str
     main: bool
     aside: bool
+    article: bool
 
 
 def lines(page: str) -> list[Line]:
     """The text blocks of a page in order, white space reduced to single spaces and references decoded."""
     out: list[Line] = []
     held: list[str] = []
-    stack: list[tuple[str, bool, bool]] = []
-    main = aside = leaf_aside = False
+    stack: list[tuple[str, bool, bool, bool]] = []
+    main = aside = article = leaf_aside = False
     at = 0
 
     def close() -> None:
         text = " ".join(unescape("".join(held)).split())
         held.clear()
         if text:
-            out.append(Line(text, main, aside or leaf_aside))
+            out.append(Line(text, main, aside or leaf_aside, article))
 
     while tag := TAG.search(page, at):
         held.append(page[at : tag.start()])
@@ -92,7 +93,7 @@ def lines(page: str) -> list[Line]:
                 if any(x[0] == name for x in stack):
                     while (top := stack.pop())[0] != name:
                         pass
-                    main, aside = top[1:]
+                    main, aside, article = top[1:]
                 continue
             words = {w for m in CLASSES.finditer(tag[3]) for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())}
             marked = name in ASIDE or name not in MAIN | {"body", "html"} and bool(words & ASIDE_WORDS)
@@ -100,8 +101,8 @@ def lines(page: str) -> list[Line]:
                 leaf_aside = marked
             elif not tag[3].endswith("/"):
                 leaf_aside = False
-                stack.append((name, main, aside))
-                main, aside = main or name in MAIN, aside or marked
+                stack.append((name, main, aside, article))
+                main, aside, article = main or name in MAIN, aside or marked, article or name == "article"
     held.append(page[at:])
     close()
     return out
@@ -149,14 +150,16 @@ def _by_page(read: Callable[..., list], column: str, schema: list[pa.Field]):
 
 
 def _surroundings(page: str | None, _: object) -> list:
-    return [[_hash(x.text) for x in lines(page or "") if not x.main]]
+    return [[_hash(x.text) for x in lines(page or "") if not x.article]]
 
 
 def _main_text(page: str | None, shared: list[int] | None) -> list:
-    found, site = lines(page or ""), set(shared or ())
-    kept = [x.text for x in found if x.main and not x.aside]
-    if not kept:
-        kept = [x.text for x in found if not x.aside and _hash(x.text) not in site]
+    site = set(shared or ())
+    found = [(x, x.article or _hash(x.text) not in site) for x in lines(page or "") if not x.aside]
+    # A neighbour that has nearly all of the main text is a copy of the page; that text is not the site's.
+    main = sum(len(x.text) for x, _ in found if x.main)
+    copied = sum(len(x.text) for x, own in found if x.main and own) * 10 < main
+    kept = [x.text for x, own in found if own or copied and x.main]
     return ["\n".join(kept), len(site)]
 
 
@@ -198,9 +201,10 @@ def main_texts(pages: DataFrame) -> DataFrame:
     """page_id, url, text (blocks in page order, one per line) and n_shared (different lines also on a neighbour).
 
     pages: page_id, url and html; other columns are ignored. Every row gives one row. A NULL page is
-    empty. Pages without a URL count as one host. A page with text in an article or main element
-    gives that text; any other page gives what neither its neighbours nor its markup rule out. Equal
-    copies of a page under one URL are compared with other pages only.
+    empty. Pages without a URL count as one host. A page gives what neither its neighbours nor its markup
+    rule out; text in an article element stays even if a neighbour has it, and so does text in a main
+    element if less than a tenth of it would be left. Equal copies of a page under one URL are compared
+    with other pages only.
     """
     url = F.coalesce("url", F.lit(""))
     keyed = pages.select("page_id", "url", "html", F.md5(F.concat(url, F.lit("\n"), F.coalesce("html", F.lit("")))).alias("page"))

@@ -88,6 +88,21 @@ def test_longest_common_subsequence():
     assert shared_lines([], [1]) == ([], [])
 
 
+def test_text_outside_articles_is_judged_by_the_neighbours(spark):
+    def card(k):
+        return f"<div>Site name</div><div>body {k}</div><article>card {k}</article><div>All rights</div>"
+
+    def main(k):
+        return f"<main><div>Site name</div><p>body {k}</p><div>All rights</div></main>"
+
+    copy = "<main><p>the same long text under two addresses</p></main>"
+    rows = [(k, f"http://a.example/{k}", card(k)) for k in range(10, 20)] + [(k, f"http://b.example/{k}", main(k)) for k in range(20, 30)]
+    rows += [(k, f"http://c.example/{k}", copy) for k in (30, 31)]
+    found = {r.page_id: r.text for r in main_texts(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    expected = {k: f"body {k}\ncard {k}" for k in range(10, 20)} | {k: f"body {k}" for k in range(20, 30)}
+    assert found == expected | dict.fromkeys((30, 31), "the same long text under two addresses")
+
+
 def test_lines_shared_with_neighbours_go(spark):
     def page(k):
         return f"<div>Site name</div><div>own text {k}</div><div>All rights</div>"
