@@ -6,13 +6,19 @@ checkpoint folder and return what they wrote.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retailkit import tables as T
 from retailkit.plans import audits, kpis, load, reports
 from retailkit.sources import storage
 from retailkit.sources.csv_files import CUSTOMER_COLUMNS, PRODUCT_COLUMNS, parse_customer_lines, parse_product_lines
 from retailkit.sources.files import accepted_rows, rejected_files
+from retailkit.settings import REFRESH_SPLIT
 from retailkit.sources.json_docs import ORDER_DOCUMENT_COLUMNS, parse_order_documents
 
 # Raw layer -------------------------------------------------------------------------------
@@ -333,10 +339,45 @@ def refresh_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     write_raw_and_valid(spark, T.customer_lines(spark, folder), T.product_lines(spark, folder),
                         T.order_docs(spark, folder), out)
     counts = write_star(spark, out)
-    set_current(spark, "star_schema", out)
+    set_current(spark, "star_schema", out, source=folder)
+    set_current(spark, _star_of(folder), out, source=folder)
     return counts
 
 
+def _star_of(folder: str) -> str:
+    """Name under which the star schema of one landing folder is found again."""
+    return f"star_schema-{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
+
+
+def refresh_kpi_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the nine KPIs, computed from the stored star schema of the folder, as tables.
+
+    Where no star schema is stored yet, refresh_star_schema runs first.
+    """
+    from retailkit.plans import kpi_tables, layers
+
+    if layers.current_source(spark, _star_of(folder)) is None:
+        refresh_star_schema(spark, folder)
+    return kpi_tables.refresh_kpi_tables(spark, _star_of(folder))
+
+
+def run_incremental_refresh(spark: SparkSession, folder: str, split: datetime = REFRESH_SPLIT,
+                            name: str | None = None) -> DataFrame:
+    """Two runs of the scheduled refresh: one over files received before ``split``, one over all.
+
+    Both use the state of ``name``, so the second takes in only what the first has not. Without a
+    name, a new state is begun. One row per run and merged table: run, table_name, new_files, row_count.
+    """
+    from retailkit.streaming.refresh import run_refresh
+
+    name = name or f"incremental_refresh/{uuid.uuid4().hex[:12]}"
+    landing = {"customers": T.customer_lines(spark, folder), "products": T.product_lines(spark, folder),
+               "orders": T.order_docs(spark, folder)}
+    before = {entity: rows.where(F.col("received_at") < F.lit(split)) for entity, rows in landing.items()}
+    done = [(run, *table) for run, rows in ((1, before), (2, landing)) for table in run_refresh(spark, rows, name)]
+    return spark.createDataFrame(done, "run int, table_name string, new_files long, row_count long")
+
+
 # Streaming jobs --------------------------------------------------------------------------------
 
 

@@ -19,6 +19,9 @@ PRODUCT_FIELDS = PRODUCT_HEADER.split(",")
 # Files received before this instant form the initial load; later files are arrivals.
 INITIAL_LOAD_END = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
+# The first of two scheduled refreshes sees the files received before this instant.
+REFRESH_SPLIT = datetime(2025, 7, 1, tzinfo=timezone.utc)
+
 # Defaults written by validation in place of missing values.
 UNKNOWN = "UNKNOWN"
 UNKNOWN_EMAIL = "unknown@mail.com"

@@ -12,10 +12,12 @@ first complete attempt of each version only.
 from __future__ import annotations
 
 import re
+import threading
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -101,6 +103,29 @@ def _complete_attempts(spark: SparkSession, table: str, version: str = "*") -> d
     return {v: f"{table}/{name}" for v, name in out.items()}
 
 
+_claiming = threading.Lock()
+
+
+def _claim_version(spark: SparkSession, table: str) -> int:
+    """A version number above every complete one, which no other writer gets.
+
+    The number is claimed by creating a file that must not exist yet. Shared file systems create
+    it atomically; the lock does the same for the threads of one session on a local folder.
+    """
+    newest = latest_version(spark, table)
+    version = 0 if newest is None else newest + 1
+    with _claiming:
+        while True:
+            fs, claim = _hadoop_path(spark, f"{table}/_claims/{version}")
+            try:
+                if fs.createNewFile(claim):
+                    return version
+            except Py4JJavaError as error:
+                if "AlreadyExists" not in error.java_exception.getClass().getName():
+                    raise
+            version += 1
+
+
 def committed_versions(spark: SparkSession, table: str) -> list[int]:
     """Versions of a snapshot table whose write completed (a ``_SUCCESS`` marker exists)."""
     return sorted(_complete_attempts(spark, table))
@@ -144,10 +169,10 @@ def replace_table(df: DataFrame, table: str) -> DataFrame:
     """Write the rows as the newest version of a table, and return them read back.
 
     Readers of the table see the earlier contents until the write is complete, then these.
+    Writers that run at the same time each get a version of their own.
     """
     spark = df.sparkSession
-    newest = latest_version(spark, table)
-    path = write_version(df, table, 0 if newest is None else newest + 1)
+    path = write_version(df, table, _claim_version(spark, table))
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -164,6 +165,30 @@ def _tables(spec: MergeSpec, folder: str) -> tuple[str, str, str]:
     return f"{folder}/{spec.name}", f"{folder}/{spec.name}_changes", f"{folder}/{spec.name}_files"
 
 
+def merged_files(spark: SparkSession, spec: MergeSpec, folder: str, as_of: int | None = None) -> DataFrame | None:
+    """Every file that the batches up to ``as_of`` saw: file_name, its first version (_version),
+    its last one (last) and whether any part of it has a bad record (bad).
+
+    Read from the newest compacted list and the few lists written after it, so a reader opens a
+    bounded number of folders, however long the stream has run.
+    """
+    files_table = _tables(spec, folder)[2]
+    below = None if as_of is None else as_of + 1
+    compacted = storage.latest_version(spark, f"{files_table}_so_far", below=below)
+    later = [v for v in storage.committed_versions(spark, files_table)
+             if (compacted is None or v > compacted) and (below is None or v < below)]
+    parts = []
+    if compacted is not None:
+        parts.append(storage.read_version(spark, f"{files_table}_so_far", compacted))
+    if later:
+        parts.append(spark.read.parquet(*storage.version_paths(spark, files_table, later)).select(
+            "file_name", VERSION, F.col(VERSION).alias("last"), "bad"))
+    if not parts:
+        return None
+    return reduce(DataFrame.unionByName, parts).groupBy("file_name").agg(
+        F.min(VERSION).alias(VERSION), F.max("last").alias("last"), F.max("bad").alias("bad"))
+
+
 def current_target(spark: SparkSession, spec: MergeSpec, folder: str,
                    as_of: int | None = None) -> DataFrame:
     """The target after batch version ``as_of`` (default: the newest).
@@ -172,15 +197,13 @@ def current_target(spark: SparkSession, spec: MergeSpec, folder: str,
     written after it, in version order, as one set-based upsert. A base that was written
     between two parts of one file is passed over for an older one.
     """
-    base_table, changes_table, files_table = _tables(spec, folder)
+    base_table, changes_table, _ = _tables(spec, folder)
     below = None if as_of is None else as_of + 1
     bases = [v for v in storage.committed_versions(spark, base_table) if below is None or v < below]
     versions = [v for v in storage.committed_versions(spark, changes_table) if below is None or v < below]
     if not versions or versions[-1] <= bases[-1]:
         return storage.read_version(spark, base_table, bases[-1])
-    parts = spark.read.parquet(*storage.version_paths(spark, files_table, versions))
-    files = parts.groupBy("file_name").agg(
-        F.min(VERSION).alias(VERSION), F.max(VERSION).alias("last"), F.max("bad").alias("bad"))
+    files = merged_files(spark, spec, folder, as_of=versions[-1])
     while not files.where((F.col(VERSION) <= bases[-1]) & (F.col("last") > bases[-1])).isEmpty():
         bases.pop()
     base = storage.read_version(spark, base_table, bases[-1])
@@ -197,8 +220,8 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, spec: Merg
 
     Only the batch's own rows are written (version ``batch_id + 1`` of the change table), so
     a batch costs what it carries, not the size of the target. Every ``compact_every``
-    versions the current target is written as a new base snapshot, which bounds the changes
-    a reader merges.
+    versions the current target is written as a new base snapshot and the files seen so far as
+    one list, which bounds the changes and the lists that a reader opens.
     """
     base_table, changes_table, files_table = _tables(spec, folder)
     version = batch_id + 1
@@ -209,14 +232,22 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, spec: Merg
         good = parsed.where(F.col("bad_reason").isNull())
         storage.write_version(spec.clean(good), changes_table, version)
     if version % compact_every == 0:
-        storage.ensure_version(spark, current_target(spark, spec, folder, as_of=version),
-                               base_table, version)
+        compact(spark, spec, folder, version)
     if spec.hooks:
         target = current_target(spark, spec, folder, as_of=version)
         for hook in spec.hooks:
             hook(spark, target, version, folder)
 
 
+def compact(spark: SparkSession, spec: MergeSpec, folder: str, version: int) -> None:
+    """Write the target and the list of files, both as of a version, so that readers start there."""
+    base_table, _, files_table = _tables(spec, folder)
+    storage.ensure_version(spark, current_target(spark, spec, folder, as_of=version), base_table, version)
+    files = merged_files(spark, spec, folder, as_of=version)
+    if files is not None:
+        storage.ensure_version(spark, files, f"{files_table}_so_far", version)
+
+
 def write_target(spark: SparkSession, spec: MergeSpec, folder: str) -> DataFrame:
     """Write the current target as a base snapshot, unless it is one already; returns it."""
     base_table, changes_table, _ = _tables(spec, folder)
