@@ -8,17 +8,17 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailkit import tables as T
-from retailkit.plans import audits, kpis, load, reports
+from retailkit.plans import audits, baskets, history, kpis, load, people, reports
 from retailkit.sources import storage
 from retailkit.sources.csv_files import CUSTOMER_COLUMNS, PRODUCT_COLUMNS, parse_customer_lines, parse_product_lines
 from retailkit.sources.files import accepted_rows, rejected_files
-from retailkit.settings import REFRESH_SPLIT
+from retailkit.settings import FORECAST_START, REFRESH_SPLIT
 from retailkit.sources.json_docs import ORDER_DOCUMENT_COLUMNS, parse_order_documents
 
 # Raw layer -------------------------------------------------------------------------------
@@ -308,6 +308,69 @@ def out_of_order_updates(spark: SparkSession, folder: str) -> DataFrame:
     return audits.out_of_order_updates(T.valid_orders(spark, folder, keep=("received_at",)))
 
 
+# History, people and products ----------------------------------------------------------------
+
+
+def build_dim_customers_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each customer with the period in which it held."""
+    return _write(history.dim_customers_history(T.raw_customers(spark, folder, keep_line=True)), "dim_customers_history")
+
+
+def build_fact_orders_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Order fact with the customer's and product's attributes as they stood when the order was placed."""
+    versions = history.dim_customers_history(T.raw_customers(spark, folder, keep_line=True))
+    return _write(history.fact_orders_as_of(T.fact_orders(spark, folder), versions, T.raw_products(spark, folder)),
+                  "fact_orders_as_of")
+
+
+def products_ordered_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products found in one checkout, how often, and how much more than by chance."""
+    return baskets.products_ordered_together(T.order_docs(spark, folder))
+
+
+def recommend_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Five products for each customer, most often ordered together with those they ordered."""
+    pairs = storage.staged(products_ordered_together(spark, folder), "pairs")
+    return baskets.recommend_products(T.valid_orders(spark, folder), pairs)
+
+
+def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer ids that belong to one person, through shared emails and phone numbers."""
+    return people.customer_identity_groups(T.raw_customers(spark, folder))
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Buying customers scored by how recently, how often and for how much they ordered."""
+    return people.customer_segments(T.fact_orders(spark, folder))
+
+
+def forecast_daily_revenue(spark: SparkSession, folder: str, start: date = FORECAST_START) -> DataFrame:
+    """Completed revenue of the 31 days from ``start`` on, forecast from the days before, and what came."""
+    from retailkit.plans import forecast
+
+    return forecast.forecast_daily_revenue(T.fact_orders(spark, folder), start)
+
+
+def repair_rejected_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine the malformed records of rejected files and write copies of these files that load.
+
+    The tables customer_csv.parquet, product_csv.parquet and order_docs.parquet of the copies stand
+    in one new folder, which the load jobs take like any landing folder; ``layers.current_source(spark,
+    "repaired_files")`` names it. Returns the quarantine table.
+    """
+    from retailkit.plans import layers, repair
+
+    landing = {"customers": T.customer_lines(spark, folder), "products": T.product_lines(spark, folder),
+               "orders": T.order_docs(spark, folder)}
+    malformed = repair.quarantine(landing)
+    out = storage.new_run_folder(spark, "repaired_files")
+    tables = {"customers": T.CUSTOMER_LANDING, "products": T.PRODUCT_LANDING, "orders": T.ORDER_LANDING}
+    storage.write_new_tables([
+        (repair.repaired_copies(rows, malformed, entity), T.path_in(out, tables[entity])) for entity, rows in landing.items()])
+    layers.set_current(spark, "repaired_files", out, source=folder)
+    return _write(malformed, "quarantined_records")
+
+
 # Batch jobs that write tables ----------------------------------------------------------------
 
 

@@ -5,7 +5,7 @@ Every job takes these as defaults, so a caller can override any of them.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 # Header line of every customer landing file, in field order.
 CUSTOMER_HEADER = "customer_id,name,email,phone,gender,date_of_birth,age,country,created_at"
@@ -22,6 +22,9 @@ INITIAL_LOAD_END = datetime(2025, 1, 1, tzinfo=timezone.utc)
 # The first of two scheduled refreshes sees the files received before this instant.
 REFRESH_SPLIT = datetime(2025, 7, 1, tzinfo=timezone.utc)
 
+# First of the 31 days whose revenue is forecast.
+FORECAST_START = date(2025, 12, 1)
+
 # Defaults written by validation in place of missing values.
 UNKNOWN = "UNKNOWN"
 UNKNOWN_EMAIL = "unknown@mail.com"

@@ -49,6 +49,17 @@ def write_new_table(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """The rows of df, written to a new shared folder and read back.
+
+    Steps that follow start from the files, so a lost executor does not repeat what came before,
+    and Spark knows how large the table is when it plans joins with it.
+    """
+    path = new_run_folder(df.sparkSession, name)
+    write_new_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_together(steps: Sequence[Callable[[], None]], parallelism: int = 4) -> None:
     """Run independent write steps as concurrent Spark jobs; re-raises the first failure.
 
