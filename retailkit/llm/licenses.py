@@ -2,13 +2,15 @@
 
 Texts are cut into sentences and lines, which are compared in a normalised form (lower case, letters
 and digits only) with known sentences of licence texts and notices. The identifiers of the sentences
-found, in their order in the document, are then matched with the rules of each licence. Lines with
-an SPDX-License-Identifier name their licences themselves. Everything runs as built-in column functions.
+found, in their order in the document, are then matched with the rules of each licence. Short notices
+("This code is licensed under the MIT License - see the LICENSE file for details.") come in many
+wordings; they are first reduced to "under" and the licence's name. Lines with an
+SPDX-License-Identifier name their licences themselves. Everything runs as built-in column functions.
 
 Recognised by wording: Apache-2.0, MIT, BSD with two, three and four clauses, 0BSD, ISC, MPL-2.0,
 GPL-2.0 and 3.0, LGPL-2.0, 2.1 and 3.0, AGPL-3.0 (each -only or -or-later), Unlicense, CC0-1.0 and the
 Creative Commons licences 3.0 and 4.0. An SPDX line may name any licence. "All rights reserved." grants
-nothing and is no licence.
+nothing and is no licence, and neither is a sentence that only speaks about one.
 """
 
 from __future__ import annotations
@@ -80,21 +82,32 @@ GNU = [
     ("AGPL-3.0", "GNU Affero General Public License", "3"),
 ]
 
-#: Names by which short notices call a licence.
+#: Dates under the titles of the full texts of GNU licences.
+PUBLISHED = {
+    "GPL-2.0": "June 1991",
+    "GPL-3.0": "29 June 2007",
+    "LGPL-2.0": "June 1991",
+    "LGPL-2.1": "February 1999",
+    "LGPL-3.0": "29 June 2007",
+    "AGPL-3.0": "19 November 2007",
+}
+
+#: Names by which short notices call a licence, without "License" at the end.
 NAMES = {
-    "Apache-2.0": ["Apache 2.0", "the Apache 2.0 License", "the Apache License 2.0", "the Apache License, Version 2.0"],
-    "MIT": ["MIT", "the MIT License"],
-    "BSD-2-Clause": ["BSD-2-Clause", "the BSD 2-Clause License", "the Simplified BSD License"],
-    "BSD-3-Clause": ["BSD-3-Clause", "the BSD 3-Clause License", "the New BSD License"],
-    "ISC": ["ISC", "the ISC License"],
-    "MPL-2.0": ["MPL 2.0", "the MPL 2.0", "the Mozilla Public License 2.0", "the Mozilla Public License, version 2.0", "the Mozilla Public License, v. 2.0"],
-    "Unlicense": ["the Unlicense"],
-    "CC0-1.0": ["CC0", "CC0 1.0", "CC0 1.0 Universal"],
+    "Apache-2.0": ["Apache 2", "Apache 2.0", "Apache-2.0 open source", "Apache License 2.0", "Apache License, Version 2.0", "Apache License v2.0", "Apache v2", "Apache v2.0"],
+    "MIT": ["MIT", "MIT/X11", "MIT open source", "Expat"],
+    "BSD-2-Clause": ["BSD-2-Clause", "BSD 2-Clause", "2-Clause BSD", "Simplified BSD", "FreeBSD"],
+    "BSD-3-Clause": ["BSD-3-Clause", "BSD 3-Clause", "3-Clause BSD", "New BSD", "Modified BSD", "Revised BSD"],
+    "ISC": ["ISC"],
+    "MPL-2.0": ["MPL 2.0", "MPL v2.0", *(f"Mozilla Public License{x}2.0" for x in (" ", " version ", " v. ", " v"))],
+    "Unlicense": ["Unlicense"],
+    "CC0-1.0": ["CC0", "CC0 1.0", "CC0 1.0 Universal", "Creative Commons Zero", "Creative Commons CC0 1.0 Universal"],
 }
 for _id, _name, _version in GNU:
     _short = _id.split("-")[0]
-    NAMES[f"{_id}-only"] = [_id, f"the {_id}", f"the {_short}v{_version}", f"{_short}v{_version}", *(f"the {_name}{x}{_version}" for x in (" ", " v", ", version "))]
-    NAMES[f"{_id}-or-later"] = [f"{_id}-or-later", f"the {_name}, version {_version} or later", f"the {_name}, version {_version} or any later version"]
+    _called = [f"{gnu}{name}{x}{v}" for gnu in ("GNU ", "") for name in (_short, _name.removeprefix("GNU ")) for x in (" ", " v", "v", " version ") for v in {_version, _id.split("-")[1]}]
+    NAMES[f"{_id}-only"] = [*_called, f"{_id}-only", f"{_short}-{_version}-only"]
+    NAMES[f"{_id}-or-later"] = [f"{_id}-or-later", *(f"{x}{y}" for x in _called for y in (" or later", " or any later version", " or (at your option) any later version"))]
 for _code, _name in {
     "BY": "Attribution",
     "BY-SA": "Attribution-ShareAlike",
@@ -105,14 +118,14 @@ for _code, _name in {
 }.items():
     for _version, _scope in (("4.0", "International"), ("3.0", "Unported")):
         _full = f"Creative Commons {_name} {_version}"
-        NAMES[f"CC-{_code}-{_version}"] = [f"CC {_code} {_version}", _full, f"{_full} {_scope}", f"a {_full} {_scope} License", f"the {_full} {_scope} License"]
+        NAMES[f"CC-{_code}-{_version}"] = [f"CC {_code} {_version}", f"CC {_code} {_version} {_scope}", _full, f"{_full} {_scope}"]
 
-SENTENCES += [
-    (f"notice-{licence}", f"{start} under {name}.")
-    for licence, names in NAMES.items()
-    for name in names
-    for start in ("Licensed", "Released", "Distributed", *(f"This {x} is {y}" for x in ("project", "work", "software", "program", "library", "file") for y in ("licensed", "released", "distributed")))
-]
+SENTENCES += [(f"notice-{licence}", f"Licensed under {name}") for licence, names in NAMES.items() for name in names]
+
+# The titles of full texts, which stand on lines of their own.
+SENTENCES += [("apache-title", "Apache License"), ("apache-date", "Version 2.0, January 2004")]
+SENTENCES += [(f"title-{_name.replace(' ', '-')}", _name) for _, _name, _ in GNU]
+SENTENCES += [(f"date-{_id}", f"Version {_version}, {PUBLISHED[_id]}") for _id, _, _version in GNU]
 
 _TERMS = "you can redistribute it and/or modify it under the terms of the"
 _PUBLISHED = "as published by the Free Software Foundation"
@@ -125,6 +138,7 @@ for _id, _name, _version in GNU:
 RULES = [
     ("Apache-2.0", ["apache-notice"]),
     ("Apache-2.0", ["apache-comply", "apache-copy"]),
+    ("Apache-2.0", ["apache-title", "apache-date"]),
     ("MIT", ["mit-grant", "mit-condition"]),
     # The longer BSD licences have all sentences of the shorter ones.
     ("BSD-4-Clause", ["bsd-grant", "bsd-advert", "bsd-endorse"]),
@@ -137,6 +151,8 @@ RULES = [
     ("CC0-1.0", ["cc0"]),
     *((licence, [f"notice-{licence}"]) for licence in NAMES),
     *((f"{x}{end}", [f"terms-{x}{end}"]) for x, _, _ in GNU for end in ("-only", "-or-later")),
+    # A full text ends in an example of a notice, which may name later versions as well.
+    *((f"{x}-only", [f"title-{name.replace(' ', '-')}", f"date-{x}(?! (.* )?terms-{x}-or-later )"]) for x, name, _ in GNU),
 ]
 
 #: One licence in an SPDX expression: with a digit in its name, or one of the common names without.
@@ -145,8 +161,25 @@ SPDX = rf"SPDX-License-Identifier:[ \t]*(\(*{SPDX_ID}(?:[ \t]+WITH[ \t]+[A-Za-z0
 
 
 def normalised(text):
-    """Letters and digits in lower case, with one space between words."""
-    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+    """Letters and digits in lower case, with one space between words; "3+" reads as "3 or later"."""
+    later = F.regexp_replace(F.lower(text), r"(?<=[0-9])\+", " or later")
+    return F.trim(F.regexp_replace(later, r"[^\p{L}\p{N}]+", " "))
+
+
+#: A short notice and the licence's name in it. Conditions and negations are no notices.
+_SUBJECT = r"(?:(?!(?:is|are|if|whether|when|not|or|that|which|were|was)\b)[\p{L}\p{N}]+ )"
+_VERB = r"(?:licen[sc]ed|released|distributed|available|published|provided|offered|covered|redistributed)"
+NOTICE = (
+    rf"^(?:licen[sc]es? |(?:(?:this|these|the|our|my|all|it|its|you)\b ?{_SUBJECT}{{0,6}}?(?:is|are|may be|can be) )?"
+    rf"(?:(?:also|hereby|made|freely|free software|open source|open sourced|and) )*{_VERB} (?:under|by|according to) )"
+    r"(?:the )?(?:terms (?:and conditions )?of )?(?:the |an? )?(.+?)(?: licen[sc]e)?"
+    r"(?: (?:see|which|a copy|copies|for details|for more|as found|copyright|c|and may|you may|read|found|in the licen[sc]e file)\b.*)?$"
+)
+
+
+def reduced(words):
+    """Normalised words of a sentence; a short notice becomes "under" and the name of the licence."""
+    return F.when(words.rlike(r" under | by |according to |^licen[sc]e|^[a-z]+ under "), F.regexp_replace(words, NOTICE, "under $1")).otherwise(words)
 
 
 def _spdx_lines(documents: DataFrame) -> DataFrame:
@@ -169,7 +202,7 @@ def licences(documents: DataFrame, sentences: list[tuple[str, str]] = SENTENCES,
     results are returned once. A sentence that is wrapped over several lines is recognised, too.
     """
     spark = documents.sparkSession
-    known = spark.createDataFrame(sentences, "identifier string, wording string").select("identifier", normalised(F.col("wording")).alias("words"))
+    known = spark.createDataFrame(sentences, "identifier string, wording string").select("identifier", reduced(normalised(F.col("wording"))).alias("words"))
     # Cut at sentence ends and at line ends: a notice may stand on its own line, or be wrapped.
     # GNU notices go on after "Foundation;" with the version.
     by_sentence = F.split("text", r"(?<=[.!?;:])(?<!Foundation;)\s+|\n\s*\n|\s+(?=nor\s+the\s+names\s+of\s)")
@@ -177,6 +210,7 @@ def licences(documents: DataFrame, sentences: list[tuple[str, str]] = SENTENCES,
     parts = documents.select("doc_id", F.xxhash64("text").alias("version"), "text", F.explode(F.array_distinct(F.concat(by_sentence, by_line))).alias("part"))
     found = (
         parts.withColumn("words", normalised(F.col("part")))
+        .withColumn("words", reduced(F.col("words")))
         .join(F.broadcast(known.distinct()), "words")  # the fixed list above
         .select("doc_id", "version", "identifier", F.instr("text", F.col("part")).alias("at"))
         .union(_spdx_lines(documents))

@@ -3,7 +3,9 @@
 Pages of a host are put in the order of their URL paths, and each is aligned with the next one by
 the longest common subsequence of their text lines. Lines that two neighbours share belong to the
 site and are deleted. Markup then corrects the comparison: text inside an article element stays even
-if a neighbour has it too, and menus, footers, adverts and the like go even if they differ.
+if a neighbour has it too, and menus, footers, adverts and the like go even if they differ. An element
+is judged by its own name and marks. Forms and parts of the site that turn out to hold the article are
+frames around it, and do not count.
 """
 
 from __future__ import annotations
@@ -24,33 +26,54 @@ from retailkit.llm.hashing import SLICE_BYTES
 from retailkit.llm.staging import staged
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.DOTALL)
-CLASSES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
 #: Elements whose content is no text of the page; it is skipped up to the end tag.
-RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "math", "select", "object"}
+RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "annotation", "annotation-xml", "select", "object"}
 
-#: Elements that hold no main text.
-ASIDE = {"nav", "header", "footer", "aside", "form", "button", "dialog", "menu", "fieldset", "head"}
+#: Elements without an end tag.
+VOID = {"area", "base", "col", "embed", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
+
+#: Elements that hold no main text, whatever is in them.
+ASIDE = {"nav", "header", "footer", "aside", "dialog", "menu", "head", "button"}
 
 #: Words of class, id and role attributes that mark the same.
 ASIDE_WORDS = {
-    *("ad", "ads", "advert", "adverts", "advertisement", "sponsored", "promo", "banner", "cookie", "cookies", "consent", "notice"),
-    *("popup", "modal", "newsletter", "subscribe", "sidebar", "menu", "navbar", "navigation", "nav", "breadcrumb", "breadcrumbs"),
-    *("header", "footer", "comment", "comments", "related", "share", "social", "complementary", "contentinfo", "search"),
+    *("ad", "ads", "adsbygoogle", "advert", "adverts", "advertisement", "advertising", "sponsored", "promo", "cookie", "cookies", "consent"),
+    *("newsletter", "subscribe", "breadcrumb", "breadcrumbs", "comment", "comments", "commentlist", "respond", "related", "share", "sharing", "social"),
+}
+
+#: Words that mark parts of the site around the main text, or a frame around all of it.
+SITE_WORDS = {
+    *("banner", "notice", "popup", "modal", "sidebar", "menu", "navbar", "navigation", "nav", "header", "footer", "complementary"),
+    *("contentinfo", "search"),
+}
+
+#: Words that may stand beside those in one name, as in site-header or ad-slot. With any other word
+#: a name says something else: with-sidebar, related-work.
+JOINED_WORDS = {
+    *("site", "page", "main", "top", "bottom", "left", "right", "global", "primary", "secondary", "list", "box", "slot", "bar", "block"),
+    *("container", "wrapper", "wrap", "widget", "area", "section", "form", "button", "buttons", "link", "links", "post", "posts", "article"),
+    *("articles", "stories", "item", "items", "icons", "unit", "inner", "outer", "signup", "thread", "x", "google"),
 }
 
 #: Elements that hold the main text.
 MAIN = {"article", "main"}
 
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+
 #: Elements that begin and end a block of text.
-BLOCKS = {
+BLOCKS = HEADINGS | {
     *("address", "article", "aside", "blockquote", "body", "dd", "details", "dialog", "div", "dl", "dt", "fieldset", "figcaption", "figure"),
-    *("footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html", "li", "main", "menu", "nav", "ol", "p", "pre"),
+    *("footer", "form", "header", "hr", "html", "li", "main", "menu", "nav", "ol", "p", "pre"),
     *("section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul", "caption", "head"),
 }
 
 #: Block elements that an author may leave open; they do not hold other blocks.
-LEAVES = {"p", "li", "dt", "dd", "tr", "td", "th", "hr", "h1", "h2", "h3", "h4", "h5", "h6"}
+LEAVES = HEADINGS | {"p", "li", "dt", "dd", "tr", "td", "th", "hr"}
+
+#: What an element is: text of the page, a part of the site unless the article is in it, or aside with all it holds.
+TEXT, DOUBTFUL, OUT = 0, 1, 2
 
 
 class Line(NamedTuple):
@@ -62,19 +85,61 @@ class Line(NamedTuple):
     article: bool
 
 
+class Place(NamedTuple):
+    """Where the reader of a page stands; doubtful has the number and name of each doubtful element around."""
+
+    main: bool = False
+    article: bool = False
+    aside: bool = False
+    doubtful: tuple[tuple[int, str], ...] = ()
+
+
+def role(name: str, attributes: str, article: bool) -> int:
+    """What an element is by its own name, class, id and role; article tells whether it is inside one.
+
+    An article's own header is its heading, and ids in an article are often headings in short form.
+    """
+    if name in ASIDE and not (article and name == "header"):
+        return OUT
+    found = DOUBTFUL if name in ("form", "fieldset") else TEXT
+    if name in ("html", "body"):
+        return found
+    for m in NAMED.finditer(attributes):
+        for mark in (m[2] or m[3] or m[4] or "").split():
+            words = {w.lower() for w in re.findall(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+", mark)}
+            if words & ASIDE_WORDS and words <= ASIDE_WORDS | SITE_WORDS | JOINED_WORDS:
+                return OUT
+            of_site = words & SITE_WORDS and words <= SITE_WORDS | JOINED_WORDS and name not in MAIN | HEADINGS
+            if of_site and not (article and (m[1].lower() == "id" or "header" in words)):
+                found = DOUBTFUL
+    return found
+
+
+def _end_of(page: str, name: str, at: int) -> int | None:
+    """Where the element ends whose start tag ends at the given place, if it is ever closed."""
+    depth = 1
+    for tag in re.compile(rf"<(/?){re.escape(name)}(?=[\s/>])[^>]*>", re.IGNORECASE).finditer(page, at):
+        depth += -1 if tag[1] else 1
+        if not depth:
+            return tag.end()
+    return None
+
+
 def lines(page: str) -> list[Line]:
     """The text blocks of a page in order, white space reduced to single spaces and references decoded."""
-    out: list[Line] = []
+    out: list[tuple[str, Place]] = []
     held: list[str] = []
-    stack: list[tuple[str, bool, bool, bool]] = []
-    main = aside = article = leaf_aside = False
+    stack: list[tuple[str, Place]] = []
+    place, leaf_aside = Place(), False
+    frames: set[tuple[int, str]] = set()  # doubtful elements that hold the page or its article
+    unclosed: set[str] = set()
     at = 0
 
     def close() -> None:
         text = " ".join(unescape("".join(held)).split())
         held.clear()
         if text:
-            out.append(Line(text, main, aside or leaf_aside, article))
+            out.append((text, place._replace(aside=place.aside or leaf_aside)))
 
     while tag := TAG.search(page, at):
         held.append(page[at : tag.start()])
@@ -93,19 +158,30 @@ def lines(page: str) -> list[Line]:
                 if any(x[0] == name for x in stack):
                     while (top := stack.pop())[0] != name:
                         pass
-                    main, aside, article = top[1:]
+                    place = top[1]
                 continue
-            words = {w for m in CLASSES.finditer(tag[3]) for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())}
-            marked = name in ASIDE or name not in MAIN | {"body", "html"} and bool(words & ASIDE_WORDS)
+            if name in MAIN:
+                frames.update(place.doubtful)
+            elif name in ("h1", "nav", "footer"):  # a form with these is around the whole page
+                frames.update(x for x in place.doubtful if x[1] == "form")
+            kind = role(name, tag[3], place.article)
             if name in LEAVES:
-                leaf_aside = marked
+                leaf_aside = kind != TEXT
             elif not tag[3].endswith("/"):
                 leaf_aside = False
-                stack.append((name, main, aside, article))
-                main, aside, article = main or name in MAIN, aside or marked, article or name == "article"
+                stack.append((name, place))
+                doubtful = (*place.doubtful, (at, name)) if kind == DOUBTFUL else place.doubtful
+                place = Place(place.main or name in MAIN, place.article or name == "article", place.aside or kind == OUT, doubtful)
+        elif name and not tag[1] and name not in VOID | unclosed and role(name, tag[3], place.article) == OUT:
+            end = _end_of(page, name, at)  # inside a line: only this element goes
+            if end is None:
+                unclosed.add(name)
+            else:
+                at = end
+                held.append(" ")
     held.append(page[at:])
     close()
-    return out
+    return [Line(text, p.main, p.aside or not frames.issuperset(p.doubtful), p.article) for text, p in out]
 
 
 def shared_lines(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:

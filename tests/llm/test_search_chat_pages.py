@@ -76,6 +76,46 @@ def test_licences_of_source_files(spark):
     assert len(found) == len(set(found))
 
 
+def test_short_notices_and_titles_of_licences(spark):
+    cases = {
+        "This code is licensed under the MIT License.": {"MIT"},
+        "This project is licensed under the MIT License - see the LICENSE file for details.": {"MIT"},
+        "Text before.\nLicense: MIT\n": {"MIT"},
+        "Released under the terms of the GNU GPL v3.": {"GPL-3.0-only"},
+        "This library is released under GPLv3+.": {"GPL-3.0-or-later"},
+        "All code in this repository is distributed under the terms of the Apache License, Version 2.0.": {"Apache-2.0"},
+        "It is free software, available under the GNU Lesser General Public License v2.1 or later.": {"LGPL-2.1-or-later"},
+        "                                 Apache License\n                           Version 2.0, January 2004\n                        http://www.apache.org/licenses/\n": {"Apache-2.0"},
+        "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright (C) 2007 Free Software Foundation": {"GPL-3.0-only"},
+        # Sentences that speak about a licence grant nothing.
+        "The MIT License is short and permissive.": set(),
+        "This code is not licensed under the MIT License.": set(),
+        "We ask whether it is licensed under the MIT License.": set(),
+        "If your code is released under the GNU GPL v3, tell us.": set(),
+        "The GNU General Public License was written by a foundation.": set(),
+    }
+    found = [(r.doc_id, r.licence) for r in licences(documents(spark, dict(enumerate(cases)))).collect()]
+    assert {text: {x for i, x in found if i == k} for k, text in enumerate(cases)} == cases
+
+
+def test_frames_and_names_do_not_hide_an_article():
+    def text(page):
+        return [x.text for x in lines(page) if not x.aside]
+
+    article = "<article><h1>Title</h1><p>Body</p></article>"
+    both = ["Title", "Body"]
+    assert text(f'<nav>menu</nav><div class="content with-sidebar">{article}</div>') == both
+    assert text(f'<form id="page"><nav>menu</nav>{article}<p>after</p></form>') == [*both, "after"]
+    assert text(f'<div class="modal">{article}</div><div class="modal">Sign in</div>') == both
+    assert text('<article><h2 class="section-header">Part</h2><p>Body</p></article>') == ["Part", "Body"]
+    assert text('<article><header><h1>Title</h1></header><section id="related-work"><p>Body</p></section></article>') == both
+    assert text("<article><p>So <math><mi>a</mi><mo>=</mo><mn>1</mn></math> holds</p></article>") == ["So a=1 holds"]
+    assert text("<article><p>One <button>Buy <b>now</b></button>two</p></article>") == ["One two"]
+    assert text('<article><p>One <span class="advert">Buy <span>now</span></span> two <span class="ad">three</p></article>') == ["One two three"]
+    assert text(f'{article}<section class="comments"><article>Nice</article></section><div class="ad-slot">Buy</div><div id="siteFooter">f</div>') == both
+    assert text("<article><p>Body</p><form><label>Mail</label></form></article>") == ["Body"]
+
+
 def test_blocks_of_malformed_pages():
     page = '<head><title>t</title></head><nav>menu</nav><article><h1>A &amp;\n b</h1><p><b>one<br>two<p>three<script>"</p>"</script></article><footer>f'
     assert [x.text for x in lines(page) if x.main and not x.aside] == ["A & b", "one two", "three"]
@@ -103,6 +143,29 @@ def test_text_outside_articles_is_judged_by_the_neighbours(spark):
     assert found == expected | dict.fromkeys((30, 31), "the same long text under two addresses")
 
 
+def test_neighbours_are_compared_as_in_a_plain_program(spark):
+    pick = np.random.default_rng(4)
+    frame = [f"site line {k}" for k in range(6)]
+    pages = {}
+    for k in range(120):
+        kept = [x for x in frame if pick.random() < 0.6]
+        at = pick.integers(0, len(kept) + 1)
+        pages[k] = (f"http://h{k % 3}.example/{pick.integers(10**9)}", [*kept[:at], f"own {k}", *kept[at:]])
+    order = sorted(pages, key=lambda k: (pages[k][0].split("/")[2], pages[k][0]))
+    shared = {k: set() for k in pages}
+    for a, b in zip(order, order[1:], strict=False):
+        if pages[a][0].split("/")[2] == pages[b][0].split("/")[2]:
+            both = set(pages[a][1]) & set(pages[b][1])  # site lines keep their order, so all common ones align
+            shared[a] |= both
+            shared[b] |= both
+    rows = [(k, url, "".join(f"<div>{x}</div>" for x in text)) for k, (url, text) in pages.items()]
+    table = spark.createDataFrame([*rows, *rows[:5]], "page_id bigint, url string, html string")
+    found = [(r.page_id, r.text) for r in main_texts(table).collect()]
+    expected = {k: "\n".join(x for x in text if x not in shared[k]) for k, (_, text) in pages.items()}
+    assert dict(found) == expected and len(found) == 125
+    assert main_texts(table.limit(0)).count() == 0
+
+
 def test_lines_shared_with_neighbours_go(spark):
     def page(k):
         return f"<div>Site name</div><div>own text {k}</div><div>All rights</div>"
