@@ -18,21 +18,24 @@ import pyarrow.compute as pc
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
-#: Bytes of text handled at once; a longer text is still handled whole.
-SLICE_BYTES = 4_000_000
+#: Bytes of text handled at once; a longer text is still handled whole, in about 50 times its size.
+SLICE_BYTES = 1_000_000
+
+#: Longest table of powers that a worker keeps; those for longer texts are made anew.
+KEPT_POWERS = 1 << 20
 
 _powers: dict[int, np.ndarray] = {}
 
 
 def _power_table(base: int, n: int) -> np.ndarray:
-    """base**0 .. base**(n-1) modulo 2**64, kept and grown between calls."""
+    """base**0 .. base**(n-1) modulo 2**64."""
     table = _powers.get(base)
     if table is None or len(table) < n:
-        size = 1 << max(16, (n - 1).bit_length())
-        table = np.full(size, base, dtype=np.uint64)
+        table = np.full(max(n, KEPT_POWERS), base, dtype=np.uint64)
         table[0] = 1
-        table = np.multiply.accumulate(table)
-        _powers[base] = table
+        np.multiply.accumulate(table, out=table)
+        if len(table) == KEPT_POWERS:
+            _powers[base] = table
     return table[:n]
 
 

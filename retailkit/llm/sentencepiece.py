@@ -234,13 +234,15 @@ def read_model(path: str | None = None) -> bytes:
         return file.read()
 
 
-def encode(documents: DataFrame, model: bytes, text: str = "text", ids: str = "ids") -> DataFrame:
+def encode(documents: DataFrame, model: bytes, text: str = "text", ids: str = "ids", decoded: str | None = None) -> DataFrame:
     """All rows and columns of documents, and the piece numbers of each text as the last column.
 
-    A NULL or empty text has no pieces. A column that already has the name of ids is replaced.
+    decoded may name one more column, for the text that those numbers stand for; it then costs no
+    second pass. A NULL or empty text has no pieces. Columns that already have these names are replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    documents = documents.drop(ids)
+    added = [StructField(ids, ArrayType(IntegerType())), *([StructField(decoded, StringType())] if decoded else [])]
+    kept = documents.drop(*(f.name for f in added))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(shared.value)
@@ -248,9 +250,10 @@ def encode(documents: DataFrame, model: bytes, text: str = "text", ids: str = "i
             packed = pieces.encode(t or "" for t in part.batch.column(text).to_pylist())
             ends = np.append(0, np.cumsum([len(p) // 4 for p in packed])).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), dtype=np.int32)))
-            yield pa.RecordBatch.from_arrays([*part.batch.columns, lists], [*part.batch.schema.names, ids])
+            texts = [pa.array([pieces.decode(np.frombuffer(p, dtype=np.int32).tolist()) for p in packed], pa.string())] if decoded else []
+            yield pa.RecordBatch.from_arrays([*part.batch.columns, lists, *texts], [*part.batch.schema.names, *(f.name for f in added)])
 
-    return documents.mapInArrow(run, StructType([*documents.schema.fields, StructField(ids, ArrayType(IntegerType()))]))
+    return kept.mapInArrow(run, StructType([*kept.schema.fields, *added]))
 
 
 def decode(documents: DataFrame, model: bytes, ids: str = "ids", text: str = "decoded") -> DataFrame:
@@ -274,12 +277,10 @@ def decode(documents: DataFrame, model: bytes, ids: str = "ids", text: str = "de
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: doc_id, n_pieces, ids and decoded (the text that the ids stand for)."""
-    model = read_model()
-    coded = decode(encode(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"), model).drop("text"), model)
-    return coded.selectExpr("doc_id", "size(ids) as n_pieces", "ids", "decoded")
+    documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    return encode(documents, read_model(), decoded="decoded").selectExpr("doc_id", "size(ids) as n_pieces", "ids", "decoded")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents with their piece numbers (ids) and the text that those stand for (decoded)."""
-    model = read_model()
-    return decode(encode(docs, model), model)
+    return encode(docs, read_model(), decoded="decoded")

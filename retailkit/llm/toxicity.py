@@ -80,9 +80,8 @@ def fit(batches: Iterator[pa.RecordBatch], settings: Settings) -> tuple[np.ndarr
             g = (p - y) * x
             z[i] += g - (np.sqrt(n[i] + g * g) - np.sqrt(n[i])) / settings.alpha * w
             n[i] += g * g
-    w = weights(np.arange(settings.buckets + 1))
-    used = np.flatnonzero(w[:-1])
-    return used, w[used], float(w[-1])
+    used = np.flatnonzero(np.abs(z[:-1]) > settings.l1)
+    return used, weights(used), float(weights(np.array([settings.buckets]))[0])
 
 
 def train(rows: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -107,15 +106,15 @@ def train(rows: DataFrame, settings: Settings = Settings()) -> DataFrame:
     return chosen.mapInArrow(run, "buckets array<bigint>, weights array<double>, bias double")
 
 
-def score(documents: DataFrame, model: DataFrame, text: str = "text", settings: Settings = Settings()) -> DataFrame:
-    """All rows and columns of documents, and score (0 to 1) as the last column.
+def score(documents: DataFrame, model: DataFrame, text: str = "text", settings: Settings = Settings(), name: str = "score") -> DataFrame:
+    """All rows and columns of documents, and their score (0 to 1) as the last column, called name.
 
     A NULL or empty text gets the score of a text without words. model is the one row of train();
-    its size is bounded by settings.buckets. A column named score is replaced.
+    its size is bounded by settings.buckets. A column that already has the name is replaced.
     """
     used, values, bias = model.first() or ([], [], 0.0)
     shared = documents.sparkSession.sparkContext.broadcast((np.array(used, dtype=np.int64), np.array(values)))
-    documents = documents.drop("score")
+    documents = documents.drop(name)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = np.zeros(settings.buckets, dtype=np.float32)
@@ -127,9 +126,9 @@ def score(documents: DataFrame, model: DataFrame, text: str = "text", settings:
             pair, count = np.unique(row_of[hit] * settings.buckets + bucket[hit], return_counts=True)
             sums = np.bincount(pair // settings.buckets, weights[pair % settings.buckets] * (1 + np.log(count)), texts.batch.num_rows)
             p = 1 / (1 + np.exp(-np.clip(sums + bias, -35, 35)))
-            yield pa.RecordBatch.from_arrays([*texts.batch.columns, pa.array(p)], [*texts.batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*texts.batch.columns, pa.array(p)], [*texts.batch.schema.names, name])
 
-    return documents.mapInArrow(run, StructType([*documents.schema.fields, StructField("score", DoubleType())]))
+    return documents.mapInArrow(run, StructType([*documents.schema.fields, StructField(name, DoubleType())]))
 
 
 def held_out(doc_id: str = "doc_id"):
@@ -154,4 +153,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that score below 0.5, with their columns unchanged."""
-    return score(docs, model_of(spark, folder, docs)).filter("score < 0.5").select(*docs.columns)
+    name = "toxicity"
+    while name in {c.lower() for c in docs.columns}:
+        name += "_"
+    return score(docs, model_of(spark, folder, docs), name=name).filter(F.col(name) < 0.5).drop(name)
