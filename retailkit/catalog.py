@@ -18,7 +18,7 @@ from retailkit.plans import audits, baskets, history, kpis, load, people, report
 from retailkit.sources import storage
 from retailkit.sources.csv_files import CUSTOMER_COLUMNS, PRODUCT_COLUMNS, parse_customer_lines, parse_product_lines
 from retailkit.sources.files import accepted_rows, rejected_files
-from retailkit.settings import FORECAST_START, REFRESH_SPLIT
+from retailkit.settings import ACTIVE_SINCE, FORECAST_START, PREDICT_START, REFRESH_SPLIT, RESTOCK_START
 from retailkit.sources.json_docs import ORDER_DOCUMENT_COLUMNS, parse_order_documents
 
 # Raw layer -------------------------------------------------------------------------------
@@ -316,11 +316,14 @@ def build_dim_customers_history(spark: SparkSession, folder: str) -> DataFrame:
     return _write(history.dim_customers_history(T.raw_customers(spark, folder, keep_line=True)), "dim_customers_history")
 
 
+def _orders_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    versions = history.dim_customers_history(T.raw_customers(spark, folder, keep_line=True))
+    return history.fact_orders_as_of(T.fact_orders(spark, folder), versions, T.raw_products(spark, folder))
+
+
 def build_fact_orders_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Order fact with the customer's and product's attributes as they stood when the order was placed."""
-    versions = history.dim_customers_history(T.raw_customers(spark, folder, keep_line=True))
-    return _write(history.fact_orders_as_of(T.fact_orders(spark, folder), versions, T.raw_products(spark, folder)),
-                  "fact_orders_as_of")
+    return _write(_orders_as_of(spark, folder), "fact_orders_as_of")
 
 
 def products_ordered_together(spark: SparkSession, folder: str) -> DataFrame:
@@ -355,7 +358,7 @@ def repair_rejected_files(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the malformed records of rejected files and write copies of these files that load.
 
     The tables customer_csv.parquet, product_csv.parquet and order_docs.parquet of the copies stand
-    in one new folder, which the load jobs take like any landing folder; ``layers.current_source(spark,
+    in one new folder, which the load jobs take like any landing folder; ``layers.current_folder(spark,
     "repaired_files")`` names it. Returns the quarantine table.
     """
     from retailkit.plans import layers, repair
@@ -371,6 +374,57 @@ def repair_rejected_files(spark: SparkSession, folder: str) -> DataFrame:
     return _write(malformed, "quarantined_records")
 
 
+def build_customer_360(spark: SparkSession, folder: str) -> DataFrame:
+    """One record per person: the newest known details over all their ids, with all their orders."""
+    raw = T.raw_customers(spark, folder, keep_line=True)
+    groups = storage.staged(people.customer_identity_groups(raw), "people")
+    return _write(people.customer_360(raw, groups, T.fact_orders(spark, folder)), "customer_360")
+
+
+def build_sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed sales by month, country and category, with every subtotal."""
+    from retailkit.plans.cube import sales_cube
+
+    return _write(sales_cube(_orders_as_of(spark, folder)), "sales_cube")
+
+
+def plan_restocking(spark: SparkSession, folder: str, plan_from: datetime = RESTOCK_START) -> DataFrame:
+    """Orders of each product expected in the coming month, and how many units to reorder."""
+    from retailkit.plans import demand
+
+    return demand.plan_restocking(T.raw_products(spark, folder), T.received_orders(spark, folder), plan_from)
+
+
+def predict_repeat_orders(spark: SparkSession, folder: str, predict_from: datetime = PREDICT_START) -> DataFrame:
+    """How likely each customer is to order again within 90 days, and whether they did."""
+    from retailkit.plans import demand
+
+    return demand.predict_repeat_orders(T.received_orders(spark, folder), predict_from)
+
+
+def profile_order_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field that occurs in the order documents, with its types and when it came."""
+    from retailkit.plans.schema_profile import profile_documents
+
+    return profile_documents(T.raw_orders(spark, folder))
+
+
+def purge_inactive_customers(spark: SparkSession, folder: str, active_since: datetime = ACTIVE_SINCE) -> DataFrame:
+    """Write copies of the accepted landing files without the personal data of inactive customers.
+
+    The tables customer_csv.parquet and order_docs.parquet of the copies stand in one new folder;
+    ``layers.current_folder(spark, "purged_files")`` names it. Returns one row per file with the
+    number of records landed and purged.
+    """
+    from retailkit.plans import layers, purge
+
+    customers, orders, counts = purge.purge(T.customer_lines(spark, folder), T.order_docs(spark, folder), active_since)
+    out = storage.new_run_folder(spark, "purged_files")
+    storage.write_new_tables([(customers, T.path_in(out, T.CUSTOMER_LANDING)), (orders, T.path_in(out, T.ORDER_LANDING))])
+    layers.set_current(spark, "purged_files", out, source=folder)
+    return _write(counts, "purged_records")
+
+
 # Batch jobs that write tables ----------------------------------------------------------------
 
 
@@ -539,6 +593,15 @@ def streaming_orders_by_arrival_day(spark: SparkSession, folder: str, state: str
     return live.arrival_counts(spark, run)
 
 
+def stuck_order_alerts(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """An alert for each order that stays pending for more than a week, raised as order files stream in."""
+    from retailkit.streaming import alerts
+
+    run = state or storage.new_run_folder(spark, "alerts")
+    alerts.start_alerts(spark, folder, T.ORDER_LANDING, run).awaitTermination()
+    return alerts.raised_alerts(spark, run)
+
+
 def pending_customer_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Customer rows landed after the initial load, not yet merged."""
     from retailkit.streaming.pending import pending_customer_changes as pending

@@ -48,6 +48,36 @@ def customer_identity_groups(raw_customers: DataFrame) -> DataFrame:
         "customer_id", "person_id", F.coalesce("size", F.lit(1)).cast("long").alias("group_size"))
 
 
+#: Details of a person, and the text that stands for a missing one.
+DETAILS = {"name": "", "email": S.UNKNOWN_EMAIL, "phone": S.UNKNOWN_PHONE, "gender": S.UNKNOWN, "age": None, "country": S.UNKNOWN}
+
+
+def customer_360(raw_customers: DataFrame, groups: DataFrame, fact: DataFrame) -> DataFrame:
+    """One row per person: the newest known details over all their customer ids, with all their orders.
+
+    ``raw_customers`` has its ``line`` column, ``groups`` comes from customer_identity_groups(). Each
+    detail is taken by itself from the newest record that has it, by the rule that picks a
+    customer's newest record. Records are reduced per file and moment and then per person, both
+    before they are shuffled, so a person with very many ids is no burden for one task.
+    """
+    people = groups.select("customer_id", "person_id")
+    known = validate.clean_customers(raw_customers.where(F.col("customer_id").isNotNull())).join(people, "customer_id").select(
+        "person_id", "created_at", "received_at", "file_name", "line",
+        *[(F.col(c) if missing is None else F.nullif(F.col(c), F.lit(missing))).alias(c) for c, missing in DETAILS.items()])
+    moment = ["created_at", "received_at", "file_name"]
+    per_file = known.groupBy("person_id", *moment).agg(*[
+        F.min_by(c, F.when(F.col(c).isNotNull(), F.col("line"))).alias(c) for c in DETAILS])
+    newest = F.struct(F.col("created_at").isNull().alias("undated"), *moment)
+    details = per_file.groupBy("person_id").agg(*[F.max_by(c, F.when(F.col(c).isNotNull(), newest)).alias(c) for c in DETAILS])
+    ids = people.groupBy("person_id").agg(F.count("*").alias("customer_ids"))
+    orders = fact.join(people, "customer_id").groupBy("person_id").agg(
+        F.countDistinct("order_id").alias("orders"), exact_sum(F.when(F.col("status") == S.COMPLETED, F.col("order_amount"))).alias("spend"),
+        F.min("order_timestamp").alias("first_order"), F.max("order_timestamp").alias("last_order"))
+    return ids.join(details, "person_id").join(orders, "person_id", "left").select(
+        "person_id", "customer_ids", *DETAILS, F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
+        F.coalesce("spend", F.lit(0.0)).alias("spend"), "first_order", "last_order")
+
+
 def _score(value: Column, borders: list) -> Column:
     """1, and one more for every border that the value exceeds."""
     score = F.lit(1)

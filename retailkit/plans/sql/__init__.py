@@ -2,7 +2,8 @@
 
 ``layers.sql`` rebuilds the raw, validated and star tables from the landing views
 ``customer_csv``, ``product_csv`` and ``order_docs`` as common table expressions; each
-``<job>.sql`` file is the final query of one job over them.
+``<job>.sql`` file is the final query of one job over them. A file that begins with ``-- over
+<other job>`` reads that job's result as a table of its name.
 """
 
 from __future__ import annotations
@@ -14,6 +15,17 @@ def _read(name: str) -> str:
     return resources.files(__package__).joinpath(name).read_text()
 
 
+def _query(name: str) -> str:
+    """A job's query with those that it builds on."""
+    text = "\n" + _read(f"{name}.sql")
+    if not text.startswith("\n-- over "):
+        return text
+    first, _, rest = text[1:].partition("\n")
+    other = first.removeprefix("-- over ").strip()
+    tables, _, last = _query(other).rpartition("\nSELECT ")
+    return f"{tables}\n, {other} AS (SELECT {last})\n{rest}"
+
+
 def reference_queries() -> dict[str, str]:
     """Job name to standalone DuckDB SQL."""
     out = {}
@@ -24,5 +36,5 @@ def reference_queries() -> dict[str, str]:
             continue
         if layers is None:
             layers = _read("layers.sql")
-        out[name[:-4]] = layers.rstrip().rstrip(",") + "\n" + _read(name)
+        out[name[:-4]] = layers.rstrip().rstrip(",") + _query(name[:-4])
     return out

@@ -5,7 +5,7 @@ Every job takes these as defaults, so a caller can override any of them.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 # Header line of every customer landing file, in field order.
 CUSTOMER_HEADER = "customer_id,name,email,phone,gender,date_of_birth,age,country,created_at"
@@ -25,6 +25,16 @@ REFRESH_SPLIT = datetime(2025, 7, 1, tzinfo=timezone.utc)
 # First of the 31 days whose revenue is forecast.
 FORECAST_START = date(2025, 12, 1)
 
+# Restocking is planned for the days after this instant, and repeat orders are predicted after the second.
+RESTOCK_START = datetime(2025, 12, 1, tzinfo=timezone.utc)
+PREDICT_START = datetime(2025, 10, 1, tzinfo=timezone.utc)
+
+# Customers without a record or order since this instant count as inactive.
+ACTIVE_SINCE = datetime(2025, 1, 1, tzinfo=timezone.utc)
+
+# An order that stays pending for longer than this raises an alert.
+PENDING_WAIT = timedelta(days=7)
+
 # Defaults written by validation in place of missing values.
 UNKNOWN = "UNKNOWN"
 UNKNOWN_EMAIL = "unknown@mail.com"

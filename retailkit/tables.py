@@ -10,6 +10,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retailkit.plans import load, star, validate
 from retailkit.sources.landing import read_landing
@@ -68,6 +69,12 @@ def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
     return star.fact_orders(valid_orders(spark, folder))
 
 
+def received_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of the order fact with the time their file was received: what was known when."""
+    orders = valid_orders(spark, folder, keep=("received_at",)).where(F.col("order_timestamp").isNotNull())
+    return orders.select("order_id", "customer_id", "product_id", F.to_date("order_timestamp").alias("date_id"), "received_at")
+
+
 def dim_customers(spark: SparkSession, folder: str) -> DataFrame:
     return star.dim_customers(valid_customers(spark, folder))
 
