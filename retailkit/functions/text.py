@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters after which a new word starts in a product name: whitespace and punctuation,
-# except apostrophes (so "o'neil" stays one word).
-WORD_DELIMITERS = r"[\s\p{P}&&[^'’]]"
+# Characters after which a new word starts in a product name: white space of any script and
+# punctuation, except apostrophes (so "o'neil" stays one word).
+WORD_DELIMITERS = r"[\p{IsWhite_Space}\p{P}&&[^'’]]"
 
 # Marker inserted after delimiters so initcap sees a space; it never occurs in real names.
 _MARK = "\u0001 "

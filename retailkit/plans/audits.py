@@ -10,6 +10,7 @@ from retailkit.functions.text import title_case
 from retailkit.functions.timestamps import iso_date, iso_timestamp, ntz_micros
 from retailkit.operators.documents import has_key, is_json_null, number, raw_text, text
 from retailkit.plans.validate import age_label
+from retailkit.sources.storage import staged
 
 
 def _count() -> Column:
@@ -139,19 +140,23 @@ def validation_quality_report(raw_customers: DataFrame, raw_products: DataFrame,
     )
 
 
+def _missing(fact: DataFrame, key: str, dimension: DataFrame, name: str) -> DataFrame:
+    """The distinct keys of the fact that the dimension lacks, with a column ``name`` that is true."""
+    keys = fact.select(key).where(F.col(key).isNotNull()).distinct()
+    return staged(keys.join(dimension.select(key), key, "left_anti").withColumn(name, F.lit(True)), "missing-keys")
+
+
 def orphan_fact_keys(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Fact rows whose customer or product is NULL or missing from its dimension."""
-    cust_keys = customers.select("customer_id").where(F.col("customer_id").isNotNull()) \
-        .distinct().withColumn("_has_customer", F.lit(True))
-    prod_keys = products.select("product_id").where(F.col("product_id").isNotNull()) \
-        .distinct().withColumn("_has_product", F.lit(True))
-    keys = fact.select("order_id", "customer_id", "product_id")
-    # Rows without a customer match nothing, so they stay out of that join and its hot NULL key.
-    known = keys.where(F.col("customer_id").isNotNull()).join(cust_keys, "customer_id", "left")
-    unknown = keys.where(F.col("customer_id").isNull()).withColumn("_has_customer", F.lit(None).cast("boolean"))
-    flagged = known.unionByName(unknown).join(prod_keys, "product_id", "left")
-    missing_c = F.col("_has_customer").isNull()
-    missing_p = F.col("_has_product").isNull()
+    """Fact rows whose customer or product is NULL or missing from its dimension.
+
+    Distinct keys meet the dimensions first, so a popular product is looked up once. The keys that
+    are missing are few as a rule, and Spark then sends them to the fact rows, which stay in place.
+    """
+    flagged = fact.select("order_id", "customer_id", "product_id")
+    for key, dimension, name in (("customer_id", customers, "_no_customer"), ("product_id", products, "_no_product")):
+        flagged = flagged.join(_missing(fact, key, dimension, name), key, "left")
+    missing_c = F.col("customer_id").isNull() | F.col("_no_customer").isNotNull()
+    missing_p = F.col("product_id").isNull() | F.col("_no_product").isNotNull()
     return flagged.where(missing_c | missing_p).select(
         "order_id", "customer_id", "product_id",
         missing_c.alias("missing_customer"), missing_p.alias("missing_product"))

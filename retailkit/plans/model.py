@@ -36,8 +36,10 @@ def training_rows(latest_orders: DataFrame, customers: DataFrame, holdout_share:
     status of each order's newest version.
     """
     orders = latest_orders.where(F.col("status").isin(*FINAL_STATUSES))
-    joined = orders.join(customers.select("customer_id", "gender", "age", "country"),
-                         "customer_id", "left")
+    # Orders without a customer match nothing, so they stay out of the join and its one large NULL key.
+    named = orders.where(F.col("customer_id").isNotNull()).join(
+        customers.select("customer_id", "gender", "age", "country"), "customer_id", "left")
+    joined = named.unionByName(orders.where(F.col("customer_id").isNull()), allowMissingColumns=True)
     bucket = F.abs(F.xxhash64("order_id")) % 1000
     return joined.select(
         "order_id",

@@ -162,12 +162,6 @@ def product_sales_summary(fact: DataFrame) -> DataFrame:
     )
 
 
-def _completed_with_customers(fact: DataFrame, customers: DataFrame, *cols: str) -> DataFrame:
-    """Completed fact rows joined to customer attributes (NULL or unknown ids drop out)."""
-    return completed(fact).select("customer_id", "order_amount").join(
-        customers.select("customer_id", *cols), "customer_id")
-
-
 def _customer_totals(fact: DataFrame, customers: DataFrame, *cols: str) -> DataFrame:
     """Per known customer: completed rows ``n``, exact ``amount`` and attributes."""
     return completed_totals(fact, "customer_id").join(
@@ -355,17 +349,19 @@ def approx_daily_active_customers(fact: DataFrame) -> DataFrame:
     return active.groupBy("date_id").agg(_count().alias("active_customers"))
 
 
-def approx_order_amount_quantiles(fact: DataFrame, customers: DataFrame,
-                                  accuracy: int = 10000) -> DataFrame:
+def approx_order_amount_quantiles(fact: DataFrame, customers: DataFrame, k: int = 2000) -> DataFrame:
     """Completed orders per customer country with approximate median and 90th percentile.
 
-    ``percentile_approx`` keeps a bounded summary per group (rank error at most n/accuracy),
-    merged map-side, and returns values that occur in the data.
+    Amounts are first summarised per customer by a KLL sketch and the sketches merged per country,
+    so a very active customer meets the dimension as one row. Ranks are off by about 0.2 % of the
+    orders with this ``k``; the values returned occur in the data.
     """
-    joined = _completed_with_customers(fact, customers, "country")
-    q = F.percentile_approx("order_amount", [0.5, 0.9], accuracy)
-    return joined.groupBy("country").agg(_count().alias("orders"), q.alias("q")).select(
-        "country", "orders", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
+    amounts = completed(fact).where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        _count().alias("n"), F.kll_sketch_agg_double("order_amount", k).alias("amounts"))
+    merged = amounts.join(customers.select("customer_id", "country"), "customer_id").groupBy("country").agg(
+        F.sum("n").alias("orders"), F.kll_merge_agg_double("amounts", k).alias("amounts"))
+    return merged.select("country", "orders", *[
+        F.kll_sketch_get_quantile_double("amounts", F.lit(q)).alias(name) for q, name in ((0.5, "p50"), (0.9, "p90"))])
 
 
 def purchase_interval_by_customer(fact: DataFrame) -> DataFrame:

@@ -151,7 +151,7 @@ products_clean AS (
     SELECT product_id,
            array_to_string(list_transform(string_split(lower(trim(product_name, ' ')), ''), lambda c, i: CASE
                WHEN i = 1 THEN upper(c)
-               WHEN regexp_full_match(string_split(lower(trim(product_name, ' ')), '')[i - 1], '[\s\p{P}]')
+               WHEN regexp_full_match(string_split(lower(trim(product_name, ' ')), '')[i - 1], '[\s\p{Z}\p{P}]')
                     AND string_split(lower(trim(product_name, ' ')), '')[i - 1] NOT IN ('''', '’') THEN upper(c)
                ELSE c END), '') AS product_name,
            coalesce(category, 'UNKNOWN') AS category,
