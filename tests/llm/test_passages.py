@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 
 from corpus import documents, prose
-from retailkit.llm import substrings
-from retailkit.llm.passages import cut_earlier_passages, remove_earlier_passages
+from retailkit.llm import passages, substrings
+from retailkit.llm.passages import cut_earlier_passages, remove_earlier_passages, window_ranks
 from retailkit.llm.substrings import long_matches, remove_repeated_strings
 
 
@@ -26,6 +26,8 @@ def _texts():
         14: "one",
         15: "äß " * 150,
         16: " ".join(b[:49] + a[40:88] + c),
+        17: "\x0b\x1c ".join(b[:30]) + "\f\r\n" + "\t".join(b[30:]),
+        18: " ".join(["other" if k == 60 else w for k, w in enumerate(a)]),
     }
 
 
@@ -42,12 +44,24 @@ def _kept_words(texts, window):
     return out
 
 
-def test_earlier_passages_match_brute_force(spark):
+@pytest.mark.parametrize("rivals", [1000, 0])
+def test_earlier_passages_match_brute_force(spark, monkeypatch, rivals):
+    monkeypatch.setattr(passages, "MOST_RIVALS", rivals)
     texts = _texts()
     rows = remove_earlier_passages(documents(spark, texts)).collect()
     assert {r.doc_id: (r.n_words, r.n_removed, re.findall(r"[^\x20\x09-\x0D]+", r.kept)) for r in rows} == _kept_words(texts, 50)
 
 
+def test_equal_windows_have_equal_ranks():
+    random = np.random.default_rng(0)
+    for length in (1, 2, 3, 7, 50):
+        values = np.tile(random.integers(0, 2, 60), 3)
+        windows = [tuple(values[k : k + length]) for k in range(len(values) - length + 1)]
+        ranks = window_ranks(values, length).tolist()
+        assert len(ranks) == len(windows) and len(set(zip(ranks, windows, strict=True))) == len(set(ranks)) == len(set(windows))
+    assert len(window_ranks(values[:20], 50)) == 0
+
+
 def test_text_without_earlier_passages_is_unchanged(spark):
     texts = {1: "  some words\n\n here ", None: " ".join(prose(1, 60)), 3: " ".join(prose(1, 60))}
     kept = {r.doc_id: r.kept for r in remove_earlier_passages(documents(spark, texts)).collect()}
