@@ -79,7 +79,7 @@ def _paths(documents: DataFrame, length: int, runs: int) -> DataFrame:
 
 def _buckets(texts: DataFrame, runs: int) -> DataFrame:
     """Per text and run: the bucket where its run ends, if any other text ends there too."""
-    codes = texts.select("doc_id", F.posexplode("path").alias("at", "code"))
+    codes = texts.select("same", F.posexplode("path").alias("at", "code"))
     counts = staged(codes.groupBy("code").agg(F.count("*").alias("n")).filter("n > 1"), "bucket-sizes")
     size = [F.coalesce(F.max(F.when(F.col("at") % DEPTH == k, F.col("n"))), F.lit(1)) for k in range(DEPTH)]
     code = [F.max(F.when(F.col("at") % DEPTH == k, F.col("code"))) for k in range(DEPTH)]
@@ -88,10 +88,10 @@ def _buckets(texts: DataFrame, runs: int) -> DataFrame:
         end = F.when(F.col("size")[k] <= SMALL_BUCKET, k).otherwise(end)
     return (
         codes.join(counts, "code")
-        .groupBy("doc_id", F.expr(f"int(at / {DEPTH})").alias("run"))
+        .groupBy("same", F.expr(f"int(at / {DEPTH})").alias("run"))
         .agg(F.array(*size).alias("size"), F.array(*code).alias("codes"))
         .withColumn("end", end)
-        .select("doc_id", "run", F.col("codes")[F.col("end")].alias("bucket"), F.col("size")[F.col("end")].alias("n"))
+        .select("same", "run", F.col("codes")[F.col("end")].alias("bucket"), F.col("size")[F.col("end")].alias("n"))
         .filter("n > 1")
     )
 
@@ -141,9 +141,10 @@ def _compare(own: list[tuple], other: list[tuple] | None, threshold: float) -> t
 
 
 def _links(members: DataFrame, threshold: float) -> DataFrame:
-    """doc_id, links and least (smallest connected id) per set and comparison; sets without links are left out.
+    """same, links and least (smallest connected set) per set and comparison; sets without links are left out.
 
-    members: bucket, left and right (its blocks), block (the set's own), doc_id, copies, run, ends, set.
+    members: bucket, left and right (its blocks), block (the set's own), same, copies, run, ends, set.
+    A set that a repeated row brings twice counts once.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,15 +153,15 @@ def _links(members: DataFrame, threshold: float) -> DataFrame:
 
         def flush() -> None:
             left, right = key[1], key[2]
-            own = [x[4:] for x in group if x[3] == left]
-            other = [x[4:] for x in group if x[3] == right] if left != right else None
+            own = list({x[4]: x[4:] for x in group if x[3] == left}.values())
+            other = list({x[4]: x[4:] for x in group if x[3] == right}.values()) if left != right else None
             if own and (other or other is None and len(own) > 1):
                 links, least = _compare(own, other, threshold)
                 ids = [x[0] for x in own + (other or [])]
                 out.extend((ids[i], int(links[i]), int(least[i])) for i in np.flatnonzero(links))
 
         def batch() -> pa.RecordBatch:
-            done = pa.RecordBatch.from_arrays([pa.array([x[k] for x in out], pa.int64()) for k in range(3)], ["doc_id", "links", "least"])
+            done = pa.RecordBatch.from_arrays([pa.array([x[k] for x in out], pa.int64()) for k in range(3)], ["same", "links", "least"])
             out.clear()
             return done
 
@@ -177,8 +178,8 @@ def _links(members: DataFrame, threshold: float) -> DataFrame:
         yield batch()
 
     keys = ["bucket", "left", "right"]
-    dealt = members.select(*keys, "block", "doc_id", "copies", "run", "ends", "set").repartition(*keys).sortWithinPartitions(*keys)
-    return dealt.mapInArrow(run, "doc_id bigint, links bigint, least bigint")
+    dealt = members.select(*keys, "block", "same", "copies", "run", "ends", "set").repartition(*keys).sortWithinPartitions(*keys)
+    return dealt.mapInArrow(run, "same bigint, links bigint, least bigint")
 
 
 def near_duplicates(documents: DataFrame, length: int = 5, threshold: float = 0.8, recall: float = 0.999) -> DataFrame:
@@ -186,8 +187,9 @@ def near_duplicates(documents: DataFrame, length: int = 5, threshold: float = 0.
 
     documents: doc_id and text; other columns are ignored. Words are compared without case and
     punctuation. Groups are connected: two members may be similar only through others. A document
-    without words, or without an id, is a group of its own without links. Rows that repeat an id
-    count as versions of one document, which has the links of all of them.
+    without words, or without an id, is a group of its own without links. Repeated rows count once.
+    If an id stands for several texts, each is compared by itself, and the document has the smallest
+    class and the highest number of links among them.
     """
     documents = documents.select("doc_id", "text")
     runs = runs_for(threshold, recall)
@@ -195,11 +197,11 @@ def near_duplicates(documents: DataFrame, length: int = 5, threshold: float = 0.
     same = staged(signatures.groupBy("same").agg(F.min("doc_id").alias("first"), F.count_distinct("doc_id").alias("copies")), "same-words")
     firsts = same.select("same", F.col("first").alias("doc_id"), "copies")
     texts = signatures.join(firsts, ["same", "doc_id"]).dropDuplicates(["same"])
-    ended = staged(_buckets(texts.select("doc_id", "path"), runs), "buckets")
+    ended = staged(_buckets(texts.select("same", "path"), runs), "buckets")
 
-    ends = ended.groupBy("doc_id").agg(F.map_from_entries(F.collect_set(F.struct("run", "bucket"))).alias("ends"))
-    ends = ends.select("doc_id", F.array(*[F.coalesce(F.col("ends")[r], F.lit(0)) for r in range(runs)]).alias("ends"))
-    met = staged(ended.join(ends, "doc_id"), "met")
+    ends = ended.groupBy("same").agg(F.map_from_entries(F.collect_set(F.struct("run", "bucket"))).alias("ends"))
+    ends = ends.select("same", F.array(*[F.coalesce(F.col("ends")[r], F.lit(0)) for r in range(runs)]).alias("ends"))
+    met = staged(ended.join(ends, "same"), "met")
     # A bucket whose members all met in one earlier run has nothing new.
     earlier = F.lit(False)
     for r in range(runs):
@@ -210,36 +212,40 @@ def near_duplicates(documents: DataFrame, length: int = 5, threshold: float = 0.
     placed = (
         met.join(fresh, "bucket")
         .withColumn("blocks", blocks)
-        .withColumn("block", F.expr("int(pmod(xxhash64(doc_id), blocks))"))
-        .groupBy("doc_id")
+        .withColumn("block", F.expr("int(pmod(xxhash64(same), blocks))"))
+        .groupBy("same")
         .agg(F.first("ends").alias("ends"), F.collect_set(F.struct("bucket", "run", "blocks", "block")).alias("places"))
-        .join(texts.select("doc_id", "copies"), "doc_id")
+        .join(firsts, "same")
     )
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
-            grams, bounds, _ = shingles(part, length)
-            packed = [np.unique(grams[a:b].astype(np.uint32)).tobytes() for a, b in zip(bounds, bounds[1:], strict=False)]
-            rest = part.batch.select(["doc_id", "copies", "ends", "places"])
+            grams, bounds, same = shingles(part, length)
+            # Other texts of the same document are compared in rows of their own.
+            meant = np.flatnonzero(same.view(np.int64) == part.batch.column("same").to_numpy())
+            packed = [np.unique(grams[bounds[k] : bounds[k + 1]].astype(np.uint32)).tobytes() for k in meant]
+            rest = part.batch.select(["same", "copies", "ends", "places"]).take(pa.array(meant))
             yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(packed, pa.binary())], [*rest.schema.names, "set"])
 
     packed = documents.join(placed, "doc_id").mapInArrow(
-        sets, "doc_id bigint, copies bigint, ends array<bigint>, places array<struct<bucket:bigint,run:int,blocks:int,block:int>>, set binary"
+        sets, "same bigint, copies bigint, ends array<bigint>, places array<struct<bucket:bigint,run:int,blocks:int,block:int>>, set binary"
     )
     members = (
-        packed.select("doc_id", "copies", "ends", "set", F.explode("places").alias("p"))
-        .select("doc_id", "copies", "ends", "set", "p.*")
+        packed.select("same", "copies", "ends", "set", F.explode("places").alias("p"))
+        .select("same", "copies", "ends", "set", "p.*")
         .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("left", F.least("block", "with"))
         .withColumn("right", F.greatest("block", "with"))
     )
     links = staged(_links(members, threshold), "links")
-    roots = components(links.select(F.col("doc_id").alias("u"), F.col("least").alias("v")))
-    linked = links.groupBy("doc_id").agg(F.sum("links").alias("links"))
+    roots = components(links.select(F.col("same").alias("u"), F.col("least").alias("v"))).withColumnRenamed("node", "same")
+    named = staged(roots.join(firsts, "same"), "linked-texts")
+    classes = named.join(named.groupBy("root").agg(F.min("doc_id").alias("class_id")), "root").select("same", "class_id")
+    linked = links.groupBy("same").agg(F.sum("links").alias("links"))
     groups = (
-        firsts.join(linked, "doc_id", "left")
-        .join(roots, F.col("doc_id") == F.col("node"), "left")
-        .select("same", F.coalesce("root", "doc_id").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+        firsts.join(linked, "same", "left")
+        .join(classes, "same", "left")
+        .select("same", F.coalesce("class_id", "doc_id").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     )
     found = signatures.select("doc_id", "same").join(staged(groups, "groups"), "same")
     found = found.groupBy("doc_id").agg(F.min("class_id").alias("class_id"), F.max("n_links").alias("n_links"))

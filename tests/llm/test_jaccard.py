@@ -3,7 +3,10 @@
 import re
 from itertools import combinations
 
+import pytest
+
 from corpus import documents, prose
+from retailkit.llm import jaccard
 from retailkit.llm.jaccard import near_duplicates
 from retailkit.llm.staging import components
 
@@ -25,7 +28,11 @@ def _expected(texts):
     return {i: (root[i], links[i]) for i in texts}
 
 
-def test_classes_and_links_match_all_pairs(spark):
+@pytest.mark.parametrize("small, block", [(200, 2048), (2, 3)])
+def test_classes_and_links_match_all_pairs(spark, monkeypatch, small, block):
+    # The second case splits every bucket as far as it goes and compares it in many blocks.
+    monkeypatch.setattr(jaccard, "SMALL_BUCKET", small)
+    monkeypatch.setattr(jaccard, "BLOCK", block)
     base = prose(1, 200)
     texts = {i: " ".join(prose(i, 60)) for i in range(100, 130)}
     for k in range(12):  # a chain: each text differs a little more from the first
@@ -42,6 +49,15 @@ def test_rows_without_id_and_repeated_rows(spark):
     assert near_duplicates(documents(spark, {})).count() == 0
 
 
+def test_versions_and_copies_of_a_row(spark):
+    one, two = prose(1, 100), prose(2, 100)
+    # Document 1 stands there twice with one text and once with another; each text has a near copy.
+    rows = [(1, one), (1, one), (1, two), (2, [*one, "end"]), (3, [*two, "end"]), (3, [*two, "end"]), (4, prose(3, 100))]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in rows], "doc_id bigint, text string")
+    found = sorted((r.doc_id, r.class_id, r.n_links) for r in near_duplicates(docs).collect())
+    assert found == [(1, 1, 1), (1, 1, 1), (1, 1, 1), (2, 1, 1), (3, 1, 1), (3, 1, 1), (4, 4, 0)]
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(k, k + 1) for k in range(20)] + [(100, k) for k in range(101, 110)] + [(7, 7)]
     roots = {r.node: r.root for r in components(spark.createDataFrame(edges, "u bigint, v bigint")).collect()}
