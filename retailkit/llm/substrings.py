@@ -156,10 +156,10 @@ def remove_repeated_strings(documents: DataFrame, length: int = 200, gram: int =
     texts = keyed(documents)
     found = repeats(texts, tokens, earlier_only=False)
     few = F.col("rivals") <= MOST_RIVALS
-    places = (
-        found.settled.union(_indexed(texts, found.open.filter(few), length))
-        .union(repeated_windows(texts, found.open.filter(~few), tokens, earlier_only=False))
-    )
+    places = found.settled.union(_indexed(texts, found.open.filter(few), length))
+    many = found.open.filter(~few)
+    if not many.isEmpty():  # without any, the texts would be shuffled for nothing
+        places = places.union(repeated_windows(texts, many, tokens, earlier_only=False))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
