@@ -552,7 +552,8 @@ def merge_orders_stream(spark: SparkSession, folder: str, state: str | None = No
     return _run_merge(spark, folder, ORDER_MERGE, T.ORDER_LANDING, state)
 
 
-def _run_live(spark: SparkSession, folder: str, table: str, state: str | None) -> DataFrame:
+def _run_live(spark: SparkSession, folder: str, table: str, state: str | None) -> str:
+    """Stream the order files and keep the live tables; returns the folder of the state."""
     from dataclasses import replace
 
     from retailkit.streaming import live, merge
@@ -560,21 +561,24 @@ def _run_live(spark: SparkSession, folder: str, table: str, state: str | None) -
     spec = replace(merge.ORDER_MERGE, hooks=(live.refresh_live_tables,))
     run = state or storage.new_run_folder(spark, table)
     merge.start_merge(spark, spec, folder, T.ORDER_LANDING, run).awaitTermination()
-    return storage.read_latest(spark, f"{run}/{table}")
+    # Nothing is left to do here, unless the state comes from a merge that kept no live tables.
+    newest = storage.latest_version(spark, f"{run}/{spec.name}_changes") or 0
+    live.refresh_live_tables(spark, spec, newest, run)
+    return run
 
 
 def live_fact_orders(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
-    """Order fact rebuilt from orders_clean after each merged batch; the latest version."""
-    from retailkit.streaming.live import LIVE_FACT
+    """Order fact that follows orders_clean after each merged batch; as the latest left it."""
+    from retailkit.streaming import live
 
-    return _run_live(spark, folder, LIVE_FACT, state)
+    return live.live_fact(spark, _run_live(spark, folder, live.LIVE_FACT, state))
 
 
 def live_kpi_snapshot(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Headline KPIs over orders_clean, refreshed after each merged batch; the latest."""
     from retailkit.streaming.live import LIVE_KPIS
 
-    return _run_live(spark, folder, LIVE_KPIS, state)
+    return storage.read_latest(spark, f"{_run_live(spark, folder, LIVE_KPIS, state)}/{LIVE_KPIS}")
 
 
 def kpi_history_by_arrival_day(spark: SparkSession, folder: str) -> DataFrame:

@@ -213,6 +213,25 @@ def read_latest(spark: SparkSession, table: str) -> DataFrame:
     return read_version(spark, table, v)
 
 
+def rows_so_far(spark: SparkSession, table: str, below: int | None = None) -> DataFrame | None:
+    """The rows of all complete versions before ``below``, from the newest summary of them (see
+    ``summarise_rows``) and the versions written after it. So a reader opens a bounded number of
+    folders, however many batches have added a version."""
+    found = _complete_attempts(spark, table)
+    summary = latest_version(spark, f"{table}_so_far", below=below)
+    paths = [found[v] for v in sorted(found) if (summary is None or v > summary) and (below is None or v < below)]
+    if summary is not None:
+        paths.append(version_path(spark, f"{table}_so_far", summary))
+    return spark.read.parquet(*paths) if paths else None
+
+
+def summarise_rows(spark: SparkSession, table: str, version: int, summary: Callable[[DataFrame], DataFrame]) -> None:
+    """Write the rows up to a version as one table for ``rows_so_far``; ``summary`` may reduce them."""
+    rows = rows_so_far(spark, table, below=version + 1)
+    if rows is not None:
+        ensure_version(spark, summary(rows), f"{table}_so_far", version)
+
+
 def read_all_versions(spark: SparkSession, table: str, below: int | None = None) -> DataFrame | None:
     """Union of the complete versions (an append-only table kept one version per batch)."""
     found = _complete_attempts(spark, table)

@@ -35,13 +35,21 @@ def first_seen(accepted: DataFrame) -> DataFrame:
         F.min(F.when(pending, F.col("received_at"))).alias("pending_since"), F.min(F.when(~pending, F.col("received_at"))).alias("resolved_at"))
 
 
-def alert_batch(spark: SparkSession, docs: DataFrame, batch_id: int, folder: str, wait: timedelta = S.PENDING_WAIT) -> None:
+def _moved_on(seen: DataFrame) -> DataFrame:
+    """One row for each order that was received with another status than PENDING."""
+    return seen.where(F.col("resolved_at").isNotNull()).groupBy("order_id").agg(
+        F.min("pending_since").alias("pending_since"), F.min("resolved_at").alias("resolved_at"))
+
+
+def alert_batch(spark: SparkSession, docs: DataFrame, batch_id: int, folder: str, wait: timedelta = S.PENDING_WAIT,
+                compact_every: int = 20) -> None:
     """Take one micro-batch of order files in; safe to repeat.
 
     An order joins the open ones when it is first pending, unless an earlier batch had it with
     another status: of all that was seen before, only ids are looked at for this. It leaves them if
     another status was received in time. An alert is due ``wait`` after the order was first pending,
-    and raised by the first batch with an accepted file received later than that.
+    and raised by the first batch with an accepted file received later than that. Every few batches
+    the ids that have moved on are written as one table, which bounds what a batch opens.
     """
     version = batch_id + 1
     if storage.is_complete(spark, f"{folder}/{OPEN}", version):
@@ -54,7 +62,7 @@ def alert_batch(spark: SparkSession, docs: DataFrame, batch_id: int, folder: str
     earlier = storage.latest_version(spark, f"{folder}/{OPEN}", below=version)
     still_open = spark.createDataFrame([], OPEN_SCHEMA) if earlier is None else storage.read_version(spark, f"{folder}/{OPEN}", earlier)
     new = seen.where(F.col("pending_since").isNotNull()).join(still_open, "order_id", "left_anti")
-    before = storage.read_all_versions(spark, f"{folder}/{SEEN}", below=version)
+    before = storage.rows_so_far(spark, f"{folder}/{SEEN}", below=version)
     if before is not None:
         new = new.join(before.where(F.col("resolved_at").isNotNull()).select("order_id"), "order_id", "left_anti")
     known = still_open.join(seen.select("order_id", F.col("resolved_at").alias("_moved_on")), "order_id", "left") \
@@ -64,6 +72,8 @@ def alert_batch(spark: SparkSession, docs: DataFrame, batch_id: int, folder: str
     due = F.lit(False) if now is None else F.col("alert_due") < F.timestamp_micros(F.lit(now))
     judged = staged(waiting.withColumn("_due", due), "judged-orders")
     storage.ensure_version(spark, judged.where(F.col("_due") & ~F.col("raised")).drop("_due", "raised"), f"{folder}/{ALERTS}", version)
+    if version % compact_every == 0:
+        storage.summarise_rows(spark, f"{folder}/{SEEN}", version, _moved_on)
     storage.ensure_version(spark, judged.withColumn("raised", F.col("raised") | F.col("_due")).drop("_due"), f"{folder}/{OPEN}", version)
 
 

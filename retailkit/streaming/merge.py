@@ -42,9 +42,6 @@ from retailkit.sources.landing import (
     landing_stream,
 )
 
-BatchHook = Callable[[SparkSession, DataFrame, int, str], None]
-
-
 @dataclass(frozen=True)
 class MergeSpec:
     """What one entity's upsert needs."""
@@ -61,6 +58,10 @@ class MergeSpec:
     hooks: Sequence[BatchHook] = field(default_factory=tuple)
 
 
+#: Called after each batch with the session, the spec, the batch's version and the stream's folder.
+BatchHook = Callable[[SparkSession, MergeSpec, int, str], None]
+
+
 def clean_customers(raw: DataFrame, at: datetime | None = None) -> DataFrame:
     """Cleaned customer rows, with file order and line for tie-breaks."""
     return validate.clean_customers(raw, at).select(
@@ -190,30 +191,49 @@ def merged_files(spark: SparkSession, spec: MergeSpec, folder: str, as_of: int |
 
 
 def current_target(spark: SparkSession, spec: MergeSpec, folder: str,
-                   as_of: int | None = None) -> DataFrame:
-    """The target after batch version ``as_of`` (default: the newest).
+                   as_of: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+    """The target after batch version ``as_of`` (default: the newest), or only its rows with one of ``keys``.
 
     The newest base snapshot at or before ``as_of`` is merged with the change versions
     written after it, in version order, as one set-based upsert. A base that was written
     between two parts of one file is passed over for an older one.
     """
+    def chosen(rows: DataFrame) -> DataFrame:
+        return rows if keys is None else rows.join(keys, spec.key, "left_semi").select(*rows.columns)
+
     base_table, changes_table, _ = _tables(spec, folder)
     below = None if as_of is None else as_of + 1
     bases = [v for v in storage.committed_versions(spark, base_table) if below is None or v < below]
     versions = [v for v in storage.committed_versions(spark, changes_table) if below is None or v < below]
     if not versions or versions[-1] <= bases[-1]:
-        return storage.read_version(spark, base_table, bases[-1])
+        return chosen(storage.read_version(spark, base_table, bases[-1]))
     files = merged_files(spark, spec, folder, as_of=versions[-1])
     while not files.where((F.col(VERSION) <= bases[-1]) & (F.col("last") > bases[-1])).isEmpty():
         bases.pop()
-    base = storage.read_version(spark, base_table, bases[-1])
+    base = chosen(storage.read_version(spark, base_table, bases[-1]))
     later = storage.version_paths(spark, changes_table, [v for v in versions if v > bases[-1]])
-    changes = spark.read.parquet(*later).join(files.where(~F.col("bad")).select("file_name", VERSION), "file_name")
+    changes = chosen(spark.read.parquet(*later)).join(files.where(~F.col("bad")).select("file_name", VERSION), "file_name")
     merged = ordered_upsert(base, changes, spec.key, spec.update_columns, spec.reduce_order(),
                             batch_order=CHANGE_ORDER)
     return merged.select(*spec.columns)
 
 
+def changed_rows(spark: SparkSession, spec: MergeSpec, folder: str, version: int) -> DataFrame | None:
+    """The target's rows that the batch of this version changed or added, as they stood after it.
+
+    None if the batch has further parts of a file that an earlier one began: a bad record in them
+    takes back what the file had changed, so any row may differ.
+    """
+    files = merged_files(spark, spec, folder, as_of=version).where(F.col("last") == version)
+    if not files.where(F.col(VERSION) < version).isEmpty():
+        return None
+    changes = storage.read_version(spark, _tables(spec, folder)[1], version).join(
+        files.where(~F.col("bad")), "file_name", "left_semi")
+    keys = changes.where(F.col(spec.key).isNotNull()).select(spec.key).distinct()
+    return current_target(spark, spec, folder, as_of=version, keys=keys).unionByName(
+        changes.where(F.col(spec.key).isNull()).select(*spec.columns))
+
+
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, spec: MergeSpec,
                 folder: str, compact_every: int = 20) -> None:
     """Record one micro-batch's cleaned changes; a replay of a finished batch changes nothing.
@@ -233,10 +253,8 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, spec: Merg
         storage.write_version(spec.clean(good), changes_table, version)
     if version % compact_every == 0:
         compact(spark, spec, folder, version)
-    if spec.hooks:
-        target = current_target(spark, spec, folder, as_of=version)
-        for hook in spec.hooks:
-            hook(spark, target, version, folder)
+    for hook in spec.hooks:
+        hook(spark, spec, version, folder)
 
 
 def compact(spark: SparkSession, spec: MergeSpec, folder: str, version: int) -> None:
@@ -263,7 +281,7 @@ def prepare_target(spark: SparkSession, spec: MergeSpec, folder: str,
     if storage.latest_version(spark, base_table) is None:
         storage.write_version(initial_target(spark, spec, landing).select(*spec.columns), base_table, 0)
         for hook in spec.hooks:
-            hook(spark, storage.read_version(spark, base_table, 0), 0, folder)
+            hook(spark, spec, 0, folder)
 
 
 def start_merge(spark: SparkSession, spec: MergeSpec, landing_folder: str, pattern: str,

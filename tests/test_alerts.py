@@ -41,8 +41,8 @@ def test_same_alerts_in_any_batches_and_after_repeats(spark, scratch):
         names = sorted(files)
         for batch, start in enumerate(range(0, 40, size)):
             docs = order_landing(spark, {n: files[n] for n in names[start : start + size]})
-            alerts.alert_batch(spark, docs, batch, folder)
-            alerts.alert_batch(spark, docs, batch, folder)  # as after a restart
+            alerts.alert_batch(spark, docs, batch, folder, compact_every=2)
+            alerts.alert_batch(spark, docs, batch, folder, compact_every=2)  # as after a restart
         assert {utc(r) for r in alerts.raised_alerts(spark, folder).collect()} == expected
         raised = [r.order_id for r in alerts.storage.read_all_versions(spark, f"{folder}/{alerts.ALERTS}").collect()]
         assert sorted(raised) == sorted(x[0] for x in expected)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from retailkit.operators.upsert import ordered_upsert
-from retailkit.plans import load
+from retailkit.plans import load, star
 from retailkit.sources import storage
 from retailkit.streaming import ingest, live, merge
 
@@ -66,8 +66,8 @@ def test_order_merge_restart_and_replay(spark, data_dir, scratch):
     assert storage.latest_version(spark, f"{out}/orders_clean_changes") == last
 
     # The live fact and KPI follow the merged table.
-    fact = storage.read_latest(spark, f"{out}/live_fact_orders")
-    assert fact.count() == got.where(F.col("order_timestamp").isNotNull()).count()
+    fact = live.live_fact(spark, out)
+    assert canon(fact) == canon(star.fact_orders(got))
     kpi = storage.read_latest(spark, f"{out}/live_kpi_snapshot").first()
     assert kpi.orders == fact.count()
 
