@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailkit.operators.aggregates import top_k_per_group
@@ -55,36 +55,74 @@ def products_ordered_together(order_docs: DataFrame) -> DataFrame:
     return pairs.select("product_a", "product_b", "baskets", "baskets_a", "baskets_b", lift.alias("lift"))
 
 
+def sure_scores(own: DataFrame, partners: DataFrame, k: int) -> DataFrame:
+    """A score that k products not owned by a customer reach at least: customer_id, sure.
+
+    It is the k-th highest ``baskets`` that such products have with a single own product, the one
+    whose k-th partner has most. With n own products, its first k + n - 1 partners are enough to
+    find k that are not owned. Customers for whom it has fewer are left out.
+    """
+    by_baskets = Window.partitionBy("own").orderBy(F.col("baskets").desc(), "product_id")
+    placed = staged(partners.withColumn("place", F.row_number().over(by_baskets)), "placed-partners")
+    lists = placed.groupBy("own").agg(
+        F.coalesce(F.max(F.when(F.col("place") == k, F.col("baskets"))), F.lit(0)).alias("kth"), F.max("place").alias("size"))
+    best = own.withColumnRenamed("product_id", "own").join(lists, "own").groupBy("customer_id").agg(
+        F.max(F.struct("kth", "own", "size")).alias("best"), F.count("*").alias("n"))
+    looked_at = best.select("customer_id", "best.own", F.explode(
+        F.sequence(F.lit(1), F.least("best.size", F.col("n").cast("int") + k - 1))).alias("place"))
+    others = looked_at.join(placed, ["own", "place"]).join(own, ["customer_id", "product_id"], "left_anti")
+    ranked = top_k_per_group(others, ["customer_id"], [F.col("baskets").desc()], k)
+    return ranked.where(F.col("rank") == k).select("customer_id", F.col("baskets").alias("sure"))
+
+
+def met_partners(own: DataFrame, partners: DataFrame, k: int, block: int = 1000) -> DataFrame:
+    """What each customer's own products have with every product that can be among its first k.
+
+    ``own`` has the products of each customer, ``partners`` the ``baskets`` of each product ``own``
+    with each other product_id. Columns: customer_id, product_id, baskets.
+
+    No score exceeds the product's ``baskets`` summed over all its pairs, its reach. So a customer
+    only meets products that reach what k others are sure to score: the many rare partners of a
+    popular product never meet its many buyers. To meet by equality, both figures are compared by
+    their number of binary digits, the level, and then exactly.
+
+    Customers and partners meet on the own product and level. Those there are dealt into blocks of
+    about ``block`` rows each, and every two blocks meet in a task of their own, so that no
+    product's share of the work falls to one task.
+    """
+    sure = F.coalesce("sure", F.lit(0).cast("long"))
+    buyers = staged(own.join(sure_scores(own, partners, k), "customer_id", "left").select(
+        "customer_id", F.col("product_id").alias("own"), sure.alias("sure"), F.length(F.bin(sure)).alias("level")), "buyers")
+    levels = buyers.groupBy("own", "level").agg(F.ceil(F.count("*") / block).cast("int").alias("buyer_blocks"))
+    reach = partners.groupBy("product_id").agg(F.sum("baskets").alias("reach"))
+    reached = staged(partners.join(reach, "product_id").join(levels.select("own", "level"), "own").where(
+        F.length(F.bin("reach")) >= F.col("level")), "partners")
+    blocks = staged(levels.join(reached.groupBy("own", "level").agg(
+        F.ceil(F.count("*") / block).cast("int").alias("partner_blocks")), ["own", "level"]), "blocks")
+
+    def dealt(rows: DataFrame, by: str, mine: str, other: str) -> DataFrame:
+        """Each row in its own block, once for every block of the other side."""
+        return rows.join(blocks, ["own", "level"]).select(
+            *rows.columns, F.pmod(F.xxhash64(by), F.col(f"{mine}_blocks")).cast("int").alias(mine),
+            F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(other))
+
+    return dealt(buyers, "customer_id", "buyer", "partner").join(
+        dealt(reached, "product_id", "partner", "buyer"), ["own", "level", "buyer", "partner"]
+    ).where("reach >= sure").select("customer_id", "product_id", "baskets")
+
+
 def recommend_products(valid_orders: DataFrame, pairs: DataFrame, k: int = 5, block: int = 1000) -> DataFrame:
     """The k products most often ordered together with those a customer already ordered.
 
     A product's score is the sum of ``baskets`` over the pairs it forms with the customer's own
     products, which are never recommended. Columns: customer_id, rank, product_id, score; ties go
     to the smaller product_id.
-
-    Customers and pairs meet on the own product. The buyers of a popular product and its many
-    partners are dealt into blocks of about ``block`` rows each, and every two blocks meet in a
-    task of their own, so that no product's share of the work falls to one task.
     """
     own = staged(valid_orders.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
                  .select("customer_id", "product_id").distinct(), "own-products")
     both = pairs.select(F.col("product_a").alias("own"), F.col("product_b").alias("product_id"), "baskets").unionByName(
         pairs.select(F.col("product_b").alias("own"), F.col("product_a").alias("product_id"), "baskets"))
-    both = staged(both, "product-pairs")
-    blocks = both.groupBy("own").agg(F.ceil(F.count("*") / block).cast("int").alias("partner_blocks")).join(
-        own.groupBy(F.col("product_id").alias("own")).agg(F.ceil(F.count("*") / block).cast("int").alias("buyer_blocks")), "own")
-    blocks = staged(blocks, "blocks")
-
-    def dealt(rows: DataFrame, by: str, mine: str, other: str) -> DataFrame:
-        """Each row in its own block, once for every block of the other side."""
-        return rows.join(blocks, "own").select(
-            *rows.columns, F.pmod(F.xxhash64(by), F.col(f"{mine}_blocks")).cast("int").alias(mine),
-            F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(other))
-
-    buyers = dealt(own.select("customer_id", F.col("product_id").alias("own")), "customer_id", "buyer", "partner")
-    partners = dealt(both, "product_id", "partner", "buyer")
-    met = buyers.join(partners, ["own", "buyer", "partner"]).select(
-        "customer_id", "product_id", "baskets", F.lit(False).alias("owned"))
+    met = met_partners(own, staged(both, "product-pairs"), k, block).withColumn("owned", F.lit(False))
     scored = met.unionByName(own.select("*", F.lit(0).cast("long").alias("baskets"), F.lit(True).alias("owned"))) \
         .groupBy("customer_id", "product_id").agg(F.sum("baskets").alias("score"), F.max("owned").alias("owned"))
     ranked = top_k_per_group(scored.where(~F.col("owned")), ["customer_id"],

@@ -126,6 +126,15 @@ def test_recommendations_with_a_very_popular_product(spark):
     assert sorted(tuple(r) for r in out.collect()) == expected
 
 
+def test_buyers_of_a_popular_product_do_not_meet_its_rare_partners(spark):
+    own = spark.createDataFrame([(f"C{c:03d}", "HIT") for c in range(300)], "customer_id string, product_id string")
+    counts = [("HIT", f"P{p}", 50 + p) for p in range(6)] + [("HIT", f"RARE{p:03d}", 1) for p in range(400)]
+    partners = spark.createDataFrame(counts + [(b, a, n) for a, b, n in counts], "own string, product_id string, baskets long")
+    met = baskets.met_partners(own, partners, 5)
+    assert {r.product_id for r in met.select("product_id").distinct().collect()} == {f"P{p}" for p in range(1, 6)}
+    assert met.count() == 300 * 5
+
+
 def test_forecast_follows_weekdays_and_ignores_the_future(spark):
     start, pick = date(2025, 12, 1), random.Random(4)
     days = [start - timedelta(days=i) for i in range(1, 500)] + [start + timedelta(days=i) for i in range(40)]
