@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from retailkit.sources.storage import staged
+
 DAY_MICROS = 86_400_000_000
 
 
@@ -21,7 +23,9 @@ def as_of_join(rows: DataFrame, versions: DataFrame, key: str, at: str, columns:
     forward: no row is compared with more than one version. Time is cut into stretches of
     ``width``, so a key that owns a large share of the rows is spread over as many tasks as it has
     stretches. What held at the start of a stretch comes from one summary row per key and stretch.
+    Both sides are read several times for this, so they are written first and computed only once.
     """
+    rows, versions = staged(rows, "as-of-rows"), staged(versions, "as-of-versions")
     stretch = F.floor(F.col(at) / F.lit(width))
     placed = F.col(key).isNotNull() & F.col(at).isNotNull()
     events = versions.where(placed).select(
@@ -31,11 +35,11 @@ def as_of_join(rows: DataFrame, versions: DataFrame, key: str, at: str, columns:
         F.col(key).alias("_key"), stretch.alias("_stretch"), F.col(at).alias("_at"), F.lit(2).alias("_kind"),
         F.struct(*rows.columns).alias("_row"))
 
-    summary = events.unionByName(asked.drop("_row"), allowMissingColumns=True).groupBy("_key", "_stretch").agg(
-        F.max_by("_then", F.when(F.col("_kind") == 1, F.col("_at"))).alias("_then"))
-    earlier = Window.partitionBy("_key").orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
-    openings = summary.select(
-        "_key", "_stretch", F.lit(0).alias("_kind"), F.last("_then", ignorenulls=True).over(earlier).alias("_then"))
+    latest = events.groupBy("_key", "_stretch").agg(F.max_by("_then", "_at").alias("_then"))
+    begun = asked.select("_key", "_stretch", F.lit(0).alias("_kind")).distinct()
+    earlier = Window.partitionBy("_key").orderBy("_stretch").rangeBetween(Window.unboundedPreceding, -1)
+    openings = latest.unionByName(begun, allowMissingColumns=True).withColumn(
+        "_then", F.last("_then", ignorenulls=True).over(earlier)).where("_kind = 0 and _then is not null")
 
     so_far = Window.partitionBy("_key", "_stretch").orderBy(F.col("_at").asc_nulls_first(), "_kind") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -7,6 +7,7 @@ from datetime import date, datetime, timedelta
 from itertools import combinations
 
 from helpers import at, customer_landing, order_landing, product_landing
+from pyspark.sql import functions as F
 
 from retailkit.operators.as_of import as_of_join
 from retailkit.operators.components import connected_components
@@ -38,6 +39,20 @@ def test_as_of_join_equals_looking_back_row_by_row(spark):
     assert sorted((r.id, r.was) for r in got.collect()) == [(i, before(k, t)) for i, k, t in rows]
 
 
+def test_as_of_join_computes_its_rows_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(key):
+        computed.add(1)
+        return key
+
+    rows = spark.range(50).select("id", counted(F.lit("a")).alias("key"), F.col("id").alias("at"))
+    versions = spark.createDataFrame([("a", 10, "x")], "key string, at long, was string")
+    assert as_of_join(rows, versions, "key", "at", ["was"], width=7).where("was = 'x'").count() == 40
+    assert computed.value == 50
+
+
 def test_later_changes_leave_orders_alone(spark):
     customers = load.load_customer_files(customer_landing(spark, {
         "c": (at("2025-06-01"), ["C1,Ann,,,,,30,India,2024-01-01", "C1,Ann,,,,,31,Nepal,2025-01-01"])}), keep_line=True)
