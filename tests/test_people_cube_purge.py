@@ -8,7 +8,8 @@ from datetime import date, datetime, timedelta, timezone
 
 from helpers import at, customer_landing, order_landing, product_landing
 
-from retailkit.plans import cube, demand, load, people, purge, schema_profile, star, validate
+from retailkit import catalog
+from retailkit.plans import cube, demand, history, load, people, purge, schema_profile, star, validate
 
 
 def test_details_come_from_the_newest_record_that_has_them(spark):
@@ -36,6 +37,26 @@ def test_cube_of_all_levels_and_of_nothing(spark):
     assert [tuple(r) for r in cube.sales_cube(spark.createDataFrame([], schema)).collect()] == [("", None, None, None, 0, 0, None)]
 
 
+def test_cube_looks_up_what_held_for_completed_orders_only(spark, scratch, monkeypatch):
+    orders = [{"order_id": f"O{i}", "customer_id": "C1", "product_id": "P1", "order_amount": 2, "status": status,
+               "order_timestamp": "2025-02-03"} for i, status in enumerate(["completed", "PENDING", "CANCELLED", None])]
+    for name, rows in {
+            "customer_csv": customer_landing(spark, {"c": (at("2025-01-01"), ["C1,Ann,,,,,30,India,2024-01-01"])}),
+            "product_csv": product_landing(spark, {"p": (at("2025-01-01"), ["P1,mug,Home,5,INR,3,x"])}),
+            "order_docs": order_landing(spark, {"o": (at("2025-03-01"), [json.dumps(orders)])})}.items():
+        rows.write.parquet(f"{scratch}/{name}.parquet")
+    looked_up, look_up = [], history.fact_orders_as_of
+
+    def noted(fact, *versions):
+        looked_up.extend(r.order_id for r in fact.collect())
+        return look_up(fact, *versions)
+
+    monkeypatch.setattr(history, "fact_orders_as_of", noted)
+    out = {r.level: r for r in catalog.build_sales_cube(spark, scratch).collect()}
+    assert looked_up == ["O0"] and len(out) == 8
+    assert tuple(out["month,country,category"])[1:] == (date(2025, 2, 1), "INDIA", "Home", 1, 1, 2.0)
+
+
 START = datetime(2025, 10, 1, tzinfo=timezone.utc)
 ORDERS = "order_id string, customer_id string, product_id string, date_id date, received_at timestamp"
 
